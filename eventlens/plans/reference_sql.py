@@ -2,6 +2,392 @@
 
 These are independent restatements used to test the Spark queries: they run
 on DuckDB over the same raw tables, registered as views under their names.
+Approximate queries and the ones without a single right answer have none.
 """
 
-BY_QUERY: dict[str, str] = {}
+from __future__ import annotations
+
+# Field trim: characters at or below U+0020 at either end.
+_TRIM = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+_INT = r"'[+-]?[0-9]+'"
+
+
+def _field(i: int) -> str:
+    return f"regexp_replace(f[{i}], {_TRIM}, '', 'g')"
+
+
+def _long(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, {_INT}) THEN TRY_CAST({expr} AS BIGINT) END"
+
+
+PARSED_BEHAVIOR_CTE = f"""
+split_behavior AS (
+  SELECT file_name, line_no, line, string_split(rtrim(line, ','), ',') AS f FROM behavior_log
+),
+typed_behavior AS (
+  SELECT file_name, line_no, line, len(f) AS n,
+         {_long(_field(1))} AS user_id,
+         {_long(_field(2))} AS item_id,
+         CASE WHEN regexp_full_match({_field(3)}, {_INT}) THEN TRY_CAST({_field(3)} AS INTEGER) END AS type_id,
+         {_field(4)} AS behavior,
+         {_long(_field(5))} AS event_ms
+  FROM split_behavior
+),
+parsed_behavior AS (
+  SELECT *,
+         CASE WHEN n < 5 THEN 'fewer than 5 fields'
+              WHEN user_id IS NULL THEN 'user_id is not a 64-bit integer'
+              WHEN item_id IS NULL THEN 'item_id is not a 64-bit integer'
+              WHEN type_id IS NULL THEN 'type_id is not a 32-bit integer'
+              WHEN event_ms IS NULL THEN 'event_ms is not a 64-bit integer' END AS reason
+  FROM typed_behavior
+),
+decoded_behavior AS (
+  SELECT file_name, line_no, user_id, item_id, type_id, behavior, event_ms, epoch_ms(event_ms) AS ts
+  FROM parsed_behavior WHERE reason IS NULL
+),
+views AS (SELECT * FROM decoded_behavior WHERE behavior = 'pv'),
+view_windows AS (
+  SELECT item_id, (floor(event_ms / 300000)::BIGINT + r.i) * 300000 AS end_ms
+  FROM views, range(1, 13) r(i)
+),
+sliding_counts AS (
+  SELECT epoch_ms(end_ms - 3600000) AS window_start, epoch_ms(end_ms) AS window_end,
+         item_id, count(*) AS view_count
+  FROM view_windows GROUP BY end_ms, item_id
+),
+topn AS (
+  SELECT window_end,
+         row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id) AS rnk,
+         item_id, view_count
+  FROM sliding_counts QUALIFY rnk <= 3
+),
+behavior_marks AS (
+  SELECT *, max(event_ms) OVER (PARTITION BY file_name ORDER BY line_no
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS watermark_ms
+  FROM decoded_behavior
+)
+"""
+
+DECODE_BEHAVIOR_LINES_SQL = f"WITH {PARSED_BEHAVIOR_CTE} SELECT * FROM decoded_behavior"
+
+BEHAVIOR_LINE_REJECTS_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT file_name, line_no, line, reason FROM parsed_behavior WHERE reason IS NOT NULL"""
+
+SLIDING_ITEM_COUNTS_SQL = f"WITH {PARSED_BEHAVIOR_CTE} SELECT * FROM sliding_counts"
+
+HOT_ITEMS_TOPN_SQL = f"WITH {PARSED_BEHAVIOR_CTE} SELECT * FROM topn"
+
+HOT_ITEMS_REPORT_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT window_end,
+       '时间：' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No.' || rnk || ' 商品ID=' || item_id || ' 浏览量=' || view_count, chr(10) ORDER BY rnk)
+       || chr(10) || repeat('=', 27) AS report
+FROM topn GROUP BY window_end"""
+
+HOT_ITEMS_BY_BEHAVIOR_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+expanded AS (
+  SELECT behavior, item_id, (floor(event_ms / 300000)::BIGINT + r.i) * 300000 AS end_ms
+  FROM decoded_behavior, range(1, 13) r(i)
+),
+counted AS (
+  SELECT behavior, epoch_ms(end_ms) AS window_end, item_id, count(*) AS action_count
+  FROM expanded GROUP BY behavior, end_ms, item_id
+)
+SELECT behavior, window_end,
+       row_number() OVER (PARTITION BY behavior, window_end ORDER BY action_count DESC, item_id) AS rnk,
+       item_id, action_count
+FROM counted QUALIFY rnk <= 3"""
+
+HOT_ITEMS_PER_CATEGORY_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+expanded AS (
+  SELECT type_id, item_id, (floor(event_ms / 300000)::BIGINT + r.i) * 300000 AS end_ms
+  FROM views, range(1, 13) r(i)
+),
+counted AS (
+  SELECT epoch_ms(end_ms) AS window_end, type_id, item_id, count(*) AS view_count
+  FROM expanded GROUP BY end_ms, type_id, item_id
+)
+SELECT window_end, type_id,
+       row_number() OVER (PARTITION BY window_end, type_id ORDER BY view_count DESC, item_id) AS rnk,
+       item_id, view_count
+FROM counted QUALIFY rnk <= 3"""
+
+HOURLY_BEHAVIOR_COUNTS_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT epoch_ms(floor(event_ms / 3600000)::BIGINT * 3600000) AS window_start, behavior,
+       count(*) AS event_count
+FROM decoded_behavior GROUP BY ALL"""
+
+DISTINCT_USERS_PER_WINDOW_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT epoch_ms(floor(event_ms / 300000)::BIGINT * 300000) AS start_time,
+       epoch_ms(floor(event_ms / 300000)::BIGINT * 300000 + 300000) AS end_time,
+       count(DISTINCT user_id) AS user_count, count(*) AS event_count
+FROM decoded_behavior GROUP BY ALL"""
+
+BEHAVIOR_LATE_ROWS_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT file_name, line_no, item_id, behavior, event_ms, watermark_ms, watermark_ms - event_ms AS behind_ms
+FROM behavior_marks WHERE event_ms <= watermark_ms"""
+
+LATE_VIEWS_PER_WINDOW_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+expanded AS (
+  SELECT watermark_ms, (floor(event_ms / 300000)::BIGINT + r.i) * 300000 AS end_ms
+  FROM behavior_marks, range(1, 13) r(i) WHERE behavior = 'pv'
+)
+SELECT epoch_ms(end_ms) AS window_end, count(*) AS views,
+       count(*) FILTER (WHERE watermark_ms >= end_ms - 1) AS lost_views
+FROM expanded GROUP BY end_ms"""
+
+PARSED_ORDERS_CTE = f"""
+split_orders AS (
+  SELECT file_name, line_no, line, string_split(rtrim(line, ','), ',') AS f FROM order_log
+),
+typed_orders AS (
+  SELECT file_name, line_no, line, len(f) AS n,
+         {_long(_field(1))} AS order_id,
+         {_field(2)} AS event_type,
+         {_field(3)} AS tx_id,
+         {_long(_field(4))} AS event_ms
+  FROM split_orders
+),
+parsed_orders AS (
+  SELECT *,
+         CASE WHEN n < 4 THEN 'fewer than 4 fields'
+              WHEN order_id IS NULL THEN 'order_id is not a 64-bit integer'
+              WHEN event_ms IS NULL THEN 'event_ms is not a 64-bit integer' END AS reason
+  FROM typed_orders
+),
+decoded_orders AS (
+  SELECT file_name, line_no, order_id, event_type, tx_id, event_ms, epoch_ms(event_ms) AS ts
+  FROM parsed_orders WHERE reason IS NULL
+),
+next_pay AS (
+  SELECT *,
+    first_value(CASE WHEN event_type = 'pay' THEN event_ms END IGNORE NULLS) OVER w AS pay_ms,
+    first_value(CASE WHEN event_type = 'pay' THEN file_name END IGNORE NULLS) OVER w AS pay_file_name,
+    first_value(CASE WHEN event_type = 'pay' THEN line_no END IGNORE NULLS) OVER w AS pay_line_no,
+    first_value(CASE WHEN event_type = 'pay' THEN tx_id END IGNORE NULLS) OVER w AS pay_tx_id
+  FROM decoded_orders
+  WINDOW w AS (PARTITION BY order_id ORDER BY event_ms, file_name, line_no
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+outcomes AS (
+  SELECT file_name, line_no, order_id, ts,
+         CASE WHEN pay_ms - event_ms < 15000 THEN 'payed successfully' ELSE 'timeOut' END AS result_msg
+  FROM next_pay WHERE event_type = 'create'
+)
+"""
+
+DECODE_ORDER_LINES_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT * FROM decoded_orders"
+
+ORDER_LINE_REJECTS_SQL = f"""WITH {PARSED_ORDERS_CTE}
+SELECT file_name, line_no, line, reason FROM parsed_orders WHERE reason IS NOT NULL"""
+
+ORDER_TIMEOUT_SQL = f"""WITH {PARSED_ORDERS_CTE}
+SELECT file_name, line_no, order_id, result_msg FROM outcomes"""
+
+ORDER_PAY_PAIRS_SQL = f"""WITH {PARSED_ORDERS_CTE}
+SELECT file_name, line_no, order_id, pay_file_name, pay_line_no, pay_tx_id AS tx_id,
+       pay_ms - event_ms AS latency_ms, pay_ms - event_ms < 15000 AS within_limit
+FROM next_pay WHERE event_type = 'create' AND pay_ms IS NOT NULL"""
+
+ORDER_OUTCOME_RATES_SQL = f"""WITH {PARSED_ORDERS_CTE}
+SELECT epoch_ms(floor(epoch_ms(ts) / 300000)::BIGINT * 300000) AS window_start,
+       count(*) AS creates,
+       count(*) FILTER (WHERE result_msg = 'payed successfully') AS matched,
+       count(*) FILTER (WHERE result_msg = 'timeOut') AS timed_out,
+       count(*) FILTER (WHERE result_msg = 'payed successfully') / count(*) AS match_rate
+FROM outcomes GROUP BY 1"""
+
+ORDER_WATERMARK_AUDIT_SQL = f"""WITH {PARSED_ORDERS_CTE},
+marked AS (
+  SELECT file_name, line_no, event_ms,
+         max(event_ms) OVER (PARTITION BY file_name ORDER BY line_no
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS watermark_ms
+  FROM decoded_orders
+)
+SELECT file_name, line_no, event_ms, watermark_ms, coalesce(event_ms <= watermark_ms, false) AS is_late
+FROM marked"""
+
+DECODED_USERS_CTE = f"""
+split_users AS (
+  SELECT file_name, line_no, string_split(rtrim(line, ','), ',') AS f FROM user_export
+),
+decoded_users AS (
+  SELECT file_name, line_no, {_long('f[1]')} AS id, f[2] AS username, f[3] AS password
+  FROM split_users WHERE len(f) >= 3 AND {_long('f[1]')} IS NOT NULL
+)
+"""
+
+DECODE_USER_LINES_SQL = f"WITH {DECODED_USERS_CTE} SELECT * FROM decoded_users"
+
+USER_HASH_EXPORT_SQL = f"""WITH {DECODED_USERS_CTE}
+SELECT 'users' AS hash, CAST(id AS VARCHAR) AS field, username AS value
+FROM decoded_users
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1"""
+
+DECODED_BOOKS_CTE = """
+decoded_books AS (
+  SELECT topic, part_no, msg_offset,
+         TRY_CAST(json_extract_string(value, '$.user_id') AS BIGINT) AS user_id,
+         TRY_CAST(json_extract_string(value, '$.book_id') AS BIGINT) AS book_id,
+         TRY_CAST(json_extract_string(value, '$.book_type_id') AS BIGINT) AS book_type_id,
+         json_extract_string(value, '$.behavior') AS behavior,
+         TRY_CAST(json_extract_string(value, '$.create_time') AS BIGINT) AS create_time
+  FROM book_actions WHERE value IS NOT NULL
+),
+timed_books AS (
+  SELECT *, create_time - create_time % 1000 AS ts_ms, epoch_ms(create_time - create_time % 1000) AS ts
+  FROM decoded_books
+),
+thumbs_hourly AS (
+  SELECT epoch_ms(floor(ts_ms / 3600000)::BIGINT * 3600000) AS window_start,
+         floor(ts_ms / 3600000)::BIGINT % 24 AS hour_of_day,
+         count(*) AS book_thumbs
+  FROM timed_books WHERE behavior = 'thumbs' AND ts_ms IS NOT NULL GROUP BY 1, 2
+)
+"""
+
+DECODE_BOOK_ACTIONS_SQL = f"""WITH {DECODED_BOOKS_CTE}
+SELECT part_no, msg_offset, user_id, book_id, book_type_id, behavior, create_time, ts FROM timed_books"""
+
+BOOK_THUMBS_PER_HOUR_SQL = f"WITH {DECODED_BOOKS_CTE} SELECT * FROM thumbs_hourly"
+
+HOURLY_BOOK_ACTIONS_SQL = f"""WITH {DECODED_BOOKS_CTE}
+SELECT epoch_ms(floor(ts_ms / 3600000)::BIGINT * 3600000) AS window_start,
+       floor(ts_ms / 3600000)::BIGINT % 24 AS hour_of_day, behavior, count(*) AS action_count
+FROM timed_books WHERE ts_ms IS NOT NULL GROUP BY 1, 2, 3"""
+
+THUMBS_INDEX_DOCUMENTS_SQL = f"""WITH {DECODED_BOOKS_CTE}
+SELECT 'book_thumbs_per_hour' AS index_name, CAST(epoch_ms(window_start) AS VARCHAR) AS doc_id,
+       hour_of_day, book_thumbs,
+       CAST(json_object('hour_of_day', hour_of_day, 'book_thumbs', book_thumbs) AS VARCHAR) AS source
+FROM thumbs_hourly"""
+
+
+def _lenient_long(member: str) -> str:
+    text = f"json_extract_string(value, '$.{member}')"
+    return (
+        f"CASE WHEN json_type(value, '$.{member}') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN json_type(value, '$.{member}') = 'VARCHAR' AND regexp_full_match({text}, {_INT}) "
+        f"THEN TRY_CAST({text} AS BIGINT) END"
+    )
+
+
+DECODED_REGISTRATIONS_CTE = f"""
+checked_registrations AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS ok
+  FROM registrations
+),
+valid_registrations AS (
+  SELECT topic, part_no, msg_offset, CASE WHEN ok THEN value END AS value FROM checked_registrations WHERE ok
+),
+decoded_registrations AS (
+  SELECT topic, part_no, msg_offset,
+         {_lenient_long('id')} AS id,
+         CASE WHEN json_type(value, '$.username') = 'VARCHAR'
+              THEN json_extract_string(value, '$.username') END AS username,
+         {_lenient_long('create_time')} AS create_time
+  FROM valid_registrations
+),
+timed_registrations AS (
+  SELECT *, create_time - create_time % 1000 AS ts_ms, epoch_ms(create_time - create_time % 1000) AS ts
+  FROM decoded_registrations
+)
+"""
+
+DECODE_REGISTRATIONS_SQL = f"""WITH {DECODED_REGISTRATIONS_CTE}
+SELECT part_no, msg_offset, id, username, create_time, ts FROM timed_registrations"""
+
+REGISTRATION_REJECTS_SQL = f"""WITH {DECODED_REGISTRATIONS_CTE}
+SELECT part_no, msg_offset, kafka_ts, value FROM checked_registrations WHERE NOT ok"""
+
+
+def _distinct_ids_per_window(size_ms: int) -> str:
+    return f"""WITH {DECODED_REGISTRATIONS_CTE}
+SELECT epoch_ms(floor(ts_ms / {size_ms})::BIGINT * {size_ms}) AS start_time,
+       epoch_ms(floor(ts_ms / {size_ms})::BIGINT * {size_ms} + {size_ms}) AS end_time,
+       count(DISTINCT id) AS user_count
+FROM timed_registrations WHERE ts_ms IS NOT NULL GROUP BY 1, 2"""
+
+
+REGISTER_COUNT_SQL = _distinct_ids_per_window(300_000)
+DAILY_DISTINCT_REGISTRATIONS_SQL = _distinct_ids_per_window(86_400_000)
+
+TOPIC_LATE_MESSAGES_SQL = f"""WITH {DECODED_BOOKS_CTE}, {DECODED_REGISTRATIONS_CTE},
+timed AS (
+  SELECT topic, part_no, msg_offset, ts_ms FROM timed_books WHERE ts_ms IS NOT NULL
+  UNION ALL
+  SELECT topic, part_no, msg_offset, ts_ms FROM timed_registrations WHERE ts_ms IS NOT NULL
+),
+marked AS (
+  SELECT *, max(ts_ms) OVER (PARTITION BY topic, part_no ORDER BY msg_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm
+  FROM timed
+)
+SELECT topic, part_no, msg_offset, epoch_ms(ts_ms) AS ts, epoch_ms(wm) AS watermark, wm - ts_ms AS behind_ms
+FROM marked WHERE ts_ms <= wm"""
+
+_LOWER_WORDS = "list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '')"
+
+WORD_COUNT_SQL = f"""SELECT word, count(*) AS n
+FROM (SELECT unnest({_LOWER_WORDS}) AS word FROM text_feed) GROUP BY word"""
+
+SPACE_WORD_COUNT_SQL = """SELECT word, count(*) AS n FROM (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM text_feed) GROUP BY word"""
+
+WHITESPACE_WORD_COUNT_SQL = r"""SELECT word, count(*) AS n FROM (
+  SELECT unnest(CASE WHEN line = '' THEN ['']
+                     WHEN regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+                     ELSE regexp_split_to_array(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]')
+                END) AS word
+  FROM text_feed) GROUP BY word"""
+
+RUNNING_WORD_COUNT_SQL = f"""WITH tokens AS (
+  SELECT seq, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS pos
+  FROM (SELECT seq, {_LOWER_WORDS} AS words FROM text_feed)
+)
+SELECT seq, pos, word,
+       count(*) OVER (PARTITION BY word ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS running_n
+FROM tokens"""
+
+TOP_WORDS_SQL = f"""WITH counts AS ({WORD_COUNT_SQL})
+SELECT row_number() OVER (ORDER BY n DESC, word) AS rnk, word, n
+FROM counts ORDER BY n DESC, word LIMIT 20"""
+
+BY_QUERY: dict[str, str] = {
+    "decode_behavior_lines": DECODE_BEHAVIOR_LINES_SQL,
+    "behavior_line_rejects": BEHAVIOR_LINE_REJECTS_SQL,
+    "sliding_item_counts": SLIDING_ITEM_COUNTS_SQL,
+    "hot_items_topn": HOT_ITEMS_TOPN_SQL,
+    "hot_items_report_job": HOT_ITEMS_REPORT_SQL,
+    "hot_items_by_behavior": HOT_ITEMS_BY_BEHAVIOR_SQL,
+    "hot_items_per_category": HOT_ITEMS_PER_CATEGORY_SQL,
+    "hourly_behavior_counts": HOURLY_BEHAVIOR_COUNTS_SQL,
+    "distinct_users_per_window": DISTINCT_USERS_PER_WINDOW_SQL,
+    "behavior_late_rows": BEHAVIOR_LATE_ROWS_SQL,
+    "late_views_per_window": LATE_VIEWS_PER_WINDOW_SQL,
+    "decode_order_lines": DECODE_ORDER_LINES_SQL,
+    "order_line_rejects": ORDER_LINE_REJECTS_SQL,
+    "order_timeout_job": ORDER_TIMEOUT_SQL,
+    "order_pay_pairs": ORDER_PAY_PAIRS_SQL,
+    "order_outcome_rates": ORDER_OUTCOME_RATES_SQL,
+    "order_watermark_audit": ORDER_WATERMARK_AUDIT_SQL,
+    "decode_user_lines": DECODE_USER_LINES_SQL,
+    "user_hash_export_job": USER_HASH_EXPORT_SQL,
+    "decode_book_actions": DECODE_BOOK_ACTIONS_SQL,
+    "book_thumbs_per_hour_job": BOOK_THUMBS_PER_HOUR_SQL,
+    "hourly_book_actions": HOURLY_BOOK_ACTIONS_SQL,
+    "thumbs_index_documents": THUMBS_INDEX_DOCUMENTS_SQL,
+    "decode_registrations": DECODE_REGISTRATIONS_SQL,
+    "registration_rejects": REGISTRATION_REJECTS_SQL,
+    "register_count_job": REGISTER_COUNT_SQL,
+    "daily_distinct_registrations": DAILY_DISTINCT_REGISTRATIONS_SQL,
+    "topic_late_messages": TOPIC_LATE_MESSAGES_SQL,
+    "socket_word_count_job": WORD_COUNT_SQL,
+    "batch_word_count_job": SPACE_WORD_COUNT_SQL,
+    "whitespace_word_count": WHITESPACE_WORD_COUNT_SQL,
+    "running_word_count": RUNNING_WORD_COUNT_SQL,
+    "top_words": TOP_WORDS_SQL,
+}
