@@ -24,14 +24,17 @@ def trim_control(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
-def fields_without_trailing_empties(line: Column, delimiter: str = ",") -> Column:
+def fields_without_trailing_empties(line: Column, delimiter: str = ",", limit: int = -1) -> Column:
     """Split on every delimiter and drop empty fields at the end only.
 
     Leading and inner empty fields stay. Trailing delimiters are removed
     before the split, which is the same as dropping trailing empty fields.
+    With a positive ``limit`` the split stops after ``limit - 1`` delimiters
+    and the last element holds the unsplit rest, so a decoder that needs only
+    the first fields does not cut up arbitrarily long extra fields.
     """
     stripped = F.rtrim(line, F.lit(delimiter))
-    return F.split(stripped, re.escape(delimiter), -1)
+    return F.split(stripped, re.escape(delimiter), limit)
 
 
 def long_or_null(text: Column) -> Column:

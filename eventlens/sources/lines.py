@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.rows import keep_where
 from eventlens.functions.text import (
     fields_without_trailing_empties,
     int_or_null,
@@ -39,11 +40,10 @@ class Decoded:
 
     def rows(self, mode: str = SKIP) -> DataFrame:
         """The lines that decode; ``strict`` raises on the first one that does not."""
+        ok = F.col("reason").isNull()
         if mode == SKIP:
-            kept = self.parsed.where(F.col("reason").isNull())
-        elif mode == STRICT:
-            # A filter is never pruned away, so the check runs whatever the
-            # caller later selects.
+            return keep_where(self.parsed, ok, self.columns)
+        if mode == STRICT:
             failure = F.raise_error(
                 F.concat(
                     F.lit("undecodable input ("),
@@ -52,14 +52,12 @@ class Decoded:
                     F.substring(F.to_json(F.struct(*self.reject_columns[:-1])), 1, 300),
                 )
             )
-            kept = self.parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure))
-        else:
-            raise ValueError(f"unknown decode mode {mode!r}; use 'skip' or 'strict'")
-        return kept.select(*self.columns)
+            return keep_where(self.parsed, ok, self.columns, otherwise=failure)
+        raise ValueError(f"unknown decode mode {mode!r}; use 'skip' or 'strict'")
 
     def rejects(self) -> DataFrame:
         """The lines that do not decode, unchanged, with the first failing check."""
-        return self.parsed.where(F.col("reason").isNotNull()).select(*self.reject_columns)
+        return keep_where(self.parsed, F.col("reason").isNotNull(), self.reject_columns)
 
 
 def _field(i: int) -> Column:
@@ -82,7 +80,7 @@ def parse_behavior_lines(lines: DataFrame) -> Decoded:
     characters at or below U+0020. user_id, item_id and event_ms must be 64-bit
     integers and type_id a 32-bit one; behavior keeps its case and may be empty.
     """
-    f = fields_without_trailing_empties(F.col("line"))
+    f = fields_without_trailing_empties(F.col("line"), limit=6)
     staged = lines.select("file_name", "line_no", "line", f.alias("_f"))
     typed = staged.select(
         "file_name",
@@ -119,7 +117,7 @@ def parse_order_lines(lines: DataFrame) -> Decoded:
     must be 64-bit integers; event_type keeps its case; an empty tx_id stays an
     empty string, never null.
     """
-    f = fields_without_trailing_empties(F.col("line"))
+    f = fields_without_trailing_empties(F.col("line"), limit=5)
     staged = lines.select("file_name", "line_no", "line", f.alias("_f"))
     typed = staged.select(
         "file_name",
@@ -153,7 +151,7 @@ def parse_user_lines(lines: DataFrame) -> Decoded:
     leading space or a letter rejects the line); username and password are
     kept verbatim.
     """
-    f = fields_without_trailing_empties(F.col("line"))
+    f = fields_without_trailing_empties(F.col("line"), limit=4)
     staged = lines.select("file_name", "line_no", "line", f.alias("_f"))
     typed = staged.select(
         "file_name",

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.rows import keep_where
 from eventlens.functions.text import long_or_null
 from eventlens.functions.time import seconds_ts_from_millis
 
@@ -20,6 +21,8 @@ from eventlens.functions.time import seconds_ts_from_millis
 JSON_WHITESPACE = " \t\n\r"
 
 MESSAGE_KEY = ("topic", "part_no", "msg_offset")
+BOOK_FIELDS = ("user_id", "book_id", "book_type_id", "behavior", "create_time")
+REGISTRATION_FIELDS = ("id", "username", "create_time")
 
 
 def _is_json_object(value: Column, parsed: Column) -> Column:
@@ -50,31 +53,20 @@ def decode_book_actions(messages: DataFrame) -> DataFrame:
     staged = messages.where(F.col("value").isNotNull()).select(
         *MESSAGE_KEY, "kafka_ts", "value", F.try_parse_json("value").alias("_v")
     )
-    failure = F.raise_error(
-        F.concat(
-            F.lit("malformed message at "),
-            F.col("topic"),
-            F.lit("/"),
-            F.col("part_no").cast("string"),
-            F.lit("@"),
-            F.col("msg_offset").cast("string"),
-            F.lit(": "),
-            F.substring("value", 1, 200),
-        )
-    )
-    checked = staged.where(
-        F.when(_is_json_object(F.col("value"), F.col("_v")), F.lit(True)).otherwise(failure)
-    )
+    failure = F.raise_error(F.concat(F.lit("malformed message: "), F.to_json(F.col("_where"))))
     v = F.col("_v")
-    decoded = checked.select(
+    typed = staged.select(
         *MESSAGE_KEY,
         "kafka_ts",
+        _is_json_object(F.col("value"), v).alias("_ok"),
         F.try_variant_get(v, "$.user_id", "bigint").alias("user_id"),
         F.try_variant_get(v, "$.book_id", "bigint").alias("book_id"),
         F.try_variant_get(v, "$.book_type_id", "bigint").alias("book_type_id"),
         F.try_variant_get(v, "$.behavior", "string").alias("behavior"),
         F.try_variant_get(v, "$.create_time", "bigint").alias("create_time"),
+        F.struct(*MESSAGE_KEY, F.substring("value", 1, 200).alias("value")).alias("_where"),
     )
+    decoded = keep_where(typed, F.col("_ok"), [*MESSAGE_KEY, "kafka_ts", *BOOK_FIELDS], otherwise=failure)
     return decoded.withColumn("ts", seconds_ts_from_millis(F.col("create_time")))
 
 
@@ -82,7 +74,16 @@ def _parse_registrations(messages: DataFrame) -> DataFrame:
     staged = messages.select(
         *MESSAGE_KEY, "kafka_ts", "value", F.try_parse_json("value").alias("_v")
     )
-    return staged.withColumn("_ok", _is_json_object(F.col("value"), F.col("_v")).eqNullSafe(True))
+    v = F.col("_v")
+    return staged.select(
+        *MESSAGE_KEY,
+        "kafka_ts",
+        "value",
+        _is_json_object(F.col("value"), v).eqNullSafe(True).alias("_ok"),
+        _integer_member(v, "id").alias("id"),
+        _string_member(v, "username").alias("username"),
+        _integer_member(v, "create_time").alias("create_time"),
+    )
 
 
 def decode_registrations(messages: DataFrame) -> DataFrame:
@@ -93,19 +94,13 @@ def decode_registrations(messages: DataFrame) -> DataFrame:
     ``create_time`` accept a JSON integer or a string of only digits;
     ``username`` must be a JSON string. Anything else is null.
     """
-    parsed = _parse_registrations(messages).where("_ok")
-    v = F.col("_v")
-    decoded = parsed.select(
-        *MESSAGE_KEY,
-        "kafka_ts",
-        _integer_member(v, "id").alias("id"),
-        _string_member(v, "username").alias("username"),
-        _integer_member(v, "create_time").alias("create_time"),
-    )
+    parsed = _parse_registrations(messages)
+    decoded = keep_where(parsed, F.col("_ok"), [*MESSAGE_KEY, "kafka_ts", *REGISTRATION_FIELDS])
     return decoded.withColumn("ts", seconds_ts_from_millis(F.col("create_time")))
 
 
 def registration_rejects(messages: DataFrame) -> DataFrame:
     """Messages the lenient decoder skips, copied unchanged for quarantine."""
-    parsed = _parse_registrations(messages).where(~F.col("_ok"))
-    return parsed.select("part_no", "msg_offset", "kafka_ts", "value")
+    return keep_where(
+        _parse_registrations(messages), ~F.col("_ok"), ["part_no", "msg_offset", "kafka_ts", "value"]
+    )
