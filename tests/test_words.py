@@ -21,5 +21,5 @@ def test_space_tokens_keep_leading_and_inner_empties(spark):
 
 
 def test_whitespace_tokens(spark):
-    got = _counts(spark, ["a\tb c\r", "\t\t", "d e"], delimited_tokens(F.col("line"), WHITESPACE_CHARS))
-    assert got == {"a": 1, "b": 1, "c": 1, "d e": 1}
+    got = _counts(spark, ["a\tb c\r", "\t\t", "d\u00a0e"], delimited_tokens(F.col("line"), WHITESPACE_CHARS))
+    assert got == {"a": 1, "b": 1, "c": 1, "d\u00a0e": 1}
