@@ -192,3 +192,38 @@ def test_user_hash_export_last_write_wins(spark):
     for call in recorder.calls():
         state.setdefault(call["hset"], {}).update(call["mapping"])
     assert state == {"users": {"1": "z", "2": "y"}}
+
+
+def test_named_view_sql_job_equals_batch(spark, data_root):
+    from eventlens.sources.messages import decode_book_actions
+    from eventlens.streaming.tables import BOOK_THUMBS_PER_HOUR_SELECT, continuous_select, define_view
+
+    data_dir = _scale(data_root)
+    root = tempfile.mkdtemp(prefix="thumbs-sql-")
+    src = f"{root}/in"
+    append_files(read_table(spark, data_dir, "book_actions"), src)
+    decoded = decode_book_actions(read_raw_stream(spark, src, "book_actions", 1)).withWatermark("ts", "5 seconds")
+    define_view(spark, "book_behavior", decoded)
+    seen = []
+    query = continuous_select(
+        spark, BOOK_THUMBS_PER_HOUR_SELECT.format(source="book_behavior"),
+        lambda df, _: seen.extend(df.collect()), f"{root}/ckpt", trigger=FAST,
+    )
+    drain(query)
+    closing = spark.createDataFrame(
+        [("book_behavior", 9, 0, None, None, json.dumps({"behavior": "x", "create_time": FAR_FUTURE_MS}))], MESSAGES_SCHEMA
+    )
+    append_files(closing, src)
+    drain(query)
+    query.stop()
+    expected = books.book_thumbs_per_hour_job(spark, data_dir).collect()
+    assert sorted(tuple(r) for r in seen) == sorted(tuple(r) for r in expected)
+
+
+def test_generated_lines_decode_and_count(spark):
+    from eventlens.operators.generate import page_view_lines
+
+    events = parse_behavior_lines(page_view_lines(spark, 600, step_ms=1_000)).rows()
+    counts = behavior.item_view_counts(events)
+    assert events.count() == 600
+    assert counts.agg(F.sum("view_count")).first()[0] == 12 * 600
