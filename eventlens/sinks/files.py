@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_text_batch(rows: DataFrame, column: str, path: str, batch_id: int) -> None:
@@ -14,6 +15,9 @@ def write_text_batch(rows: DataFrame, column: str, path: str, batch_id: int) ->
     rows.select(column).write.mode("overwrite").text(f"{path.rstrip('/')}/batch={batch_id}")
 
 
-def print_rows(rows: DataFrame, column: str, limit: int = 1000) -> None:
-    """Print up to ``limit`` texts of a small result on the console."""
-    rows.select(column).show(limit, truncate=False)
+def print_rows(rows: DataFrame, column: str, limit: int = 1000, label: str | None = None) -> None:
+    """Print up to ``limit`` texts of a small result on the console, optionally under a label."""
+    shown = rows.select(column)
+    if label is not None:
+        shown = rows.select(F.lit(label).alias("label"), column)
+    shown.show(limit, truncate=False)

@@ -41,6 +41,29 @@ def _start(frame: DataFrame, name: str, checkpoint: str, mode: str, sink: Callab
     return writer.start()
 
 
+def quarantine_stream(
+    lines: DataFrame,
+    parser: Callable,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append the raw lines that ``parser`` rejects, with their reason, to Parquet files.
+
+    The file sink records what each micro-batch wrote in its own log, so a
+    restarted job writes every reject exactly once.
+    """
+    writer = (
+        parser(lines).rejects().writeStream.queryName("quarantine")
+        .format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def windowed_view_counts(lines: DataFrame, decode_mode: str = SKIP) -> DataFrame:
     """Streaming per-(window, item) view counts from raw behaviour lines.
 

@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def use_database(spark: SparkSession, name: str) -> None:
+    """Create a catalog database if needed and make it the current one."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    spark.catalog.setCurrentDatabase(name)
+
+
 def define_view(spark: SparkSession, name: str, frame: DataFrame) -> None:
     """(Re)define a named view, replacing any older definition of the same name.
 
