@@ -64,14 +64,14 @@ def quarantine_stream(
     return writer.start()
 
 
-def windowed_view_counts(lines: DataFrame, decode_mode: str = SKIP) -> DataFrame:
+def windowed_view_counts(lines: DataFrame, decode_mode: str = SKIP, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming per-(window, item) view counts from raw behaviour lines.
 
     Every decoded event advances event time, views or not: the view test is a
     conditional count rather than a filter in front of the watermark, so a
     quiet item stream still closes its windows.
     """
-    events = parse_behavior_lines(lines).rows(decode_mode).withWatermark("ts", WATERMARK_DELAY)
+    events = parse_behavior_lines(lines).rows(decode_mode).withWatermark("ts", delay)
     win = F.window("ts", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
     counts = events.groupBy(win.alias("window"), "item_id").agg(
         F.count_if(F.col("behavior") == VIEW).alias("view_count")
@@ -88,6 +88,7 @@ def hot_items_report_stream(
     decode_mode: str = SKIP,
     print_reports: bool = True,
     trigger: dict | None = None,
+    delay: str = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Report the top three viewed items of every sliding hour window as it closes.
 
@@ -105,10 +106,12 @@ def hot_items_report_stream(
             files.print_rows(reports, "report")
         reports.unpersist()
 
-    return _start(windowed_view_counts(lines, decode_mode), "hot_items_report", checkpoint, "append", sink, trigger)
+    return _start(windowed_view_counts(lines, decode_mode, delay), "hot_items_report", checkpoint, "append", sink, trigger)
 
 
-def order_results_stream(lines: DataFrame, limit_ms: int = PAY_LIMIT_MS, decode_mode: str = SKIP) -> DataFrame:
+def order_results_stream(
+    lines: DataFrame, limit_ms: int = PAY_LIMIT_MS, decode_mode: str = SKIP, delay: str = WATERMARK_DELAY
+) -> DataFrame:
     """Streaming order results: one row per create, matched or timed out.
 
     Creates and pays come from one watermarked stream. A left outer interval
@@ -117,7 +120,7 @@ def order_results_stream(lines: DataFrame, limit_ms: int = PAY_LIMIT_MS, decode_
     time some pay matches, and if none does the create times out when the
     watermark passes its deadline. Several matching pays give one row.
     """
-    events = parse_order_lines(lines).rows(decode_mode).withWatermark("ts", WATERMARK_DELAY)
+    events = parse_order_lines(lines).rows(decode_mode).withWatermark("ts", delay)
     creates = events.where(F.col("event_type") == CREATE).select(
         "file_name", "line_no", "order_id", "event_ms", "ts"
     )
@@ -160,6 +163,8 @@ def order_timeout_stream(
     checkpoint: str,
     decode_mode: str = SKIP,
     trigger: dict | None = None,
+    limit_ms: int = PAY_LIMIT_MS,
+    delay: str = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Run the order timeout job: matches to the main output, timeouts to a side output."""
 
@@ -169,12 +174,12 @@ def order_timeout_stream(
         write_timed_out(batch.where(F.col("result_msg") == TIMED_OUT_MSG), batch_id)
         batch.unpersist()
 
-    return _start(order_results_stream(lines, decode_mode=decode_mode), "order_timeout", checkpoint, "append", sink, trigger)
+    return _start(order_results_stream(lines, limit_ms, decode_mode, delay), "order_timeout", checkpoint, "append", sink, trigger)
 
 
-def thumbs_per_hour_stream(messages: DataFrame) -> DataFrame:
+def thumbs_per_hour_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming hourly thumbs counts (window_start, hour_of_day, book_thumbs) from raw messages."""
-    actions = decode_book_actions(messages).where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
+    actions = decode_book_actions(messages).where(F.col("ts").isNotNull()).withWatermark("ts", delay)
     counts = actions.groupBy(F.window("ts", "1 hour").alias("window")).agg(
         F.count_if(F.col("behavior") == THUMBS).alias("book_thumbs")
     )
@@ -200,13 +205,13 @@ def book_thumbs_index_stream(
     return _start(thumbs_per_hour_stream(messages), "book_thumbs_per_hour", checkpoint, "append", sink, trigger)
 
 
-def register_counts_stream(messages: DataFrame) -> DataFrame:
+def register_counts_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming distinct ids per 5-minute window (start_time, end_time, user_count).
 
     Exact distinct counts are two chained aggregations: one row per window
     and id (duplicates collapse), then a count of non-null ids per window.
     """
-    regs = decode_registrations(messages).where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
+    regs = decode_registrations(messages).where(F.col("ts").isNotNull()).withWatermark("ts", delay)
     win = F.window("ts", f"{REGISTER_WINDOW_MS} milliseconds")
     per_id = regs.groupBy(win.alias("window"), "id").agg(F.count(F.lit(1)).alias("_n"))
     per_window = per_id.groupBy("window").agg(F.count("id").alias("user_count"))

@@ -227,3 +227,23 @@ def test_generated_lines_decode_and_count(spark):
     counts = behavior.item_view_counts(events)
     assert events.count() == 600
     assert counts.agg(F.sum("view_count")).first()[0] == 12 * 600
+
+
+def test_quarantine_stream_writes_each_reject_once(spark, data_root):
+    from eventlens.sources.lines import parse_order_lines
+    from eventlens.streaming.jobs import quarantine_stream
+
+    data_dir = _scale(data_root)
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    append_files(read_table(spark, data_dir, "order_log"), src)
+    query = quarantine_stream(read_raw_stream(spark, src, "order_log", 1), parse_order_lines, out, ckpt, FAST)
+    drain(query)
+    query.stop()
+    query = quarantine_stream(read_raw_stream(spark, src, "order_log", 1), parse_order_lines, out, ckpt, FAST)
+    drain(query)
+    query.stop()
+    written = spark.read.parquet(out)
+    expected = orders.order_line_rejects(spark, data_dir)
+    assert written.count() == expected.count()
+    assert written.exceptAll(expected).count() == 0
