@@ -226,3 +226,23 @@ def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
         top, ["window_end"], [F.col("approx_count").desc(), F.col("item_id").asc()], HOT_N
     )
     return ranked.select("window_end", "rnk", "item_id", "approx_count")
+
+
+FUNNEL_STEPS = ("pv", "cart", "fav", "buy")
+
+
+def behavior_funnel_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and item: views, carts, favourites, buys and the view-to-buy rate.
+
+    One pass with conditional counts; the aggregation is merged map-side, so
+    a very popular item costs one partial row per task.
+    """
+    events = behavior_events(spark, data_dir).where(F.col("ts").isNotNull())
+    day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / F.lit(86_400)) * F.lit(86_400))
+    counted = events.groupBy(day.alias("day_start"), "item_id").agg(
+        *[F.count_if(F.col("behavior") == step).alias(f"{step}_count") for step in FUNNEL_STEPS]
+    )
+    rate = F.when(F.col("pv_count") > 0, F.col("buy_count") / F.col("pv_count"))
+    return counted.where(sum(F.col(f"{s}_count") for s in FUNNEL_STEPS) > 0).select(
+        "day_start", "item_id", *[f"{s}_count" for s in FUNNEL_STEPS], rate.alias("buy_rate")
+    )

@@ -118,3 +118,33 @@ def order_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = order_events(spark, data_dir).select("file_name", "line_no", "event_ms")
     audited = with_watermark_ms(orders, ["file_name"], "line_no", "event_ms", AUDIT_DELAY_MS)
     return audited.select("file_name", "line_no", "event_ms", "watermark_ms", "is_late")
+
+
+# Relative rank error of the latency quantile sketch is about 1 / accuracy.
+LATENCY_ACCURACY = 10_000
+
+
+def order_pay_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of order creation: paid creates and their pay latency quantiles.
+
+    Quantiles (median, 90th, 99th percentile in milliseconds) come from a
+    mergeable sketch with bounded memory per day, however many orders a day
+    holds; useful to judge whether the 15 s limit fits real payment times.
+    """
+    pairs = creates_with_first_pay(order_events(spark, data_dir)).where(F.col("follow").isNotNull())
+    latency = F.col("follow.event_ms") - F.col("event_ms")
+    day = F.timestamp_seconds(F.floor(F.col("event_ms") / F.lit(86_400_000)) * F.lit(86_400))
+    q = F.percentile_approx(latency, [0.5, 0.9, 0.99], LATENCY_ACCURACY)
+    grouped = pairs.groupBy(day.alias("day_start")).agg(
+        F.count(F.lit(1)).alias("paid_creates"),
+        F.count_if(latency < PAY_LIMIT_MS).alias("paid_within_limit"),
+        q.alias("_q"),
+    )
+    return grouped.select(
+        "day_start",
+        "paid_creates",
+        "paid_within_limit",
+        F.col("_q")[0].alias("p50_latency_ms"),
+        F.col("_q")[1].alias("p90_latency_ms"),
+        F.col("_q")[2].alias("p99_latency_ms"),
+    )

@@ -356,6 +356,17 @@ TOP_WORDS_SQL = f"""WITH counts AS ({WORD_COUNT_SQL})
 SELECT row_number() OVER (ORDER BY n DESC, word) AS rnk, word, n
 FROM counts ORDER BY n DESC, word LIMIT 20"""
 
+BEHAVIOR_FUNNEL_PER_DAY_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT epoch_ms(floor(event_ms / 86400000)::BIGINT * 86400000) AS day_start, item_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv_count,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart_count,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav_count,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy_count,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END AS buy_rate
+FROM decoded_behavior GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE behavior IN ('pv', 'cart', 'fav', 'buy')) > 0"""
+
 BY_QUERY: dict[str, str] = {
     "decode_behavior_lines": DECODE_BEHAVIOR_LINES_SQL,
     "behavior_line_rejects": BEHAVIOR_LINE_REJECTS_SQL,
@@ -390,4 +401,5 @@ BY_QUERY: dict[str, str] = {
     "whitespace_word_count": WHITESPACE_WORD_COUNT_SQL,
     "running_word_count": RUNNING_WORD_COUNT_SQL,
     "top_words": TOP_WORDS_SQL,
+    "behavior_funnel_per_day": BEHAVIOR_FUNNEL_PER_DAY_SQL,
 }

@@ -43,3 +43,13 @@ def user_hash_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user id's latest username as entries of the ``users`` hash."""
     latest = latest_per_key(user_rows(spark, data_dir), "id", "username", ["file_name", "line_no"])
     return hash_fields(latest, USERS_HASH, "id", "username")
+
+
+def export_users_to_hash(
+    spark: SparkSession, data_dir: str, client_factory, mode: str = SKIP, batch_size: int = 1000
+) -> None:
+    """Decode the user export and upsert each id's latest username into the ``users`` hash."""
+    from eventlens.sinks.keyvalue import write_hash
+
+    latest = latest_per_key(user_rows(spark, data_dir, mode), "id", "username", ["file_name", "line_no"])
+    write_hash(hash_fields(latest, USERS_HASH, "id", "username"), client_factory, batch_size)

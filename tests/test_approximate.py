@@ -38,3 +38,25 @@ def test_approx_hot_items_within_bounds(spark, data_root):
         for r in got:
             assert abs(r.approx_count - items[r.item_id]) <= err
             assert items[r.item_id] >= third - 2 * err
+
+
+def test_pay_latency_quantiles_close_to_exact(spark, data_root):
+    from eventlens.plans import orders
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    approx = {r.day_start: r for r in orders.order_pay_latency_by_day(spark, data_dir).collect()}
+    pairs = orders.order_pay_pairs(spark, data_dir)
+    decoded = orders.decode_order_lines(spark, data_dir).select("file_name", "line_no", "event_ms")
+    rows = pairs.join(decoded, ["file_name", "line_no"]).collect()
+    by_day: dict = {}
+    for r in rows:
+        by_day.setdefault(r.event_ms // 86_400_000, []).append(r.latency_ms)
+    assert len(by_day) == len(approx)
+    for r in approx.values():
+        values = sorted(by_day[int(r.day_start.timestamp()) // 86_400])
+        assert r.paid_creates == len(values)
+        assert r.paid_within_limit == sum(v < 15_000 for v in values)
+        for q, got in [(0.5, r.p50_latency_ms), (0.9, r.p90_latency_ms), (0.99, r.p99_latency_ms)]:
+            rank = values.index(got) if got in values else None
+            assert rank is not None
+            assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)

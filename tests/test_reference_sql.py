@@ -42,6 +42,7 @@ QUERIES = {
     "whitespace_word_count": words.whitespace_word_count,
     "running_word_count": words.running_word_count,
     "top_words": words.top_words,
+    "behavior_funnel_per_day": behavior.behavior_funnel_per_day,
 }
 
 SCALES = ["sf0.001", "sf0.01"]
