@@ -45,7 +45,7 @@ QUERIES = {
     "behavior_funnel_per_day": behavior.behavior_funnel_per_day,
 }
 
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 def test_every_statement_has_a_query():
@@ -56,4 +56,6 @@ def test_every_statement_has_a_query():
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_statement(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
     assert_same_rows(QUERIES[name](spark, data_dir), data_dir, BY_QUERY[name])
