@@ -26,10 +26,9 @@ HOUR_SECONDS = 3600
 ARRIVAL_HOUR_PATTERN = r"dt=(\d{4}-\d{2}-\d{2})/hr=(\d{2})"
 
 
-def _slice_numbers(frame: DataFrame, arrival: Column, slice_seconds: int) -> Column:
-    """Slice number of each row: whole ``slice_seconds`` since the earliest arrival."""
-    first = frame.select(F.min(F.unix_seconds(arrival))).first()[0] or 0
-    return F.coalesce(F.floor((F.unix_seconds(arrival) - F.lit(first)) / F.lit(slice_seconds)), F.lit(0))
+def _slice_numbers(arrival: Column, slice_seconds: int) -> Column:
+    """Slice number of each row: whole ``slice_seconds`` since the epoch (0 if unknown)."""
+    return F.coalesce(F.floor(F.unix_seconds(arrival) / F.lit(slice_seconds)), F.lit(0))
 
 
 def log_arrival_hour(file_name: Column) -> Column:
@@ -39,14 +38,14 @@ def log_arrival_hour(file_name: Column) -> Column:
     return F.try_to_timestamp(F.concat(day, F.lit(" "), hour), F.lit("yyyy-MM-dd HH"))
 
 
-def hot_items_with_late_drops(spark: SparkSession, data_dir: str, slice_hours: int = 6) -> DataFrame:
+def hot_items_with_late_drops(spark: SparkSession, data_dir: str, slice_hours: int = 12) -> DataFrame:
     """Top three viewed items per sliding hour window as a live job ends up with them.
 
     The behaviour log is replayed in arrival order, ``slice_hours`` hours of
     log files per micro-batch.
     """
     raw = read_table(spark, data_dir, "behavior_log")
-    slice_no = _slice_numbers(raw, log_arrival_hour(F.col("file_name")), slice_hours * HOUR_SECONDS)
+    slice_no = _slice_numbers(log_arrival_hour(F.col("file_name")), slice_hours * HOUR_SECONDS)
 
     def build(lines: DataFrame) -> DataFrame:
         events = parse_behavior_lines(lines).rows().withWatermark("ts", WATERMARK_DELAY)
@@ -66,14 +65,14 @@ def hot_items_with_late_drops(spark: SparkSession, data_dir: str, slice_hours: i
     return ranked.select("window_end", "rnk", "item_id", "view_count")
 
 
-def register_count_with_late_drops(spark: SparkSession, data_dir: str, slice_minutes: int = 360) -> DataFrame:
+def register_count_with_late_drops(spark: SparkSession, data_dir: str, slice_minutes: int = 720) -> DataFrame:
     """Distinct registered ids per 5-minute window as a live job ends up with them.
 
     The topic is replayed in broker-time order, ``slice_minutes`` of broker
     time per micro-batch.
     """
     raw = read_table(spark, data_dir, "registrations")
-    slice_no = _slice_numbers(raw, F.col("kafka_ts"), slice_minutes * 60)
+    slice_no = _slice_numbers(F.col("kafka_ts"), slice_minutes * 60)
 
     def build(messages: DataFrame) -> DataFrame:
         regs = decode_registrations(messages).where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)

@@ -29,17 +29,18 @@ class _Slice(InputPartition):
 
 
 class _ReplayReader(DataSourceStreamReader):
-    def __init__(self, path: str, slices: int, columns: list[str]):
+    def __init__(self, path: str, first: int, last: int, columns: list[str]):
         self.path = path.rstrip("/")
-        self.slices = slices
+        self.first = first
+        self.last = last
         self.columns = columns
-        self._next = -1
+        self._next = first - 1
 
     def initialOffset(self) -> dict:
-        return {"slice": -1}
+        return {"slice": self.first - 1}
 
     def latestOffset(self) -> dict:
-        self._next = min(self._next + 1, self.slices - 1)
+        self._next = min(self._next + 1, self.last)
         return {"slice": self._next}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
@@ -75,8 +76,8 @@ def _micros_utc(batch, pa):
 class ArrivalReplaySource(DataSource):
     """Streaming source over a table staged by :func:`stage_slices`.
 
-    Options: ``path`` (staged folder), ``slices`` (number of slices) and
-    ``schema`` (DDL of the rows).
+    Options: ``path`` (staged folder), ``first`` and ``last`` (slice numbers)
+    and ``schema`` (DDL of the rows).
     """
 
     @classmethod
@@ -87,15 +88,20 @@ class ArrivalReplaySource(DataSource):
         return self.options["schema"]
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ReplayReader(self.options["path"], int(self.options["slices"]), schema.fieldNames())
+        return _ReplayReader(
+            self.options["path"], int(self.options["first"]), int(self.options["last"]), schema.fieldNames()
+        )
 
 
-def stage_slices(frame: DataFrame, slice_no: Column, folder: str) -> int:
-    """Write ``frame`` partitioned by its arrival slice number; return the number of slices."""
-    staged = frame.withColumn("_slice", slice_no.cast("long"))
-    staged.write.partitionBy("_slice").parquet(folder)
-    top = frame.sparkSession.read.parquet(folder).agg(F.max("_slice")).first()[0]
-    return 0 if top is None else int(top) + 1
+def stage_slices(frame: DataFrame, slice_no: Column, folder: str) -> tuple[int, int] | None:
+    """Write ``frame`` partitioned by arrival slice number; return the first and last slice.
+
+    Only the partition values are read back to find the range; ``None`` means
+    the frame is empty.
+    """
+    frame.withColumn("_slice", slice_no.cast("long")).write.partitionBy("_slice").parquet(folder)
+    bounds = frame.sparkSession.read.parquet(folder).agg(F.min("_slice"), F.max("_slice")).first()
+    return None if bounds[0] is None else (int(bounds[0]), int(bounds[1]))
 
 
 def replay_updates(
@@ -114,20 +120,22 @@ def replay_updates(
     last update, i.e. what the running job held when the replay ended.
     """
     work = scratch_path(spark, name)
-    slices = stage_slices(frame, slice_no, f"{work}/in")
+    bounds = stage_slices(frame, slice_no, f"{work}/in")
+    first, last = bounds if bounds else (0, -1)
     _ship_by_value()
     spark.dataSource.register(ArrivalReplaySource)
     schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
     stream = (
         spark.readStream.format(REPLAY_FORMAT)
         .option("path", f"{work}/in")
-        .option("slices", slices)
+        .option("first", first)
+        .option("last", last)
         .option("schema", schema_ddl)
         .load()
     )
     out = f"{work}/out"
     updates_stream = build(stream)
-    if slices == 0:
+    if bounds is None:
         return spark.createDataFrame([], updates_stream.schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +153,7 @@ def replay_updates(
         while True:
             query.processAllAvailable()
             progress = query.lastProgress
-            if progress and progress["sources"] and _slice_of(progress["sources"][0]["endOffset"]) >= slices - 1:
+            if progress and progress["sources"] and _slice_of(progress["sources"][0]["endOffset"]) >= last:
                 break
     finally:
         query.stop()
