@@ -30,9 +30,14 @@ REPORT_VIEWS_LABEL = " 浏览量="
 REPORT_RULE = "=" * 27
 
 
-def behavior_events(spark: SparkSession, data_dir: str, mode: str = SKIP) -> DataFrame:
-    """Typed behaviour events from the behaviour log."""
-    return parse_behavior_lines(read_table(spark, data_dir, "behavior_log")).rows(mode)
+VIEW_COLUMNS = ("item_id", "behavior", "ts")
+
+
+def behavior_events(
+    spark: SparkSession, data_dir: str, mode: str = SKIP, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Typed behaviour events from the behaviour log (optionally only some columns)."""
+    return parse_behavior_lines(read_table(spark, data_dir, "behavior_log")).rows(mode, columns)
 
 
 def decode_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def item_view_counts(
 
 def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per item in every 1 h window sliding by 5 min."""
-    return item_view_counts(behavior_events(spark, data_dir))
+    return item_view_counts(behavior_events(spark, data_dir, columns=VIEW_COLUMNS))
 
 
 def rank_hot_items(counts: DataFrame, n: int = HOT_N, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -79,7 +84,7 @@ def hot_items(events: DataFrame, n: int = HOT_N) -> DataFrame:
 
 def hot_items_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed items of every sliding hour window."""
-    return hot_items(behavior_events(spark, data_dir))
+    return hot_items(behavior_events(spark, data_dir, columns=VIEW_COLUMNS))
 
 
 def hot_items_report(ranked: DataFrame) -> DataFrame:
@@ -111,12 +116,12 @@ def hot_items_report(ranked: DataFrame) -> DataFrame:
 
 def hot_items_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text reports of the three most viewed items per sliding hour window."""
-    return hot_items_report(hot_items(behavior_events(spark, data_dir)))
+    return hot_items_report(hot_items(behavior_events(spark, data_dir, columns=VIEW_COLUMNS)))
 
 
 def hot_items_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three items per sliding hour window for every behaviour value."""
-    events = behavior_events(spark, data_dir).select("behavior", "item_id", "ts")
+    events = behavior_events(spark, data_dir, columns=VIEW_COLUMNS)
     counts = sliding_window_counts(
         events, ["behavior", "item_id"], "ts", HOT_WINDOW_MS, HOT_SLIDE_MS, "view_count"
     )
@@ -128,7 +133,7 @@ def hot_items_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three viewed items within each category per sliding hour window."""
-    views = behavior_events(spark, data_dir).where(F.col("behavior") == VIEW)
+    views = behavior_events(spark, data_dir, columns=("type_id", *VIEW_COLUMNS)).where(F.col("behavior") == VIEW)
     counts = sliding_window_counts(
         views.select("type_id", "item_id", "ts"),
         ["type_id", "item_id"],
@@ -143,14 +148,14 @@ def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour window and behaviour value."""
-    events = behavior_events(spark, data_dir).select("behavior", "ts")
+    events = behavior_events(spark, data_dir, columns=("behavior", "ts"))
     counted = tumbling_counts(events, ["behavior"], "ts", HOUR_MS, "event_count")
     return counted.select("window_start", "behavior", "event_count")
 
 
 def distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active users and events in every 5-minute window."""
-    events = behavior_events(spark, data_dir).select("user_id", "ts")
+    events = behavior_events(spark, data_dir, columns=("user_id", "ts"))
     return distinct_per_window(events, "user_id", "ts", 5 * MINUTE_MS, "user_count", "event_count")
 
 
@@ -164,9 +169,7 @@ def behavior_watermarks(events: DataFrame, delay_ms: int = LATE_DELAY_MS) -> Dat
 
 def behavior_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour rows behind a 5 s watermark kept per log file, and by how much."""
-    events = behavior_events(spark, data_dir).select(
-        "file_name", "line_no", "item_id", "behavior", "event_ms"
-    )
+    events = behavior_events(spark, data_dir, columns=("file_name", "line_no", "item_id", "behavior", "event_ms"))
     audited = behavior_watermarks(events).where("is_late")
     return audited.select(
         "file_name",
@@ -185,7 +188,7 @@ def late_views_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     A view is lost for a window when the watermark at its arrival has reached
     the window's last millisecond, i.e. the window had already closed.
     """
-    events = behavior_events(spark, data_dir).select("file_name", "line_no", "behavior", "event_ms", "ts")
+    events = behavior_events(spark, data_dir, columns=("file_name", "line_no", "behavior", "event_ms", "ts"))
     audited = behavior_watermarks(events).where(F.col("behavior") == VIEW)
     win = F.window("ts", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
     windowed = audited.select("watermark_ms", win.end.alias("window_end"))
@@ -209,7 +212,7 @@ def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches (bounded memory whatever the number of items); each window
     merges the sketches of its twelve slices and reports the top items.
     """
-    views = behavior_events(spark, data_dir).where(F.col("behavior") == VIEW).select("item_id", "ts")
+    views = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(F.col("behavior") == VIEW)
     ms = F.unix_millis(F.col("ts"))
     slices = views.groupBy(F.timestamp_millis(ms - F.pmod(ms, F.lit(HOT_SLIDE_MS))).alias("_slice")).agg(
         F.expr(f"approx_top_k_accumulate(item_id, {APPROX_TRACKED_ITEMS})").alias("_sketch")
@@ -237,7 +240,7 @@ def behavior_funnel_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass with conditional counts; the aggregation is merged map-side, so
     a very popular item costs one partial row per task.
     """
-    events = behavior_events(spark, data_dir).where(F.col("ts").isNotNull())
+    events = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(F.col("ts").isNotNull())
     day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / F.lit(86_400)) * F.lit(86_400))
     counted = events.groupBy(day.alias("day_start"), "item_id").agg(
         *[F.count_if(F.col("behavior") == step).alias(f"{step}_count") for step in FUNNEL_STEPS]

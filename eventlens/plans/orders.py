@@ -20,9 +20,11 @@ TIMED_OUT_MSG = "timeOut"
 AUDIT_DELAY_MS = 3_000
 
 
-def order_events(spark: SparkSession, data_dir: str, mode: str = SKIP) -> DataFrame:
-    """Typed order events from the order log."""
-    return parse_order_lines(read_table(spark, data_dir, "order_log")).rows(mode)
+def order_events(
+    spark: SparkSession, data_dir: str, mode: str = SKIP, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Typed order events from the order log (optionally only some columns)."""
+    return parse_order_lines(read_table(spark, data_dir, "order_log")).rows(mode, columns)
 
 
 def decode_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def order_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order row's watermark at arrival (3 s delay, per file) and lateness."""
-    orders = order_events(spark, data_dir).select("file_name", "line_no", "event_ms")
+    orders = order_events(spark, data_dir, columns=("file_name", "line_no", "event_ms"))
     audited = with_watermark_ms(orders, ["file_name"], "line_no", "event_ms", AUDIT_DELAY_MS)
     return audited.select("file_name", "line_no", "event_ms", "watermark_ms", "is_late")
 

@@ -38,11 +38,20 @@ class Decoded:
     columns: tuple[str, ...]
     reject_columns: tuple[str, ...]
 
-    def rows(self, mode: str = SKIP) -> DataFrame:
-        """The lines that decode; ``strict`` raises on the first one that does not."""
+    def rows(self, mode: str = SKIP, columns: tuple[str, ...] | None = None) -> DataFrame:
+        """The lines that decode; ``strict`` raises on the first one that does not.
+
+        ``columns`` limits the output to the decoded columns a query needs, so
+        the others are neither read nor computed (every field is still
+        checked, since a line decodes only if all of them do).
+        """
+        wanted = self.columns if columns is None else tuple(columns)
+        unknown = set(wanted) - set(self.columns)
+        if unknown:
+            raise ValueError(f"not decoded columns: {sorted(unknown)}")
         ok = F.col("reason").isNull()
         if mode == SKIP:
-            return keep_where(self.parsed, ok, self.columns)
+            return keep_where(self.parsed, ok, wanted)
         if mode == STRICT:
             failure = F.raise_error(
                 F.concat(
@@ -52,7 +61,7 @@ class Decoded:
                     F.substring(F.to_json(F.struct(*self.reject_columns[:-1])), 1, 300),
                 )
             )
-            return keep_where(self.parsed, ok, self.columns, otherwise=failure)
+            return keep_where(self.parsed, ok, wanted, otherwise=failure)
         raise ValueError(f"unknown decode mode {mode!r}; use 'skip' or 'strict'")
 
     def rejects(self) -> DataFrame:
