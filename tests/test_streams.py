@@ -247,3 +247,24 @@ def test_quarantine_stream_writes_each_reject_once(spark, data_root):
     expected = orders.order_line_rejects(spark, data_dir)
     assert written.count() == expected.count()
     assert written.exceptAll(expected).count() == 0
+
+
+def test_strict_stream_fails_on_a_bad_line(spark):
+    from eventlens.sources.lines import STRICT
+
+    root = tempfile.mkdtemp(prefix="strict-stream-")
+    src = f"{root}/in"
+    rows = [("a.log", 1, "1,2,3,pv,1600000000000"), ("a.log", 2, "not,a,valid,line")]
+    append_files(spark.createDataFrame(rows, LINES_SCHEMA), src)
+    query = jobs.hot_items_report_stream(
+        read_raw_stream(spark, src, "behavior_log", 1), f"{root}/out", f"{root}/ckpt",
+        decode_mode=STRICT, print_reports=False, trigger=FAST,
+    )
+    try:
+        query.processAllAvailable()
+        failed = False
+    except Exception:
+        failed = True
+    finally:
+        query.stop()
+    assert failed or query.exception() is not None
