@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from eventlens.session import ship_by_value
 
 
 def write_text_batch(rows: DataFrame, column: str, path: str, batch_id: int) -> None:
@@ -15,9 +16,17 @@ def write_text_batch(rows: DataFrame, column: str, path: str, batch_id: int) ->
     rows.select(column).write.mode("overwrite").text(f"{path.rstrip('/')}/batch={batch_id}")
 
 
-def print_rows(rows: DataFrame, column: str, limit: int = 1000, label: str | None = None) -> None:
-    """Print up to ``limit`` texts of a small result on the console, optionally under a label."""
-    shown = rows.select(column)
-    if label is not None:
-        shown = rows.select(F.lit(label).alias("label"), column)
-    shown.show(limit, truncate=False)
+def print_rows(rows: DataFrame, column: str, label: str | None = None) -> None:
+    """Print every text of ``column`` on the standard output of the task holding it.
+
+    Like a print sink on each worker, this never gathers the rows on the
+    driver; an optional label prefixes every text.
+    """
+    prefix = "" if label is None else f"{label}> "
+
+    def show(partition) -> None:
+        for row in partition:
+            print(f"{prefix}{row[0]}", flush=True)
+
+    ship_by_value(__name__)
+    rows.select(column).foreachPartition(show)

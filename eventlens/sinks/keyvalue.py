@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Row
 
+from eventlens.session import ship_by_value
+
 
 def write_hash(entries: DataFrame, client_factory: Callable[[], object], batch_size: int = 1000) -> None:
     """Write (hash, field, value) entries in pipelined batches from the executors.
@@ -37,4 +39,5 @@ def write_hash(entries: DataFrame, client_factory: Callable[[], object], batch_s
             for name, mapping in pending.items():
                 client.hset(name, mapping)
 
+    ship_by_value(__name__)
     cols.foreachPartition(send)

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Row
 
+from eventlens.session import ship_by_value
+
 
 def bulk_payloads(docs: Iterable[Row], batch_size: int) -> Iterator[str]:
     """Group documents (index_name, doc_id, source) into bulk request bodies."""
@@ -46,4 +48,5 @@ def index_documents(
                 client = client_factory()
             client.bulk(payload)
 
+    ship_by_value(__name__)
     cols.foreachPartition(send)

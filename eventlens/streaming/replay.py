@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from eventlens.session import scratch_path
+from eventlens.session import scratch_path, ship_by_value
 
 REPLAY_FORMAT = "arrival_replay"
 
@@ -122,7 +122,7 @@ def replay_updates(
     work = scratch_path(spark, name)
     bounds = stage_slices(frame, slice_no, f"{work}/in")
     first, last = bounds if bounds else (0, -1)
-    _ship_by_value()
+    ship_by_value(__name__)
     spark.dataSource.register(ArrivalReplaySource)
     schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
     stream = (
@@ -162,18 +162,6 @@ def replay_updates(
     return updates.groupBy(*key_cols).agg(*last)
 
 
-def _ship_by_value() -> None:
-    """Send this module's source classes to Python workers by value.
-
-    Workers then need only PySpark and PyArrow, not this package on their path.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _slice_of(offset) -> int:
     """The slice number in a progress report's end offset (a dict, or its text)."""
     if isinstance(offset, dict):
