@@ -249,3 +249,30 @@ def behavior_funnel_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where(sum(F.col(f"{s}_count") for s in FUNNEL_STEPS) > 0).select(
         "day_start", "item_id", *[f"{s}_count" for s in FUNNEL_STEPS], rate.alias("buy_rate")
     )
+
+
+def hot_categories_topn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most viewed categories (type_id) of every sliding hour window."""
+    views = behavior_events(spark, data_dir, columns=("type_id", "behavior", "ts")).where(
+        F.col("behavior") == VIEW
+    )
+    counts = sliding_window_counts(views, ["type_id"], "ts", HOT_WINDOW_MS, HOT_SLIDE_MS, "view_count")
+    ranked = top_n_per_group(
+        counts, ["window_end"], [F.col("view_count").desc(), F.col("type_id").asc()], HOT_N
+    )
+    return ranked.select("window_end", "rnk", "type_id", "view_count")
+
+
+# Behaviour log files are named ``.../collector-NNN.log`` after the collector that wrote them.
+COLLECTOR_PATTERN = r"collector-(\d+)"
+
+
+def late_rows_per_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector and UTC day of arrival file: rows, and rows behind the 5 s watermark."""
+    events = behavior_events(spark, data_dir, columns=("file_name", "line_no", "event_ms"))
+    audited = behavior_watermarks(events)
+    collector = F.regexp_extract(F.col("file_name"), COLLECTOR_PATTERN, 1)
+    day = F.regexp_extract(F.col("file_name"), r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    return audited.groupBy(
+        F.when(collector != "", collector).alias("collector"), F.when(day != "", day).alias("arrival_day")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_late").alias("late_rows"))

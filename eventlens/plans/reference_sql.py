@@ -367,6 +367,26 @@ SELECT epoch_ms(floor(event_ms / 86400000)::BIGINT * 86400000) AS day_start, ite
 FROM decoded_behavior GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE behavior IN ('pv', 'cart', 'fav', 'buy')) > 0"""
 
+HOT_CATEGORIES_TOPN_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+expanded AS (
+  SELECT type_id, (floor(event_ms / 300000)::BIGINT + r.i) * 300000 AS end_ms
+  FROM views, range(1, 13) r(i)
+),
+counted AS (
+  SELECT epoch_ms(end_ms) AS window_end, type_id, count(*) AS view_count FROM expanded GROUP BY end_ms, type_id
+)
+SELECT window_end,
+       row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, type_id) AS rnk,
+       type_id, view_count
+FROM counted QUALIFY rnk <= 3"""
+
+LATE_ROWS_PER_COLLECTOR_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}
+SELECT nullif(regexp_extract(file_name, 'collector-(\\d+)', 1), '') AS collector,
+       nullif(regexp_extract(file_name, 'dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS arrival_day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE event_ms <= watermark_ms) AS late_rows
+FROM behavior_marks GROUP BY 1, 2"""
+
 BY_QUERY: dict[str, str] = {
     "decode_behavior_lines": DECODE_BEHAVIOR_LINES_SQL,
     "behavior_line_rejects": BEHAVIOR_LINE_REJECTS_SQL,
@@ -402,4 +422,6 @@ BY_QUERY: dict[str, str] = {
     "running_word_count": RUNNING_WORD_COUNT_SQL,
     "top_words": TOP_WORDS_SQL,
     "behavior_funnel_per_day": BEHAVIOR_FUNNEL_PER_DAY_SQL,
+    "hot_categories_topn": HOT_CATEGORIES_TOPN_SQL,
+    "late_rows_per_collector": LATE_ROWS_PER_COLLECTOR_SQL,
 }

@@ -43,6 +43,8 @@ QUERIES = {
     "running_word_count": words.running_word_count,
     "top_words": words.top_words,
     "behavior_funnel_per_day": behavior.behavior_funnel_per_day,
+    "hot_categories_topn": behavior.hot_categories_topn,
+    "late_rows_per_collector": behavior.late_rows_per_collector,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
