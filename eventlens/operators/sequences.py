@@ -21,7 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MS = 3_600_000
+# Time bucket of the first scan: a busy key is split into one task per minute
+# of its events, and the carried table holds at most one row per key-minute.
+BUCKET_MS = 60_000
 
 
 def first_follow(
@@ -32,7 +34,7 @@ def first_follow(
     is_start: Column,
     is_follow: Column,
     follow_cols: Sequence[str],
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int = BUCKET_MS,
 ) -> DataFrame:
     """Every start row with its first following follow row (null if none).
 
