@@ -29,7 +29,7 @@ REPORT_ITEM_LABEL = " 商品ID="
 REPORT_VIEWS_LABEL = " 浏览量="
 REPORT_RULE = "=" * 27
 
-
+# Decoded columns that view counting needs.
 VIEW_COLUMNS = ("item_id", "behavior", "ts")
 
 
@@ -189,7 +189,7 @@ def late_views_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     the window's last millisecond, i.e. the window had already closed.
     """
     events = behavior_events(spark, data_dir, columns=("file_name", "line_no", "behavior", "event_ms", "ts"))
-    audited = behavior_watermarks(events).where(F.col("behavior") == VIEW)
+    audited = behavior_watermarks(events).where((F.col("behavior") == VIEW) & F.col("ts").isNotNull())
     win = F.window("ts", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
     windowed = audited.select("watermark_ms", win.end.alias("window_end"))
     lost = F.col("watermark_ms") >= ts_to_millis(F.col("window_end")) - F.lit(1)
@@ -212,7 +212,9 @@ def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches (bounded memory whatever the number of items); each window
     merges the sketches of its twelve slices and reports the top items.
     """
-    views = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(F.col("behavior") == VIEW)
+    views = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(
+        (F.col("behavior") == VIEW) & F.col("ts").isNotNull()
+    )
     ms = F.unix_millis(F.col("ts"))
     slices = views.groupBy(F.timestamp_millis(ms - F.pmod(ms, F.lit(HOT_SLIDE_MS))).alias("_slice")).agg(
         F.expr(f"approx_top_k_accumulate(item_id, {APPROX_TRACKED_ITEMS})").alias("_sketch")

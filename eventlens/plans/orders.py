@@ -99,7 +99,7 @@ def order_pay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5-minute window of creation: creates, matched, timed out and match rate."""
-    outcomes = order_outcomes(order_events(spark, data_dir))
+    outcomes = order_outcomes(order_events(spark, data_dir)).where(F.col("ts").isNotNull())
     matched = F.col("result_msg") == MATCHED_MSG
     counted = outcomes.groupBy(tumbling_window("ts", 5 * MINUTE_MS).alias("_w")).agg(
         F.count(F.lit(1)).alias("creates"),
