@@ -26,16 +26,16 @@ HOUR_SECONDS = 3600
 ARRIVAL_HOUR_PATTERN = r"dt=(\d{4}-\d{2}-\d{2})/hr=(\d{2})"
 
 
-def _slice_numbers(arrival: Column, slice_seconds: int) -> Column:
+def _slice_numbers(arrival_seconds: Column, slice_seconds: int) -> Column:
     """Slice number of each row: whole ``slice_seconds`` since the epoch (0 if unknown)."""
-    return F.coalesce(F.floor(F.unix_seconds(arrival) / F.lit(slice_seconds)), F.lit(0))
+    return F.coalesce(F.floor(arrival_seconds / F.lit(slice_seconds)), F.lit(0))
 
 
-def log_arrival_hour(file_name: Column) -> Column:
-    """The arrival hour encoded in a behaviour log file name, as a timestamp."""
-    day = F.regexp_extract(file_name, ARRIVAL_HOUR_PATTERN, 1)
-    hour = F.regexp_extract(file_name, ARRIVAL_HOUR_PATTERN, 2)
-    return F.try_to_timestamp(F.concat(day, F.lit(" "), hour), F.lit("yyyy-MM-dd HH"))
+def log_arrival_seconds(file_name: Column) -> Column:
+    """The arrival hour encoded in a behaviour log file name, as UTC epoch seconds."""
+    day = F.try_to_date(F.regexp_extract(file_name, ARRIVAL_HOUR_PATTERN, 1), "yyyy-MM-dd")
+    hour = F.regexp_extract(file_name, ARRIVAL_HOUR_PATTERN, 2).try_cast("int")
+    return F.unix_date(day).cast("long") * F.lit(86_400) + hour * F.lit(HOUR_SECONDS)
 
 
 def hot_items_with_late_drops(spark: SparkSession, data_dir: str, slice_hours: int = 12) -> DataFrame:
@@ -45,7 +45,7 @@ def hot_items_with_late_drops(spark: SparkSession, data_dir: str, slice_hours: i
     log files per micro-batch.
     """
     raw = read_table(spark, data_dir, "behavior_log")
-    slice_no = _slice_numbers(log_arrival_hour(F.col("file_name")), slice_hours * HOUR_SECONDS)
+    slice_no = _slice_numbers(log_arrival_seconds(F.col("file_name")), slice_hours * HOUR_SECONDS)
 
     def build(lines: DataFrame) -> DataFrame:
         events = parse_behavior_lines(lines).rows().withWatermark("ts", WATERMARK_DELAY)
@@ -72,7 +72,7 @@ def register_count_with_late_drops(spark: SparkSession, data_dir: str, slice_min
     time per micro-batch.
     """
     raw = read_table(spark, data_dir, "registrations")
-    slice_no = _slice_numbers(F.col("kafka_ts"), slice_minutes * 60)
+    slice_no = _slice_numbers(F.unix_seconds(F.col("kafka_ts")), slice_minutes * 60)
 
     def build(messages: DataFrame) -> DataFrame:
         regs = decode_registrations(messages).where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
