@@ -20,7 +20,7 @@ from eventlens.operators.ranking import top_n_per_group
 from eventlens.plans.behavior import HOT_N, HOT_SLIDE_MS, HOT_WINDOW_MS, VIEW, hot_items_report
 from eventlens.plans.books import THUMBS, index_documents
 from eventlens.plans.orders import CREATE, MATCHED_MSG, PAY, PAY_LIMIT_MS, TIMED_OUT_MSG
-from eventlens.plans.registrations import REGISTER_WINDOW_MS
+from eventlens.plans.registrations import APPROX_RSD, REGISTER_WINDOW_MS
 from eventlens.sinks import files, jdbc, search
 from eventlens.sources.lines import SKIP, parse_behavior_lines, parse_order_lines
 from eventlens.sources.messages import decode_book_actions, decode_registrations
@@ -220,6 +220,22 @@ def register_counts_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) ->
     )
 
 
+def approx_register_counts_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Streaming estimated distinct ids per 5-minute window (start_time, end_time, approx_user_count).
+
+    Each open window keeps one fixed-size sketch instead of every id seen, so
+    state stays small however many ids arrive.
+    """
+    regs = decode_registrations(messages).where(F.col("ts").isNotNull()).withWatermark("ts", delay)
+    win = F.window("ts", f"{REGISTER_WINDOW_MS} milliseconds")
+    counts = regs.groupBy(win.alias("window")).agg(
+        F.approx_count_distinct("id", APPROX_RSD).cast("double").alias("approx_user_count")
+    )
+    return counts.select(
+        F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time"), "approx_user_count"
+    )
+
+
 def register_count_jdbc_stream(
     messages: DataFrame,
     url: str,

@@ -268,3 +268,24 @@ def test_strict_stream_fails_on_a_bad_line(spark):
     finally:
         query.stop()
     assert failed or query.exception() is not None
+
+
+def test_approx_register_stream_equals_batch_estimates(spark, data_root):
+    data_dir = _scale(data_root)
+    root = tempfile.mkdtemp(prefix="approx-register-")
+    src = f"{root}/in"
+    append_files(read_table(spark, data_dir, "registrations"), src)
+    seen = []
+    query = jobs._start(
+        jobs.approx_register_counts_stream(read_raw_stream(spark, src, "registrations", 1)),
+        "approx_register", f"{root}/ckpt", "append", lambda df, _: seen.extend(df.collect()), FAST,
+    )
+    drain(query)
+    closing = spark.createDataFrame(
+        [("register", 9, 0, None, None, json.dumps({"id": 1, "create_time": FAR_FUTURE_MS}))], MESSAGES_SCHEMA
+    )
+    append_files(closing, src)
+    drain(query)
+    query.stop()
+    expected = registrations.approx_distinct_registrations(spark, data_dir).collect()
+    assert sorted(tuple(r) for r in seen) == sorted(tuple(r) for r in expected)
