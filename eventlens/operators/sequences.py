@@ -7,11 +7,14 @@ follow. This is a keyed forward as-of self-join, computed without a join
 between all starts and all follows.
 
 To keep one busy key from landing in a single task, each key's events are cut
-into time buckets. Inside a bucket a descending window with a growing frame
-finds the first follow after each row in one pass. The first follow of every
-bucket is then carried backwards over the buckets of its key (a small table:
-one row per key and bucket), and a start with no follow left in its own
-bucket takes the first follow of a later bucket.
+into time buckets: one per minute, or one per millisecond inside a minute
+that holds more than ``hot_bucket_rows`` events of the key (a minute is split
+entirely or not at all, so bucket order is time order). Inside a bucket a
+descending window with a growing frame finds the first follow after each row
+in one pass. The first follow of every bucket is then carried backwards over
+the buckets of its key (a small table: one row per key and bucket), and a
+start with no follow left in its own bucket takes the first follow of a later
+bucket.
 """
 
 from __future__ import annotations
@@ -22,8 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Time bucket of the first scan: a busy key is split into one task per minute
-# of its events, and the carried table holds at most one row per key-minute.
+# of its events, and the carried table holds about one row per key-minute.
 BUCKET_MS = 60_000
+# A key-minute with more events than this is split into millisecond buckets.
+HOT_BUCKET_ROWS = 1_000_000
 
 
 def first_follow(
@@ -35,6 +40,7 @@ def first_follow(
     is_follow: Column,
     follow_cols: Sequence[str],
     bucket_ms: int = BUCKET_MS,
+    hot_bucket_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Every start row with its first following follow row (null if none).
 
@@ -45,11 +51,22 @@ def first_follow(
     """
     order_cols = [time_ms, *tiebreak]
     payload = list(dict.fromkeys([*order_cols, *follow_cols]))
-    marked = (
+    cells = (
         events.withColumn("_start", is_start)
         .withColumn("_follow", is_follow)
         .where(F.col("_start") | F.col("_follow"))
-        .withColumn("_bucket", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
+        .withColumn("_cell", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
+    )
+    # Crowded key-minutes: at most (rows / hot_bucket_rows) of them exist.
+    hot = (
+        cells.groupBy(key, "_cell")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_bucket_rows)
+        .select(key, "_cell", F.lit(True).alias("_hot"))
+    )
+    marked = cells.join(hot, [key, "_cell"], "left").withColumn(
+        "_bucket",
+        F.when(F.col("_hot"), F.col(time_ms)).otherwise(F.col("_cell") * F.lit(bucket_ms)),
     )
     follow_struct = F.when(F.col("_follow"), F.struct(*[F.col(c) for c in payload]))
 
