@@ -17,6 +17,9 @@ from eventlens.operators.words import (
 from eventlens.sources.tables import read_table
 
 TOP_WORDS = 20
+# Lines per block of the running count: a frequent word occurs many times per
+# line, so blocks are kept smaller than for one-row-per-position scans.
+RUNNING_BLOCK_LINES = 1 << 16
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def whitespace_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word occurrence in arrival order with the word's running total."""
     occurrences = token_occurrences(text_lines(spark, data_dir), "seq", lower_words(F.col("line")))
-    counted = running_count(occurrences, ["word"], "seq", ["seq", "pos"])
+    counted = running_count(occurrences, ["word"], "seq", ["seq", "pos"], block_rows=RUNNING_BLOCK_LINES)
     return counted.select("seq", "pos", "word", "running_n")
 
 
