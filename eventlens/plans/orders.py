@@ -131,7 +131,7 @@ def order_pay_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Quantiles (median, 90th, 99th percentile in milliseconds) come from a
     mergeable sketch with bounded memory per day, however many orders a day
-    holds; useful to judge whether the 15 s limit fits real payment times.
+    holds; useful to check whether the 15 s limit fits real payment times.
     """
     pairs = creates_with_first_pay(order_events(spark, data_dir)).where(F.col("follow").isNotNull())
     latency = F.col("follow.event_ms") - F.col("event_ms")

@@ -1,4 +1,4 @@
-"""Hot items on a rebuilt copy of the classic 1,000-view sample and edge cases."""
+"""Hot items on a 1,000-view sample in four bursts, and edge cases."""
 
 import datetime as dt
 

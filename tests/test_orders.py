@@ -1,4 +1,4 @@
-"""Order pay matching on the classic 22-line sample and edge cases."""
+"""Order pay matching on a 22-line sample with disorder and ties, and edge cases."""
 
 import pytest
 
