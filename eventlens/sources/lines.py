@@ -69,6 +69,28 @@ class Decoded:
         return keep_where(self.parsed, F.col("reason").isNotNull(), self.reject_columns)
 
 
+def write_with_quarantine(decoded: Decoded, path: str, mode: str = "overwrite") -> None:
+    """Write decoded rows and rejected lines from one pass over the input.
+
+    The Parquet dataset at ``path`` is partitioned by ``status``: ``ok`` rows
+    carry the decoded columns, ``rejected`` rows the original line and the
+    reason. Readers select a partition, e.g. ``status = 'rejected'`` for the
+    quarantine table.
+    """
+    cols = list(dict.fromkeys([*decoded.columns, *decoded.reject_columns]))
+    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
+    good = F.col("reason").isNull()
+
+    def kept(c: str) -> Column:
+        in_good, in_bad = c in decoded.columns, c in decoded.reject_columns
+        if in_good and in_bad:
+            return F.col(c)
+        return F.when(good if in_good else ~good, F.col(c))
+
+    out = decoded.parsed.select(*[kept(c).alias(c) for c in cols], status.alias("status"))
+    out.write.mode(mode).partitionBy("status").parquet(path)
+
+
 def _field(i: int) -> Column:
     """Field ``i`` of the split line, trimmed of characters at or below U+0020."""
     return trim_control(F.get(F.col("_f"), i))

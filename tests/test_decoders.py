@@ -94,3 +94,22 @@ def test_strict_json_fails_on_malformed_message(spark):
     assert decode_book_actions(good).count() == 1
     with pytest.raises(ERRORS):
         decode_book_actions(_messages(spark, ['{"user_id": 1}', "{bad"])).collect()
+
+
+def test_one_pass_write_with_quarantine(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from eventlens.sources.lines import write_with_quarantine
+
+    path = tempfile.mkdtemp(prefix="quarantine-") + "/out"
+    lines = _lines(spark, ["1,2,3,pv,1600000000000", "bad line", "4,5,6,buy,1600000000001"])
+    write_with_quarantine(parse_behavior_lines(lines), path)
+    table = spark.read.parquet(path)
+    ok = table.where(F.col("status") == "ok")
+    rejected = table.where(F.col("status") == "rejected")
+    assert sorted(r.user_id for r in ok.collect()) == [1, 4]
+    assert [(r.line_no, r.line) for r in rejected.collect()] == [(2, "bad line")]
+    assert rejected.first().reason
+    assert ok.where(F.col("line").isNotNull()).count() == 0
