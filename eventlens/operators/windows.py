@@ -45,19 +45,21 @@ def sliding_window_counts(
         raise ValueError("window size must be a whole number of slides")
     w = F.lit(1) if weight is None else weight
     ms = F.unix_millis(F.col(ts_col))
-    slice_start = F.timestamp_millis(ms - F.pmod(ms, F.lit(slide_ms)))
     per_slice = (
         rows.where(F.col(ts_col).isNotNull())
-        .groupBy(*keys, slice_start.alias("_slice"))
+        .groupBy(*keys, (ms - F.pmod(ms, F.lit(slide_ms))).alias("_slice"))
         .agg(F.sum(w).alias("_n"))
     )
     if weight is not None:
         per_slice = per_slice.where(F.col("_n") > 0)
-    win = F.window("_slice", _duration(size_ms), _duration(slide_ms))
-    counted = per_slice.groupBy(win.alias("_w"), *keys).agg(F.sum("_n").cast("long").alias(count_name))
+    # A slice starting at s lies in the windows ending at s + k * slide, k = 1..size/slide.
+    spread = per_slice.select(
+        *keys, "_n", "_slice", F.explode(F.sequence(F.lit(1), F.lit(size_ms // slide_ms))).alias("_k")
+    ).select(*keys, "_n", (F.col("_slice") + F.col("_k") * F.lit(slide_ms)).alias("_end"))
+    counted = spread.groupBy("_end", *keys).agg(F.sum("_n").cast("long").alias(count_name))
     return counted.select(
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
+        F.timestamp_millis(F.col("_end") - F.lit(size_ms)).alias("window_start"),
+        F.timestamp_millis("_end").alias("window_end"),
         *keys,
         count_name,
     )
