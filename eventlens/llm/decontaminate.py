@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.lineage import written_once
+
 WINDOW = 10
 """Shared words that count as contamination."""
 GRAM = 5
@@ -119,7 +121,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Case of A-Z does not matter. Null texts have no words; items without an id
     count under the empty id. Returns ``doc_id, text_hash, n_words, n_hit, items``.
     """
-    hits = benchmark_hits(documents, benchmark)
+    hits = written_once(benchmark_hits(documents, benchmark))
     row = ["doc_id", "text_hash"]
     words = (
         hits.select(*row, F.explode(F.expr("sequence(at, at + length - 1)")).alias("word")).distinct()
