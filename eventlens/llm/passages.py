@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.bitmap import mark, marked
+from eventlens.llm.lineage import written_once
 from eventlens.llm.rolling import Runs, Words, byte_values, text_blocks, text_bytes
 
 BITMAP_BITS = 27
@@ -100,23 +102,6 @@ def _recurring(texts: DataFrame, unit: Unit) -> DataFrame:
     return counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def _bitmap(recurring: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit for each marked value of the anchors' top bits, and how often marked anchors occur."""
-    words = (
-        recurring.groupBy(F.expr(f"shiftrightunsigned(anchor, {64 - BITMAP_BITS + 6})").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) % 64 as int))")).alias("bits"), F.sum("n").alias("n"))
-        .toPandas()  # at most 2**(BITMAP_BITS - 6) rows
-    )
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return bitmap, int(words["n"].sum())
-
-
-def _marked(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    place = anchors >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _stretches(texts: DataFrame, unit: Unit, bitmap: np.ndarray) -> DataFrame:
     """The text around marked anchors, once per block, and a row for each use of it."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
@@ -125,7 +110,7 @@ def _stretches(texts: DataFrame, unit: Unit, bitmap: np.ndarray) -> DataFrame:
         for block in text_blocks(batches):
             values, first, begins, ends, data = unit.symbols(block.column("text"))
             anchors, starts, stops, owner = anchored_runs(unit, values, first)
-            chosen = _marked(shared.value, anchors)
+            chosen = marked(shared.value, anchors)
             anchors, starts, stops, owner = anchors[chosen], starts[chosen], stops[chosen], owner[chosen]
             if not len(starts):
                 continue
@@ -230,7 +215,9 @@ def repeated_spans(documents: DataFrame, unit: Unit, classify: Classify) -> Data
     Rows without id or text take no part.
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    bitmap, uses = _bitmap(_recurring(texts, unit))
+    recurring = written_once(_recurring(texts, unit))
+    bitmap = mark(recurring, "anchor", BITMAP_BITS)
+    uses = recurring.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = uses * 2 * unit.length * (7 if unit.words else 1)
     shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     dealt = _stretches(texts, unit, bitmap).repartition(shards, "anchor").sortWithinPartitions(F.col("piece").isNull())
