@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.bitmap import mark, marked
 from eventlens.llm.components import connected
 from eventlens.llm.lineage import written_once
 from eventlens.llm.rolling import Runs, Words, mix, text_blocks
@@ -24,6 +25,7 @@ SKETCH_BITS = 20
 """The frequency sketch has 2**20 cells, whatever the input, and goes to every task."""
 SKETCH_PARTS = 64
 FRAGMENT_BITS = 3
+WANTED_BITS = 26
 
 
 def _shingles(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +110,23 @@ def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> Dat
     return texts.select("text").mapInArrow(cut, "gram long, set_id long, size long, heat double")
 
 
-def _pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` whose sizes allow enough overlap, from ``x, x_size, y, y_size``."""
-    fits = (100 * F.least("x_size", "y_size") >= percent * F.greatest("x_size", "y_size")) & (F.col("x") != F.col("y"))
+def _fits(percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` can be similar enough, by size and by shared first n-grams.
+
+    Apart from the first n-grams that both have, at most ``percent`` of one
+    set's n-grams can be common. ``x_shared`` counts the first n-grams that any
+    other set has among its own, so no pair has more of them in common.
+    """
+    small, large = F.least("x_size", "y_size"), F.greatest("x_size", "y_size")
+    most = F.least("x_shared", "y_shared") + F.ceil(percent * large / 100) - 1
+    enough = (100 + percent) * most >= percent * (small + large)
+    return (F.col("x") != F.col("y")) & (100 * small >= percent * large) & enough
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` with their sizes, from ``x, x_size, y, y_size``."""
     swap = F.col("x") < F.col("y")
-    return rows.where(fits).select(
+    return rows.select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
         F.when(swap, F.col("x_size")).otherwise(F.col("y_size")).alias("a_size"),
         F.when(swap, F.col("y_size")).otherwise(F.col("x_size")).alias("b_size"),
@@ -122,21 +136,13 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
 def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs whose overlap, counted by fragment and summed, reaches the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    bits = 26  # a bitmap of fixed size keeps most other sets from being sent
-    marked = (
-        wanted.groupBy(F.expr(f"shiftrightunsigned(set_id, {64 - bits + 6})").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(set_id, {64 - bits}) % 64 as int))")).alias("bits")).toPandas()
-    )
-    bitmap = np.zeros(1 << (bits - 6), np.uint64)
-    bitmap[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    shared = texts.sparkSession.sparkContext.broadcast(mark(wanted, "set_id", WANTED_BITS))
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, first = _shingles(block.column("text"), n)
             ids = _set_ids(hashes, first)
-            place = ids.view(np.uint64) >> np.uint64(64 - bits)
-            known = (shared.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+            known = marked(shared.value, ids)
             lead = np.zeros(len(ids), bool)
             lead[np.unique(ids, return_index=True)[1]] = True
             out: tuple[list, list, list] = ([], [], [])
@@ -199,22 +205,28 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     )
     buckets = written_once(
         prefixes.join(shared, "gram")
-        .select("gram", "set_id", "size", F.col("hub.set_id").alias("hub"), F.col("hub.size").alias("hub_size")).distinct()
+        .select("gram", "set_id", "size", F.col("hub.set_id").alias("hub")).distinct()
+    )
+    counts = buckets.groupBy("set_id").agg(F.count("*").alias("shared"))
+    buckets = written_once(buckets.join(counts, "set_id"))
+    hubs = buckets.where("set_id = hub").selectExpr("gram", "set_id y", "size y_size", "shared y_shared")
+    stars = written_once(
+        _pairs(buckets.selectExpr("gram", "set_id x", "size x_size", "shared x_shared").join(hubs, "gram").where(_fits(percent)))
     )
-    stars = written_once(_pairs(buckets.selectExpr("set_id x", "size x_size", "hub y", "hub_size y_size"), percent))
     links = written_once(_linked(texts, stars, n, percent))
     groups = connected(links)
     label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
     labelled = written_once(
         buckets.join(label("set_id"), "set_id", "left").join(label("hub"), "hub", "left")
         .select(
-            "gram", "set_id", "size", F.coalesce("set_id_component", "set_id").alias("own"),
+            "gram", "set_id", "size", "shared", F.coalesce("set_id_component", "set_id").alias("own"),
             F.coalesce("hub_component", "hub").alias("main"),
         )
     )
-    apart = labelled.where("own != main").selectExpr("gram", "set_id x", "size x_size", "own x_own")
-    others = labelled.selectExpr("gram", "set_id y", "size y_size", "own y_own")
-    across = _pairs(apart.join(others, "gram").where("x_own != y_own"), percent).join(stars, ["a", "b"], "left_anti")
+    apart = labelled.where("own != main").selectExpr("gram", "set_id x", "size x_size", "shared x_shared", "own x_own")
+    others = labelled.selectExpr("gram", "set_id y", "size y_size", "shared y_shared", "own y_own")
+    meeting = apart.join(others, "gram").where(F.expr("x_own != y_own") & _fits(percent))
+    across = _pairs(meeting).join(stars, ["a", "b"], "left_anti")
     more = _linked(texts, written_once(across), n, percent)
     groups = connected(written_once(links.union(more)))
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
