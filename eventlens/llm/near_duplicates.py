@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.bitmap import mark, marked
@@ -99,23 +99,25 @@ def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> Dat
             order = np.lexsort((hashes, level, owner))
             length = np.where(chosen, sizes - -(-percent * sizes // 100) + 1, 0)
             place = np.arange(len(hashes)) - first[owner]
-            keep = order[place < length[owner]]
+            early = place < length[owner]
+            keep = order[early]
             own = owner[keep]
             heat = np.bincount(own, level[keep], len(ids)) / np.maximum(length, 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own])],
-                ["gram", "set_id", "size", "heat"],
+                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(place[early])],
+                ["gram", "set_id", "size", "heat", "place"],
             )
 
-    return texts.select("text").mapInArrow(cut, "gram long, set_id long, size long, heat double")
+    return texts.select("text").mapInArrow(cut, "gram long, set_id long, size long, heat double, place long")
 
 
 def _fits(percent: int) -> Column:
     """Whether sets ``x`` and ``y`` can be similar enough, by size and by shared first n-grams.
 
     Apart from the first n-grams that both have, at most ``percent`` of one
-    set's n-grams can be common. ``x_shared`` counts the first n-grams that any
-    other set has among its own, so no pair has more of them in common.
+    set's n-grams can be common. ``x_shared`` counts the first n-grams of ``x``,
+    from the one at hand on, that any other set has among its own. A similar
+    pair passes at the first n-gram it has in common.
     """
     small, large = F.least("x_size", "y_size"), F.greatest("x_size", "y_size")
     most = F.least("x_shared", "y_shared") + F.ceil(percent * large / 100) - 1
@@ -205,10 +207,10 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     )
     buckets = written_once(
         prefixes.join(shared, "gram")
-        .select("gram", "set_id", "size", F.col("hub.set_id").alias("hub")).distinct()
+        .select("gram", "set_id", "size", "place", F.col("hub.set_id").alias("hub")).distinct()
     )
-    counts = buckets.groupBy("set_id").agg(F.count("*").alias("shared"))
-    buckets = written_once(buckets.join(counts, "set_id"))
+    from_here = Window.partitionBy("set_id").orderBy(F.desc("place"))
+    buckets = written_once(buckets.withColumn("shared", F.row_number().over(from_here)))
     hubs = buckets.where("set_id = hub").selectExpr("gram", "set_id y", "size y_size", "shared y_shared")
     stars = written_once(
         _pairs(buckets.selectExpr("gram", "set_id x", "size x_size", "shared x_shared").join(hubs, "gram").where(_fits(percent)))

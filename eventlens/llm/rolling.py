@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 """Texts are worked on in blocks of about this size, which bounds a task's memory."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
