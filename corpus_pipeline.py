@@ -14,13 +14,22 @@ from eventlens.llm import decontaminate, language, mixture, near_duplicates, sha
 from eventlens.session import scratch_path
 
 SHARDS = 16
+# Columns that the language and shard stages add; a column of the documents by
+# the same name is set aside as ``document_<name>`` meanwhile.
+LANGUAGE_COLUMNS = ("lang_pred", "score", "rejected")
+SHARD_COLUMNS = ("size", "text_crc32", "shard", "slot", "grown_shard", "numbering_group", "row", "base")
+
+
+def _set_aside(docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return docs.withColumnsRenamed({c: f"document_{c}" for c in names})
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; ``lang`` becomes the language of the text."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "lang"))
-    found = language.identify(docs, language.fit(docs), keep=others)
-    return found.where(~F.col("rejected")).withColumnRenamed("lang_pred", "lang").select(docs.columns)
+    own = _set_aside(docs, LANGUAGE_COLUMNS)
+    others = tuple(c for c in own.columns if c not in ("doc_id", "lang"))
+    found = language.identify(own, language.fit(docs), keep=others).where(~F.col("rejected"))
+    return found.withColumn("lang", F.col("lang_pred")).select(own.columns).toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +53,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every document its shard and its slot there."""
-    return sharding.assign_shards(docs, SHARDS, keep=[c for c in docs.columns if c != "doc_id"])
+    own = _set_aside(docs, SHARD_COLUMNS)
+    return sharding.assign_shards(own, SHARDS, keep=[c for c in own.columns if c != "doc_id"])
 
 
 STAGES = [

@@ -200,6 +200,12 @@ def words_taken(mixture: Mixture) -> DataFrame:
     )
 
 
+def _unused(name: str, taken: Sequence[str]) -> str:
+    while name in taken:
+        name += "_"
+    return name
+
+
 def mixed_texts(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix as documents with the columns of ``documents``.
 
@@ -207,18 +213,19 @@ def mixed_texts(documents: DataFrame, mixture: Mixture) -> DataFrame:
     text holds just those words: unchanged if all are taken, else the taken
     stretches, joined by line breaks. ``n_chars`` follows the text.
     """
-    taken = mixture.pieces.groupBy("row_hash", "source_no", "order_group", "place", "pass").agg(
-        F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("spans")
-    ).select("row_hash", "spans")
-    rows = documents.withColumn("row_hash", F.xxhash64("doc_id", "source", "text"))
-    distinct = rows.dropDuplicates(["row_hash"])  # equal rows are interchangeable
     names = documents.columns
+    row_id, spans_of = _unused("row_hash", names), _unused("spans", names)
+    taken = mixture.pieces.groupBy("row_hash", "source_no", "order_group", "place", "pass").agg(
+        F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias(spans_of)
+    ).select(F.col("row_hash").alias(row_id), spans_of)
+    rows = documents.withColumn(row_id, F.xxhash64("doc_id", "source", "text"))
+    distinct = rows.dropDuplicates([row_id])  # equal rows are interchangeable
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = Words(block.column("text"))
             texts = []
-            for i, spans in enumerate(block.column("spans").to_pylist()):
+            for i, spans in enumerate(block.column(spans_of).to_pylist()):
                 first, last = words.first[i], words.first[i + 1]
                 merged: list[list[int]] = []
                 for span in spans:
@@ -234,6 +241,6 @@ def mixed_texts(documents: DataFrame, mixture: Mixture) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if c == "text" else block.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = distinct.join(taken, "row_hash").select(*names, "spans")
+    joined = distinct.join(taken, row_id).select(*names, spans_of)
     mixed = joined.mapInArrow(cut, documents.schema)
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else mixed
