@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # A base-10 integer with an optional sign and ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def trim_control(col: Column) -> Column:
@@ -56,7 +56,7 @@ def split_keep_inner_empties(line: Column, delimiters: str) -> Column:
     ``delimiters`` is a regex character class body, e.g. ``" "`` or ``" \\t"``.
     """
     klass = f"[{delimiters}]"
-    stripped = F.regexp_replace(line, f"{klass}+$", "")
+    stripped = F.regexp_replace(line, f"{klass}+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Largest magnitude of epoch milliseconds whose microseconds fit in 64 bits.
-_MAX_MILLIS = 9_223_372_036_854_775
+MAX_MILLIS = 9_223_372_036_854_775
 
 
 def millis_to_ts(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp (an instant); null if unrepresentable."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def seconds_ts_from_millis(ms: Column) -> Column:

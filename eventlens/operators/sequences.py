@@ -24,11 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Time bucket of the first scan: a busy key is split into one task per minute
-# of its events, and the carried table holds about one row per key-minute.
-BUCKET_MS = 60_000
-# A key-minute with more events than this is split into millisecond buckets.
-HOT_BUCKET_ROWS = 1_000_000
+# Time bucket of the first scan: a busy key is split into one task per bucket
+# of its events, and the carried table holds a row per key and bucket.
+BUCKET_MS = 15_000
 
 
 def first_follow(
@@ -40,7 +38,6 @@ def first_follow(
     is_follow: Column,
     follow_cols: Sequence[str],
     bucket_ms: int = BUCKET_MS,
-    hot_bucket_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Every start row with its first following follow row (null if none).
 
@@ -51,22 +48,11 @@ def first_follow(
     """
     order_cols = [time_ms, *tiebreak]
     payload = list(dict.fromkeys([*order_cols, *follow_cols]))
-    cells = (
+    marked = (
         events.withColumn("_start", is_start)
         .withColumn("_follow", is_follow)
         .where(F.col("_start") | F.col("_follow"))
-        .withColumn("_cell", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
-    )
-    # Crowded key-minutes: at most (rows / hot_bucket_rows) of them exist.
-    hot = (
-        cells.groupBy(key, "_cell")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_bucket_rows)
-        .select(key, "_cell", F.lit(True).alias("_hot"))
-    )
-    marked = cells.join(hot, [key, "_cell"], "left").withColumn(
-        "_bucket",
-        F.when(F.col("_hot"), F.col(time_ms)).otherwise(F.col("_cell") * F.lit(bucket_ms)),
+        .withColumn("_bucket", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
     )
     follow_struct = F.when(F.col("_follow"), F.struct(*[F.col(c) for c in payload]))
 

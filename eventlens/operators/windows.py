@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import MAX_MILLIS
+
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -56,6 +58,7 @@ def sliding_window_counts(
     spread = per_slice.select(
         *keys, "_n", "_slice", F.explode(F.sequence(F.lit(1), F.lit(size_ms // slide_ms))).alias("_k")
     ).select(*keys, "_n", (F.col("_slice") + F.col("_k") * F.lit(slide_ms)).alias("_end"))
+    spread = spread.where(F.col("_end").between(size_ms - MAX_MILLIS, MAX_MILLIS))  # both bounds are timestamps
     counted = spread.groupBy("_end", *keys).agg(F.sum("_n").cast("long").alias(count_name))
     return counted.select(
         F.timestamp_millis(F.col("_end") - F.lit(size_ms)).alias("window_start"),
@@ -70,6 +73,11 @@ def tumbling_window(ts_col: str, size_ms: int) -> Column:
     return F.window(ts_col, _duration(size_ms))
 
 
+def _has_window(ts_col: str, size_ms: int) -> Column:
+    """Whether a row has a time and both bounds of its tumbling window are timestamps."""
+    return F.unix_millis(ts_col).between(size_ms - MAX_MILLIS, MAX_MILLIS - size_ms)
+
+
 def tumbling_counts(
     rows: DataFrame,
     keys: Sequence[str],
@@ -79,7 +87,7 @@ def tumbling_counts(
 ) -> DataFrame:
     """Rows per key and tumbling window: window_start, window_end, keys, count."""
     counted = (
-        rows.where(F.col(ts_col).isNotNull())
+        rows.where(_has_window(ts_col, size_ms))
         .groupBy(tumbling_window(ts_col, size_ms).alias("_w"), *keys)
         .agg(F.count(F.lit(1)).alias(count_name))
     )
@@ -111,7 +119,7 @@ def distinct_per_window(
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     counted = (
-        rows.where(F.col(ts_col).isNotNull())
+        rows.where(_has_window(ts_col, size_ms))
         .groupBy(tumbling_window(ts_col, size_ms).alias("_w"))
         .agg(*aggs)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import millis_to_ts
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.operators.sequences import first_follow
 from eventlens.operators.windows import MINUTE_MS, tumbling_window
@@ -83,7 +84,9 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def order_pay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every create with the first pay that follows it, and the delay."""
-    matched = creates_with_first_pay(order_events(spark, data_dir)).where(F.col("follow").isNotNull())
+    matched = creates_with_first_pay(order_events(spark, data_dir)).where(
+        F.col("follow").isNotNull() & millis_to_ts(F.col("event_ms")).isNotNull()
+    )
     latency = (F.col("follow.event_ms") - F.col("event_ms")).alias("latency_ms")
     return matched.select(
         "file_name",
@@ -133,7 +136,9 @@ def order_pay_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     mergeable sketch with bounded memory per day, however many orders a day
     holds; useful to check whether the 15 s limit fits real payment times.
     """
-    pairs = creates_with_first_pay(order_events(spark, data_dir)).where(F.col("follow").isNotNull())
+    pairs = creates_with_first_pay(order_events(spark, data_dir)).where(
+        F.col("follow").isNotNull() & millis_to_ts(F.col("event_ms")).isNotNull()
+    )
     latency = F.col("follow.event_ms") - F.col("event_ms")
     day = F.timestamp_seconds(F.floor(F.col("event_ms") / F.lit(86_400_000)) * F.lit(86_400))
     q = F.percentile_approx(latency, [0.5, 0.9, 0.99], LATENCY_ACCURACY)

@@ -19,26 +19,39 @@ from eventlens.functions.time import seconds_ts_from_millis
 
 # JSON insignificant white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
+_END_MARKER = "~end of message~"
 
 MESSAGE_KEY = ("topic", "part_no", "msg_offset")
 BOOK_FIELDS = ("user_id", "book_id", "book_type_id", "behavior", "create_time")
 REGISTRATION_FIELDS = ("id", "username", "create_time")
 
 
+def _parsed(value: Column) -> Column:
+    """The message as the first element of an array that ends in a marker.
+
+    The JSON parser ignores text after a complete value. Inside an array such
+    text either breaks the parse or keeps the marker from its place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END_MARKER}"]')))
+
+
 def _is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text parsed as JSON and its top-level value is an object."""
-    return parsed.isNotNull() & F.ltrim(value, F.lit(JSON_WHITESPACE)).startswith("{")
+    """True when the whole text is one JSON object."""
+    ends = F.try_variant_get(parsed, "$[1]", "string") == _END_MARKER
+    return ends.eqNullSafe(True) & F.ltrim(value, F.lit(JSON_WHITESPACE)).startswith("{")
 
 
 def _integer_member(parsed: Column, name: str) -> Column:
     """A member holding a JSON integer, or a JSON string of only a base-10
     integer, as a 64-bit number; null for anything else."""
-    return long_or_null(F.try_variant_get(parsed, f"$.{name}", "string"))
+    member = F.try_variant_get(parsed, f"$[0].{name}", "variant")
+    whole = F.schema_of_variant(member).isin("BIGINT", "STRING")
+    return F.when(whole, long_or_null(F.try_variant_get(member, "$", "string")))
 
 
 def _string_member(parsed: Column, name: str) -> Column:
     """A member holding a JSON string, unescaped; null for any other type."""
-    member = F.try_variant_get(parsed, f"$.{name}", "variant")
+    member = F.try_variant_get(parsed, f"$[0].{name}", "variant")
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
@@ -51,7 +64,7 @@ def decode_book_actions(messages: DataFrame) -> DataFrame:
     other value that is not a JSON object fails the query.
     """
     staged = messages.where(F.col("value").isNotNull()).select(
-        *MESSAGE_KEY, "kafka_ts", "value", F.try_parse_json("value").alias("_v")
+        *MESSAGE_KEY, "kafka_ts", "value", _parsed(F.col("value")).alias("_v")
     )
     failure = F.raise_error(F.concat(F.lit("malformed message: "), F.to_json(F.col("_where"))))
     v = F.col("_v")
@@ -59,11 +72,11 @@ def decode_book_actions(messages: DataFrame) -> DataFrame:
         *MESSAGE_KEY,
         "kafka_ts",
         _is_json_object(F.col("value"), v).alias("_ok"),
-        F.try_variant_get(v, "$.user_id", "bigint").alias("user_id"),
-        F.try_variant_get(v, "$.book_id", "bigint").alias("book_id"),
-        F.try_variant_get(v, "$.book_type_id", "bigint").alias("book_type_id"),
-        F.try_variant_get(v, "$.behavior", "string").alias("behavior"),
-        F.try_variant_get(v, "$.create_time", "bigint").alias("create_time"),
+        F.try_variant_get(v, "$[0].user_id", "bigint").alias("user_id"),
+        F.try_variant_get(v, "$[0].book_id", "bigint").alias("book_id"),
+        F.try_variant_get(v, "$[0].book_type_id", "bigint").alias("book_type_id"),
+        F.try_variant_get(v, "$[0].behavior", "string").alias("behavior"),
+        F.try_variant_get(v, "$[0].create_time", "bigint").alias("create_time"),
         F.struct(*MESSAGE_KEY, F.substring("value", 1, 200).alias("value")).alias("_where"),
     )
     decoded = keep_where(typed, F.col("_ok"), [*MESSAGE_KEY, "kafka_ts", *BOOK_FIELDS], otherwise=failure)
@@ -72,7 +85,7 @@ def decode_book_actions(messages: DataFrame) -> DataFrame:
 
 def _parse_registrations(messages: DataFrame) -> DataFrame:
     staged = messages.select(
-        *MESSAGE_KEY, "kafka_ts", "value", F.try_parse_json("value").alias("_v")
+        *MESSAGE_KEY, "kafka_ts", "value", _parsed(F.col("value")).alias("_v")
     )
     v = F.col("_v")
     return staged.select(

@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-# Broadcast the per-block offsets when they are provably at most this many rows
-# (about 64 bytes each); beyond it they are joined by a shuffle.
-MAX_BROADCAST_BLOCKS = 2_000_000
-
-
 def read_log_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Text files under ``path`` as rows of (file_name, line_no, line)."""
     reader = spark.read.format("text")
@@ -37,12 +32,6 @@ def read_log_lines(spark: SparkSession, path: str, line_sep: str | None = None)
     offsets = blocks.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    # A read task holds whole small files plus at most two pieces of larger
-    # ones, so there are at most (files + 2 * tasks) blocks: a bound known
-    # from the file listing before anything runs.
-    block_bound = len(lines.inputFiles()) + 2 * lines.rdd.getNumPartitions()
-    if block_bound <= MAX_BROADCAST_BLOCKS:
-        offsets = F.broadcast(offsets)
     numbered = lines.join(offsets, ["file_name", "_block"])
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")

@@ -121,10 +121,13 @@ def order_results_stream(
     watermark passes its deadline. Several matching pays give one row.
     """
     events = parse_order_lines(lines).rows(decode_mode).withWatermark("ts", delay)
-    creates = events.where(F.col("event_type") == CREATE).select(
+    # Conditions on the watermark column stay above the watermark, so that every
+    # event advances time, not only the creates and pays.
+    timed = lambda kind: F.when(F.col("ts").isNotNull(), F.col("event_type") == kind)
+    creates = events.where(timed(CREATE)).select(
         "file_name", "line_no", "order_id", "event_ms", "ts"
     )
-    pays = events.where(F.col("event_type") == PAY).select(
+    pays = events.where(timed(PAY)).select(
         F.col("file_name").alias("p_file"),
         F.col("line_no").alias("p_line"),
         F.col("order_id").alias("p_order"),

@@ -22,43 +22,55 @@ from eventlens.session import scratch_path, ship_by_value
 
 REPLAY_FORMAT = "arrival_replay"
 
+FILE_ROWS = 250_000
 
-class _Slice(InputPartition):
-    def __init__(self, number: int):
-        self.number = number
+
+class _File(InputPartition):
+    def __init__(self, path: str):
+        self.path = path
 
 
 class _ReplayReader(DataSourceStreamReader):
-    def __init__(self, path: str, first: int, last: int, columns: list[str]):
+    """Releases one staged slice per micro-batch; each of its files is a task."""
+
+    def __init__(self, path: str, slices: list[int], columns: list[str]):
         self.path = path.rstrip("/")
-        self.first = first
-        self.last = last
+        self.slices = slices
         self.columns = columns
-        self._next = first - 1
+        self._released = 0
+
+    def _open(self, path: str):
+        import pyarrow.fs as pafs
+
+        return pafs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
 
     def initialOffset(self) -> dict:
-        return {"slice": self.first - 1}
+        return {"released": 0}
 
     def latestOffset(self) -> dict:
-        self._next = min(self._next + 1, self.last)
-        return {"slice": self._next}
+        self._released = min(self._released + 1, len(self.slices))
+        return {"released": self._released}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [_Slice(n) for n in range(start["slice"] + 1, end["slice"] + 1)]
+        import pyarrow.fs as pafs
 
-    def commit(self, end: dict) -> None:
-        self._next = max(self._next, end["slice"])
+        found = []
+        for number in self.slices[start["released"] : end["released"]]:
+            folder = f"{self.path}/_slice={number}"
+            fs, where = self._open(folder)
+            for info in fs.get_file_info(pafs.FileSelector(where)):
+                if info.is_file and not info.base_name.startswith(("_", ".")):
+                    found.append(_File(f"{folder}/{info.base_name}"))
+        return found
 
-    def read(self, partition: _Slice):
-        import pyarrow.dataset as ds
-        import pyarrow.fs as pafs
+    def commit(self, end: dict) -> None:
+        self._released = max(self._released, end["released"])
 
-        folder = f"{self.path}/_slice={partition.number}"
-        fs, where = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
-        if fs.get_file_info(where).type == pafs.FileType.NotFound:
-            return
+    def read(self, partition: _File):
         import pyarrow as pa
+        import pyarrow.dataset as ds
 
+        fs, where = self._open(partition.path)
         for batch in ds.dataset(where, filesystem=fs, format="parquet").to_batches(columns=self.columns):
             yield _micros_utc(batch, pa)
 
@@ -76,8 +88,8 @@ def _micros_utc(batch, pa):
 class ArrivalReplaySource(DataSource):
     """Streaming source over a table staged by :func:`stage_slices`.
 
-    Options: ``path`` (staged folder), ``first`` and ``last`` (slice numbers)
-    and ``schema`` (DDL of the rows).
+    Options: ``path`` (staged folder), ``slices`` (their numbers in order, with
+    commas) and ``schema`` (DDL of the rows).
     """
 
     @classmethod
@@ -88,20 +100,19 @@ class ArrivalReplaySource(DataSource):
         return self.options["schema"]
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ReplayReader(
-            self.options["path"], int(self.options["first"]), int(self.options["last"]), schema.fieldNames()
-        )
+        slices = [int(n) for n in self.options["slices"].split(",") if n]
+        return _ReplayReader(self.options["path"], slices, schema.fieldNames())
 
 
-def stage_slices(frame: DataFrame, slice_no: Column, folder: str) -> tuple[int, int] | None:
-    """Write ``frame`` partitioned by arrival slice number; return the first and last slice.
+def stage_slices(frame: DataFrame, slice_no: Column, folder: str) -> list[int]:
+    """Write ``frame`` partitioned by arrival slice number; return the slices that exist, in order.
 
-    Only the partition values are read back to find the range; ``None`` means
-    the frame is empty.
+    Files hold at most FILE_ROWS rows, so that many tasks read a large slice.
     """
-    frame.withColumn("_slice", slice_no.cast("long")).write.partitionBy("_slice").parquet(folder)
-    bounds = frame.sparkSession.read.parquet(folder).agg(F.min("_slice"), F.max("_slice")).first()
-    return None if bounds[0] is None else (int(bounds[0]), int(bounds[1]))
+    staged = frame.withColumn("_slice", slice_no.cast("long"))
+    staged.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy("_slice").parquet(folder)
+    numbers = frame.sparkSession.read.parquet(folder).select("_slice").distinct().collect()
+    return sorted(int(n) for (n,) in numbers)
 
 
 def replay_updates(
@@ -120,22 +131,20 @@ def replay_updates(
     last update, i.e. what the running job held when the replay ended.
     """
     work = scratch_path(spark, name)
-    bounds = stage_slices(frame, slice_no, f"{work}/in")
-    first, last = bounds if bounds else (0, -1)
+    slices = stage_slices(frame, slice_no, f"{work}/in")
     ship_by_value(__name__)
     spark.dataSource.register(ArrivalReplaySource)
     schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
     stream = (
         spark.readStream.format(REPLAY_FORMAT)
         .option("path", f"{work}/in")
-        .option("first", first)
-        .option("last", last)
+        .option("slices", ",".join(map(str, slices)))
         .option("schema", schema_ddl)
         .load()
     )
     out = f"{work}/out"
     updates_stream = build(stream)
-    if bounds is None:
+    if not slices:
         return spark.createDataFrame([], updates_stream.schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -153,7 +162,7 @@ def replay_updates(
         while True:
             query.processAllAvailable()
             progress = query.lastProgress
-            if progress and progress["sources"] and _slice_of(progress["sources"][0]["endOffset"]) >= last:
+            if progress and progress["sources"] and _released(progress["sources"][0]["endOffset"]) >= len(slices):
                 break
     finally:
         query.stop()
@@ -162,9 +171,9 @@ def replay_updates(
     return updates.groupBy(*key_cols).agg(*last)
 
 
-def _slice_of(offset) -> int:
-    """The slice number in a progress report's end offset (a dict, or its text)."""
+def _released(offset) -> int:
+    """How many slices a progress report's end offset (a dict, or its text) has released."""
     if isinstance(offset, dict):
-        return int(offset["slice"])
-    match = re.search(r"slice\W+(-?\d+)", str(offset))
+        return int(offset["released"])
+    match = re.search(r"released\W+(\d+)", str(offset))
     return int(match.group(1)) if match else -1

@@ -66,8 +66,8 @@ def _brute_first_follow(rows):
     return out
 
 
-@pytest.mark.parametrize("seed,bucket,hot", [(6, 5, 1000), (7, 40, 1000), (8, 10_000, 1000), (9, 40, 3), (10, 10_000, 20)])
-def test_first_follow(spark, seed, bucket, hot):
+@pytest.mark.parametrize("seed,bucket", [(6, 5), (7, 40), (8, 10_000), (9, 1), (10, 20)])
+def test_first_follow(spark, seed, bucket):
     rnd = random.Random(seed)
     rows = []
     line = 0
@@ -79,7 +79,7 @@ def test_first_follow(spark, seed, bucket, hot):
     df = spark.createDataFrame(rows, "k long, t long, line long, kind string")
     got = first_follow(
         df, "k", "t", ["line"], F.col("kind") == "create", F.col("kind") == "pay", [],
-        bucket_ms=bucket, hot_bucket_rows=hot,
+        bucket_ms=bucket,
     )
     observed = {
         (r.k, r.line): (None if r.follow is None else (r.follow.t, r.follow.line)) for r in got.collect()

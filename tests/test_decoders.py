@@ -4,6 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from pyspark.sql import functions as F
+
+from eventlens.functions.text import split_keep_inner_empties
+from eventlens.operators.windows import sliding_window_counts, tumbling_counts
 from eventlens.sources.lines import STRICT, parse_behavior_lines, parse_order_lines, parse_user_lines
 from eventlens.sources.messages import decode_book_actions, decode_registrations, registration_rejects
 
@@ -113,3 +117,36 @@ def test_one_pass_write_with_quarantine(spark):
     assert [(r.line_no, r.line) for r in rejected.collect()] == [(2, "bad line")]
     assert rejected.first().reason
     assert ok.where(F.col("line").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("value", ['{"id":1} xx', '{"id":2}}', '{"id":3}{"id":4}', '{"id":5},{"id":6}', "[1]", "7"])
+def test_text_after_an_object_makes_a_message_malformed(spark, value):
+    messages = _messages(spark, [value])
+    assert decode_registrations(messages).count() == 0
+    assert [r.value for r in registration_rejects(messages).collect()] == [value]
+    with pytest.raises(ERRORS):
+        decode_book_actions(messages).collect()
+
+
+def test_only_whole_integers_become_ids(spark):
+    values = ['{"id":5}', '{"id":"6"}', '{"id":5.0}', '{"id":"8\\n"}', '{"id":"x"}', '{"id":true}', ' {"id":9}\n']
+    rows = sorted(decode_registrations(_messages(spark, values)).collect(), key=lambda r: r.msg_offset)
+    assert [r.id for r in rows] == [5, 6, None, None, None, None, 9]
+
+
+def test_times_at_the_ends_of_the_range_do_not_fail(spark):
+    lines = [f"1,2,3,pv,{ms}" for ms in (-(2**63), 2**63 - 1, 9_223_372_036_854_775, -9_223_372_036_854_775)]
+    events = parse_behavior_lines(_lines(spark, lines)).rows()
+    assert [r.ts_known for r in events.selectExpr("line_no", "ts IS NOT NULL ts_known").orderBy("line_no").collect()] == [False, False, True, True]
+    assert sliding_window_counts(events, ["item_id"], "ts", 3_600_000, 300_000).count() >= 0
+    assert tumbling_counts(events, ["item_id"], "ts", 3_600_000).count() == 0
+
+
+def test_user_id_followed_by_carriage_return_is_rejected(spark):
+    parsed = parse_user_lines(_lines(spark, ["1\r,ann,x", "2,bob,y"]))
+    assert [r.line_no for r in parsed.rows().collect()] == [2]
+
+
+def test_tokens_before_a_final_carriage_return_stay(spark):
+    rows = spark.createDataFrame([("a b  \r",)], "line string")
+    assert rows.select(split_keep_inner_empties(F.col("line"), " ")).first()[0] == ["a", "b", "", "\r"]

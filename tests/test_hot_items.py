@@ -1,4 +1,4 @@
-"""Hot items on a 1,000-view sample in four bursts, and edge cases."""
+"""Hot items on a few invented views with hand-worked windows, and edge cases."""
 
 import datetime as dt
 
@@ -7,23 +7,16 @@ from pyspark.sql import functions as F
 from eventlens.plans.behavior import hot_items, hot_items_report, item_view_counts
 from eventlens.sources.lines import parse_behavior_lines
 
-# Four bursts of page views: (epoch second, {item: views}).
-BURSTS = [
-    (1600611460, {10000: 1, 10001: 20, 10003: 4}),
-    (1600612460, {10000: 36, 10003: 7, 10004: 14}),
-    (1600613460, {10000: 546, 10001: 30, 10002: 142, 10003: 34, 10004: 9, 10005: 52, 10007: 46, 10008: 24, 10009: 18}),
-    (1600614460, {10003: 15, 10008: 2}),
-]
+DAY = dt.datetime(2024, 3, 5)
+
+# Invented page views of two moments: {item: views}.
+VIEWS = {"09:02": {41: 3, 42: 1}, "09:31": {42: 3, 43: 2, 44: 1}}
 
-# Expected top three per group of window ends (UTC, 2020-09-20).
+# Worked out by hand: the top three for each range of window ends.
 EXPECTED = [
-    ("14:20", "14:30", [(10001, 20), (10003, 4), (10000, 1)]),
-    ("14:35", "14:50", [(10000, 37), (10001, 20), (10004, 14)]),
-    ("14:55", "15:05", [(10000, 583), (10002, 142), (10005, 52)]),
-    ("15:10", "15:15", [(10000, 583), (10002, 142), (10003, 60)]),
-    ("15:20", "15:30", [(10000, 582), (10002, 142), (10003, 56)]),
-    ("15:35", "15:50", [(10000, 546), (10002, 142), (10005, 52)]),
-    ("15:55", "16:05", [(10003, 15), (10008, 2)]),
+    ("09:05", "09:30", [(41, 3), (42, 1)]),
+    ("09:35", "10:00", [(42, 4), (41, 3), (43, 2)]),
+    ("10:05", "10:30", [(42, 3), (43, 2), (44, 1)]),
 ]
 
 
@@ -32,21 +25,19 @@ def _lines(spark, rows):
     return spark.createDataFrame(data, "file_name string, line_no long, line string")
 
 
+def _at(hhmm: str) -> dt.datetime:
+    hour, minute = map(int, hhmm.split(":"))
+    return DAY.replace(hour=hour, minute=minute)
+
+
 def _sample_lines():
     out = []
-    users = [100, 103, 104]
-    for second, counts in BURSTS:
-        for item, n in counts.items():
-            for k in range(n):
-                out.append(f"{users[k % 3]},{item},1,pv,{second * 1000}")
+    for moment, counts in VIEWS.items():
+        ms = int(_at(moment).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        out += [f"{k},{item},1,pv,{ms}" for item, n in counts.items() for k in range(n)]
     return out
 
 
-def _at(hhmm: str) -> dt.datetime:
-    h, m = map(int, hhmm.split(":"))
-    return dt.datetime(2020, 9, 20, h, m)
-
-
 def _expected_rows():
     rows = []
     for first, last, top in EXPECTED:
@@ -64,10 +55,10 @@ def _collect(df):
     )
 
 
-def test_sample_gives_22_windows_and_63_rows(spark):
+def test_every_window_of_the_sample(spark):
     events = parse_behavior_lines(_lines(spark, _sample_lines())).rows()
     got = _collect(hot_items(events))
-    assert len({r[0] for r in got}) == 22
+    assert len({r[0] for r in got}) == 18
     assert got == sorted(_expected_rows())
 
 
@@ -75,10 +66,9 @@ def test_report_text_of_first_window(spark):
     events = parse_behavior_lines(_lines(spark, _sample_lines())).rows()
     first = hot_items_report(hot_items(events)).orderBy("window_end").first()
     assert first.report == (
-        "时间：2020-09-20 14:20:00.0\n"
-        "No.1 商品ID=10001 浏览量=20\n"
-        "No.2 商品ID=10003 浏览量=4\n"
-        "No.3 商品ID=10000 浏览量=1\n"
+        "时间：2024-03-05 09:05:00.0\n"
+        "No.1 商品ID=41 浏览量=3\n"
+        "No.2 商品ID=42 浏览量=1\n"
         "==========================="
     )
 

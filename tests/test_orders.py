@@ -1,4 +1,4 @@
-"""Order pay matching on a 22-line sample with disorder and ties, and edge cases."""
+"""Order pay matching on an invented log with disorder and ties, and edge cases."""
 
 import pytest
 
@@ -11,32 +11,21 @@ from eventlens.plans.orders import (
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.sources.lines import parse_order_lines
 
-BASE = 1_600_601_624_000
+BASE = 1_709_600_000_000
 
-# (line text offset ms, order, type, tx) in arrival order; times are BASE + offset.
+# An invented log: (offset from BASE in ms, order, type, tx) in arrival order.
 SAMPLE = [
-    (7000, 101, "pay", "t101"),
-    (0, 101, "create", ""),
-    (0, 103, "create", ""),
-    (0, 104, "create", ""),
-    (0, 105, "create", ""),
-    (0, 104, "pay", "t104"),
-    (0, 103, "pay", "t103"),
-    (0, 109, "create", ""),
-    (1, 110, "create", ""),
-    (1, 111, "create", ""),
-    (1, 112, "create", ""),
-    (1, 113, "create", ""),
-    (1, 114, "create", ""),
-    (1, 115, "create", ""),
-    (1, 116, "create", ""),
-    (1, 109, "pay", "t109"),
-    (1, 111, "pay", "t111"),
-    (1, 110, "pay", "t110"),
-    (30000, 105, "pay", "t105"),
-    (30001, 112, "pay", "t112"),
-    (30001, 113, "pay", "t113"),
-    (2030002, 114, "pay", "t114"),
+    (40_000, 7, "create", ""),
+    (52_500, 7, "pay", "a7"),  # 12.5 s after its create
+    (41_000, 8, "create", ""),  # never paid
+    (30_000, 9, "pay", "a9"),  # arrives ahead of its create, but happened later
+    (29_000, 9, "create", ""),
+    (60_000, 10, "create", ""),
+    (75_000, 10, "pay", "a10"),  # exactly at the limit: too late
+    (61_000, 11, "create", ""),
+    (62_000, 11, "cancel", "-"),
+    (90_000, 12, "create", ""),
+    (90_000, 12, "pay", "a12"),  # same millisecond, next line
 ]
 
 
@@ -54,9 +43,9 @@ def _results(spark, rows):
 
 def test_sample_outcomes(spark):
     got = {order: msg for (order, _), msg in _results(spark, SAMPLE).items()}
-    matched = {101, 103, 104, 109, 110, 111}
-    assert got == {o: (MATCHED_MSG if o in matched else TIMED_OUT_MSG) for o in got}
-    assert set(got) == {101, 103, 104, 105, 109, 110, 111, 112, 113, 114, 115, 116}
+    assert got == {
+        7: MATCHED_MSG, 8: TIMED_OUT_MSG, 9: MATCHED_MSG, 10: TIMED_OUT_MSG, 11: TIMED_OUT_MSG, 12: MATCHED_MSG,
+    }
 
 
 @pytest.mark.parametrize("delay,expected", [(14_999, MATCHED_MSG), (15_000, TIMED_OUT_MSG)])
@@ -91,7 +80,7 @@ def test_upper_case_events_are_not_creates_or_pays(spark):
 
 
 @pytest.mark.parametrize("delay", [3_000, 5_000])
-def test_watermark_audit_flags_lines_2_to_18(spark, delay):
+def test_watermark_audit_flags_rows_behind_the_latest(spark, delay):
     audited = with_watermark_ms(_orders(spark, SAMPLE), ["file_name"], "line_no", "event_ms", delay)
     late = sorted(r.line_no for r in audited.where("is_late").collect())
-    assert late == list(range(2, 19))
+    assert late == [3, 4, 5, 8, 9]

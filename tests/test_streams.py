@@ -98,6 +98,31 @@ def test_order_stream_routes_matches_and_timeouts(spark, data_root):
     assert all(r.result_msg == orders.TIMED_OUT_MSG for r in seen["t"])
 
 
+def test_create_followed_only_by_cancels_times_out_once(spark):
+    root = tempfile.mkdtemp(prefix="cancel-stream-")
+    src, day = f"{root}/in", 86_400_000
+    base = 1_709_600_000_000
+    seen = {"m": [], "t": []}
+    batches = [  # an invented order, one file per micro-batch
+        [("f", 1, f"5, create, , {base}")],
+        [("f", 2, f"5, cancel, -, {base + day}")],
+        [("f", 3, f"5, cancel, -, {base + 2 * day}")],
+    ]
+    for rows in batches:
+        append_files(spark.createDataFrame(rows, LINES_SCHEMA), src)
+        query = jobs.order_timeout_stream(  # restarted from its checkpoint every time
+            read_raw_stream(spark, src, "order_log", 1),
+            lambda df, _: seen["m"].extend(df.collect()),
+            lambda df, _: seen["t"].extend(df.collect()),
+            f"{root}/ckpt",
+            trigger=FAST,
+        )
+        drain(query)
+        query.stop()
+    assert seen["m"] == []
+    assert [(r.order_id, r.line_no, r.result_msg) for r in seen["t"]] == [(5, 1, orders.TIMED_OUT_MSG)]
+
+
 def test_thumbs_stream_indexes_one_document_per_window(spark, data_root):
     data_dir = _scale(data_root)
     root = tempfile.mkdtemp(prefix="thumbs-stream-")
