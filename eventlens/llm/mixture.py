@@ -134,7 +134,7 @@ def mix_sources(
     )
     head = F.col("block") * BLOCK_WORDS
     pieces = (
-        held.join(blocks, ["source_no", "block"])
+        held.join(blocks.hint("merge"), ["source_no", "block"])  # blocks grow with the input
         .withColumn("from_word", F.greatest(head - F.col("start"), F.lit(0)))
         .withColumn("to_word", F.least(head + F.col("words") - F.col("start"), F.col("size")))
         .where("from_word < to_word")
