@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bitmap import mark, marked
 from eventlens.llm.lineage import written_once
-from eventlens.llm.passages import Unit, hashed_windows, repeated_spans
+from eventlens.llm.passages import Classify, Unit, hashed_windows, repeated_spans
+from eventlens.llm.phrases import located_phrases
 from eventlens.llm.rolling import text_blocks
 
 
@@ -31,9 +32,9 @@ def _covered(spans: pa.Array, sizes: np.ndarray, first: np.ndarray) -> np.ndarra
     return np.cumsum(change[:-1]) > 0
 
 
-def _removal(documents: DataFrame, unit: Unit) -> DataFrame:
+def _removal(documents: DataFrame, unit: Unit, classify: Classify) -> DataFrame:
     """``doc_id``, ``size`` and ``n_removed`` in units, ``n_spans`` removed and the ``kept`` bytes."""
-    found = written_once(repeated_spans(documents, unit, hashed_windows))
+    found = written_once(repeated_spans(documents, unit, classify))
     bitmap = documents.sparkSession.sparkContext.broadcast(
         mark(found.select(F.xxhash64("doc_id").alias("id_hash")), "id_hash", TOUCHED_BITS)
     )
@@ -83,7 +84,7 @@ def drop_repeated_phrases(documents: DataFrame, words: int = 50) -> DataFrame:
     Passages are judged on the input, not on what is left. Kept words are
     joined by one space. Null texts have no words; rows without an id keep all.
     """
-    return _removal(documents, Unit(words=True, length=words, gram=max(words // 5, 1), within=False))
+    return _removal(documents, Unit(words=True, length=words, gram=max(words // 5, 1), within=False), located_phrases)
 
 
 def drop_repeated_substrings(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -92,4 +93,4 @@ def drop_repeated_substrings(documents: DataFrame, length: int = 100) -> DataFra
     Earlier means in a document with a smaller id, or further up in the same
     one. Null texts are empty; rows without an id keep all.
     """
-    return _removal(documents, Unit(words=False, length=length, gram=max(length // 5, 1), within=True))
+    return _removal(documents, Unit(words=False, length=length, gram=max(length // 5, 1), within=True), hashed_windows)

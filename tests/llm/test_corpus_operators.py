@@ -13,6 +13,8 @@ from eventlens.llm import (
     decontaminate, duplicates, language, line_dedup, mixture, near_duplicates, repetition, sharding, token_counts,
 )
 from eventlens.llm.components import connected
+from eventlens.llm.passages import Unit
+from eventlens.llm.phrases import located_phrases
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, spans string, shard int"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -231,3 +233,15 @@ def test_rows_without_an_id_or_repeated(spark, texts):
     assert line_dedup.drop_repeated_lines(twice).where("n_dropped > 0").count() == 1
     assert near_duplicates.near_duplicate_groups(twice).count() == 4
     assert sharding.assign_shards(twice, 16).count() == 4
+
+
+@pytest.mark.parametrize("limit", [1, 7, 1000])
+def test_automata_number_equal_windows_alike(limit):
+    rng = np.random.default_rng(5)
+    words = [rng.choice(["a", "bb", "é"], rng.integers(4, 40)).tolist() for _ in range(30)]
+    numbers, offsets = located_phrases(
+        [" \t".join(w).encode() for w in words], Unit(words=True, length=4, gram=2, within=False), limit
+    )
+    windows = [tuple(w[i : i + 4]) for w in words for i in range(len(w) - 3)]
+    assert offsets.tolist() == np.cumsum([0] + [len(w) - 3 for w in words]).tolist()
+    assert len(set(zip(windows, numbers.tolist()))) == len(set(windows)) == len(set(numbers.tolist()))
