@@ -24,6 +24,11 @@ def ts_to_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def utc_day(ms: Column) -> Column:
+    """The UTC date of epoch milliseconds."""
+    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(86_400_000))) / F.lit(86_400_000)).cast("int"))
+
+
 def hour_of_day(ts: Column) -> Column:
     """The UTC hour (0-23) of a timestamp, as a long."""
     return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3600)), F.lit(24)).cast("long")

@@ -59,7 +59,7 @@ def with_watermark_ms(
 ) -> DataFrame:
     """Add ``watermark_ms`` (null for a stream's first row) and ``is_late``."""
     with_max = running_max_before(rows, stream_cols, order_col, event_ms_col, "_max", block_rows)
-    wm = F.col("_max") - F.lit(delay_ms)
+    wm = F.try_subtract(F.col("_max"), F.lit(delay_ms))
     late = F.coalesce(F.col(event_ms_col) <= wm, F.lit(False))
     return with_max.select(*rows.columns, wm.alias("watermark_ms"), late.alias("is_late"))
 

@@ -7,14 +7,14 @@ follow. This is a keyed forward as-of self-join, computed without a join
 between all starts and all follows.
 
 To keep one busy key from landing in a single task, each key's events are cut
-into time buckets: one per minute, or one per millisecond inside a minute
-that holds more than ``hot_bucket_rows`` events of the key (a minute is split
-entirely or not at all, so bucket order is time order). Inside a bucket a
-descending window with a growing frame finds the first follow after each row
-in one pass. The first follow of every bucket is then carried backwards over
-the buckets of its key (a small table: one row per key and bucket), and a
-start with no follow left in its own bucket takes the first follow of a later
-bucket.
+into time buckets. Inside a bucket a descending window with a growing frame
+finds the first follow after each row in one pass. The first follow of every
+bucket is then carried backwards over the buckets of its key (one row per key
+and bucket that has events), and a start with no follow left in its own bucket
+takes the first follow of a later bucket.
+
+When only follows within a limit count, ``followed_within`` needs no carrying:
+buckets are as long as the limit, and each follow also visits the bucket before.
 """
 
 from __future__ import annotations
@@ -78,3 +78,34 @@ def first_follow(
     return joined.select(
         *out_cols, F.coalesce(F.col("_in_bucket"), F.col("_after_bucket")).alias("follow")
     )
+
+
+def followed_within(
+    events: DataFrame,
+    key: str,
+    time_ms: str,
+    tiebreak: Sequence[str],
+    is_start: Column,
+    is_follow: Column,
+    limit_ms: int,
+) -> DataFrame:
+    """Every start row, with ``followed``: whether a follow comes after it in less than ``limit_ms``.
+
+    Rows are ordered as in ``first_follow``. The events are read and shuffled once.
+    """
+    bucket = F.expr(f"`{time_ms}` div {limit_ms}")
+    marked = (
+        events.withColumn("_start", is_start)
+        .withColumn("_follow", is_follow)
+        .where(F.col("_start") | F.col("_follow"))
+        .withColumn("_own", bucket)
+        .withColumn("_bucket", F.explode(F.when(F.col("_follow"), F.array("_own", F.col("_own") - 1)).otherwise(F.array("_own"))))
+    )
+    later = Window.partitionBy(key, "_bucket").orderBy(
+        *[F.col(c).desc() for c in (time_ms, *tiebreak)]
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = marked.withColumn("_next", F.min(F.when(F.col("_follow"), F.col(time_ms))).over(later))
+    followed = F.coalesce(F.col("_next") - F.col(time_ms) < limit_ms, F.lit(False))
+    return scanned.where(F.col("_start") & (F.col("_bucket") == F.col("_own"))).select(
+        *events.columns, followed.alias("followed")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import ts_to_millis, utc_text
+from eventlens.functions.time import MAX_MILLIS, ts_to_millis, utc_text
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.operators.ranking import top_n_per_group
 from eventlens.operators.windows import (
@@ -190,19 +190,29 @@ def late_views_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = behavior_events(spark, data_dir, columns=("file_name", "line_no", "behavior", "event_ms", "ts"))
     audited = behavior_watermarks(events).where((F.col("behavior") == VIEW) & F.col("ts").isNotNull())
-    win = F.window("ts", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
-    windowed = audited.select("watermark_ms", win.end.alias("window_end"))
-    lost = F.col("watermark_ms") >= ts_to_millis(F.col("window_end")) - F.lit(1)
-    return windowed.groupBy("window_end").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.count_if(F.coalesce(lost, F.lit(False))).alias("lost_views"),
+    # A view's windows close one slide apart, so the lost ones are always its first few.
+    begin = F.col("event_ms") - F.pmod("event_ms", F.lit(HOT_SLIDE_MS))
+    passed = F.least("watermark_ms", F.lit(MAX_MILLIS)) + 1 - F.col("_slice")
+    n_lost = F.when(F.col("watermark_ms").isNotNull() & (passed > 0), F.floor(passed / HOT_SLIDE_MS)).otherwise(0)
+    per_slice = audited.withColumn("_slice", begin).groupBy("_slice", n_lost.alias("_lost")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    spread = per_slice.select("*", F.explode(F.sequence(F.lit(1), F.lit(HOT_WINDOW_MS // HOT_SLIDE_MS))).alias("_k"))
+    end = F.col("_slice") + F.col("_k") * HOT_SLIDE_MS
+    counted = spread.where(end.between(HOT_WINDOW_MS - MAX_MILLIS, MAX_MILLIS)).groupBy(end.alias("_end")).agg(
+        F.sum("_n").alias("views"),
+        F.sum(F.when(F.col("_k") <= F.col("_lost"), F.col("_n")).otherwise(0)).alias("lost_views"),
+    )
+    return counted.select(F.timestamp_millis("_end").alias("window_end"), "views", "lost_views")
 
 
 # Items tracked by the frequent-items sketch of one window; the count error
 # is a small fraction (about 3.5 / tracked) of the window's views.
 APPROX_TRACKED_ITEMS = 10_000
 APPROX_CANDIDATES = 10
+# A full sketch leaves out items rarer than its error. Each slice also names one
+# item per hash bucket, to fill ranks that the sketch leaves empty.
+APPROX_SPARE_ITEMS = 8
 
 
 def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,20 +223,34 @@ def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     merges the sketches of its twelve slices and reports the top items.
     """
     views = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(
-        (F.col("behavior") == VIEW) & F.col("ts").isNotNull()
+        (F.col("behavior") == VIEW) & F.unix_millis("ts").between(HOT_WINDOW_MS - MAX_MILLIS, MAX_MILLIS - HOT_WINDOW_MS)
     )
     ms = F.unix_millis(F.col("ts"))
+    bucket = F.pmod(F.xxhash64("item_id"), F.lit(APPROX_SPARE_ITEMS))
+    spare = F.array(*[F.min(F.when(bucket == i, F.col("item_id"))) for i in range(APPROX_SPARE_ITEMS)])
     slices = views.groupBy(F.timestamp_millis(ms - F.pmod(ms, F.lit(HOT_SLIDE_MS))).alias("_slice")).agg(
-        F.expr(f"approx_top_k_accumulate(item_id, {APPROX_TRACKED_ITEMS})").alias("_sketch")
+        F.expr(f"approx_top_k_accumulate(item_id, {APPROX_TRACKED_ITEMS})").alias("_sketch"),
+        F.array_compact(spare).alias("_spare"),
     )
     win = F.window("_slice", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
     merged = slices.groupBy(win.alias("_w")).agg(
-        F.expr(f"approx_top_k_combine(_sketch, {APPROX_TRACKED_ITEMS})").alias("_sketch")
+        F.expr(f"approx_top_k_combine(_sketch, {APPROX_TRACKED_ITEMS})").alias("_sketch"),
+        F.flatten(F.collect_list("_spare")).alias("_spare"),
     )
-    top = merged.select(
+    counted = lambda item, n: F.struct(item.alias("item"), n.cast("long").alias("count"))
+    frequent = merged.select(
         F.col("_w.end").alias("window_end"),
-        F.explode(F.expr(f"approx_top_k_estimate(_sketch, {APPROX_CANDIDATES})")).alias("_t"),
-    ).select("window_end", F.col("_t.item").alias("item_id"), F.col("_t.count").cast("long").alias("approx_count"))
+        F.transform(
+            F.expr(f"approx_top_k_estimate(_sketch, {APPROX_CANDIDATES})"), lambda t: counted(t["item"], t["count"])
+        ).alias("_top"),
+        "_spare",
+    )
+    others = F.array_except("_spare", F.transform("_top", lambda t: t["item"]))
+    missing = F.greatest(F.lit(HOT_N) - F.size("_top"), F.lit(0))
+    fill = F.transform(F.slice(others, F.lit(1), missing), lambda item: counted(item, F.lit(1)))
+    top = frequent.select("window_end", F.explode(F.concat("_top", fill)).alias("_t")).select(
+        "window_end", F.col("_t.item").alias("item_id"), F.col("_t.count").alias("approx_count")
+    )
     ranked = top_n_per_group(
         top, ["window_end"], [F.col("approx_count").desc(), F.col("item_id").asc()], HOT_N
     )

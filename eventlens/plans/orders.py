@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import millis_to_ts
+from eventlens.functions.time import millis_to_ts, utc_day
 from eventlens.operators.progress import with_watermark_ms
-from eventlens.operators.sequences import first_follow
+from eventlens.operators.sequences import first_follow, followed_within
 from eventlens.operators.windows import MINUTE_MS, tumbling_window
 from eventlens.sources.lines import SKIP, parse_order_lines
 from eventlens.sources.tables import read_table
@@ -56,15 +56,17 @@ def creates_with_first_pay(orders: DataFrame) -> DataFrame:
 
 def order_outcomes(orders: DataFrame, limit_ms: int = PAY_LIMIT_MS) -> DataFrame:
     """Each create with ``result_msg``: paid within the limit, or timed out."""
-    matched = creates_with_first_pay(orders)
-    paid_in_time = F.coalesce(F.col("follow.event_ms") - F.col("event_ms") < limit_ms, F.lit(False))
-    return matched.select(
-        "file_name",
-        "line_no",
-        "order_id",
-        "ts",
-        F.when(paid_in_time, F.lit(MATCHED_MSG)).otherwise(F.lit(TIMED_OUT_MSG)).alias("result_msg"),
+    creates = followed_within(
+        orders.select("file_name", "line_no", "order_id", "event_type", "event_ms", "ts"),
+        key="order_id",
+        time_ms="event_ms",
+        tiebreak=["file_name", "line_no"],
+        is_start=F.col("event_type") == CREATE,
+        is_follow=F.col("event_type") == PAY,
+        limit_ms=limit_ms,
     )
+    message = F.when(F.col("followed"), F.lit(MATCHED_MSG)).otherwise(F.lit(TIMED_OUT_MSG))
+    return creates.select("file_name", "line_no", "order_id", "ts", message.alias("result_msg"))
 
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +157,64 @@ def order_pay_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[1].alias("p90_latency_ms"),
         F.col("_q")[2].alias("p99_latency_ms"),
     )
+
+
+CANCEL = "cancel"
+
+
+def order_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creates, distinct payments and cancels of each order, with flags for what does not add up.
+
+    A pay sent again with the same transaction id is one payment.
+    """
+    events = order_events(spark, data_dir, columns=("order_id", "event_type", "tx_id"))
+    kind = F.col("event_type")
+    counted = events.where(kind.isin(CREATE, PAY, CANCEL)).groupBy("order_id").agg(
+        F.count_if(kind == CREATE).alias("creates"),
+        F.count_distinct(F.when(kind == PAY, F.col("tx_id"))).alias("payments"),
+        F.count_if(kind == CANCEL).alias("cancels"),
+    )
+    return counted.select(
+        "*",
+        (F.col("payments") > 1).alias("paid_twice"),
+        ((F.col("payments") > 0) & (F.col("creates") == 0)).alias("paid_without_create"),
+        ((F.col("payments") > 0) & (F.col("cancels") > 0)).alias("paid_and_cancelled"),
+    )
+
+
+STREAM_DELAY_MS = 5_000
+
+
+def order_late_pays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of payment: pays, those a live timeout job sees too late, and wrong timeouts among them.
+
+    A pay is late when the watermark of its file had passed the create's limit
+    before it arrived. The timeout was wrong if the pay itself was in time.
+    """
+    orders = order_events(spark, data_dir, columns=("file_name", "line_no", "order_id", "event_type", "event_ms"))
+    pairs = first_follow(
+        with_watermark_ms(orders, ["file_name"], "line_no", "event_ms", STREAM_DELAY_MS),
+        key="order_id",
+        time_ms="event_ms",
+        tiebreak=["file_name", "line_no"],
+        is_start=F.col("event_type") == CREATE,
+        is_follow=F.col("event_type") == PAY,
+        follow_cols=["watermark_ms"],
+    ).where(
+        F.col("follow").isNotNull()
+        & millis_to_ts(F.col("event_ms")).isNotNull()
+        & millis_to_ts(F.col("follow.event_ms")).isNotNull()
+    )
+    seen_live = F.col("watermark_ms").isNull() | (F.col("event_ms") > F.col("watermark_ms"))
+    arrives_first = F.struct("file_name", "line_no") < F.struct("follow.file_name", "follow.line_no")
+    expired = F.coalesce(F.col("follow.watermark_ms") >= F.col("event_ms") + PAY_LIMIT_MS, F.lit(False))
+    late = seen_live & arrives_first & expired
+    in_time = F.col("follow.event_ms") - F.col("event_ms") < PAY_LIMIT_MS
+    pays = pairs.groupBy("follow.file_name", "follow.line_no", "follow.event_ms").agg(
+        F.bool_or(late).alias("late"), F.bool_or(late & in_time).alias("wrong")
+    )
+    return pays.groupBy(utc_day(F.col("event_ms")).alias("pay_day")).agg(
+        F.count(F.lit(1)).alias("pays"),
+        F.count_if("late").alias("late_pays"),
+        F.count_if("wrong").alias("wrong_timeouts"),
+    )

@@ -387,6 +387,70 @@ SELECT nullif(regexp_extract(file_name, 'collector-(\\d+)', 1), '') AS collector
        count(*) FILTER (WHERE event_ms <= watermark_ms) AS late_rows
 FROM behavior_marks GROUP BY 1, 2"""
 
+BEHAVIOR_EVENTS_ONCE_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+numbered AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id, item_id, type_id, behavior, event_ms) AS copies,
+         row_number() OVER (PARTITION BY user_id, item_id, type_id, behavior, event_ms ORDER BY file_name, line_no) AS nth
+  FROM decoded_behavior
+)
+SELECT file_name, line_no, user_id, item_id, type_id, behavior, event_ms, copies FROM numbered WHERE nth = 1"""
+
+USER_SESSIONS_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+gaps AS (
+  SELECT *, coalesce(event_ms - lag(event_ms) OVER w > 1800000, true) AS opens
+  FROM decoded_behavior WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, file_name, line_no)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (
+    PARTITION BY user_id ORDER BY event_ms, file_name, line_no ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count,
+       count(DISTINCT item_id) AS item_count, count(*) FILTER (WHERE behavior = 'buy') AS buy_count
+FROM numbered GROUP BY user_id, session"""
+
+USER_RETENTION_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM decoded_behavior),
+cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY user_id),
+sizes AS (SELECT cohort_day, count(*) AS users FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, day - cohort_day AS days_later, count(*) AS user_count, count(*) / any_value(users) AS retention
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day) GROUP BY ALL"""
+
+ORDER_RECONCILIATION_SQL = f"""WITH {PARSED_ORDERS_CTE},
+counted AS (
+  SELECT order_id, count(*) FILTER (WHERE event_type = 'create') AS creates,
+         count(DISTINCT tx_id) FILTER (WHERE event_type = 'pay') AS payments,
+         count(*) FILTER (WHERE event_type = 'cancel') AS cancels
+  FROM decoded_orders WHERE event_type IN ('create', 'pay', 'cancel') GROUP BY order_id
+)
+SELECT *, payments > 1 AS paid_twice, payments > 0 AND creates = 0 AS paid_without_create,
+       payments > 0 AND cancels > 0 AS paid_and_cancelled
+FROM counted"""
+
+ORDER_LATE_PAYS_SQL = f"""WITH {PARSED_ORDERS_CTE},
+marks AS (
+  SELECT file_name, line_no, max(event_ms) OVER (
+    PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS mark
+  FROM decoded_orders
+),
+pairs AS (
+  SELECT n.pay_file_name, n.pay_line_no, n.pay_ms, n.pay_ms - n.event_ms AS latency_ms,
+         (c.mark IS NULL OR n.event_ms > c.mark)
+         AND (n.file_name < n.pay_file_name OR n.file_name = n.pay_file_name AND n.line_no < n.pay_line_no)
+         AND coalesce(p.mark >= n.event_ms + 15000, false) AS late
+  FROM next_pay n
+  JOIN marks c ON c.file_name = n.file_name AND c.line_no = n.line_no
+  JOIN marks p ON p.file_name = n.pay_file_name AND p.line_no = n.pay_line_no
+  WHERE n.event_type = 'create'
+),
+pays AS (
+  SELECT pay_ms, bool_or(late) AS late, bool_or(late AND latency_ms < 15000) AS wrong
+  FROM pairs GROUP BY pay_file_name, pay_line_no, pay_ms
+)
+SELECT CAST(epoch_ms(pay_ms) AS DATE) AS pay_day, count(*) AS pays, count(*) FILTER (WHERE late) AS late_pays,
+       count(*) FILTER (WHERE wrong) AS wrong_timeouts
+FROM pays GROUP BY 1"""
+
 BY_QUERY: dict[str, str] = {
     "decode_behavior_lines": DECODE_BEHAVIOR_LINES_SQL,
     "behavior_line_rejects": BEHAVIOR_LINE_REJECTS_SQL,
@@ -424,4 +488,9 @@ BY_QUERY: dict[str, str] = {
     "behavior_funnel_per_day": BEHAVIOR_FUNNEL_PER_DAY_SQL,
     "hot_categories_topn": HOT_CATEGORIES_TOPN_SQL,
     "late_rows_per_collector": LATE_ROWS_PER_COLLECTOR_SQL,
+    "behavior_events_once": BEHAVIOR_EVENTS_ONCE_SQL,
+    "user_sessions_job": USER_SESSIONS_SQL,
+    "user_retention_by_cohort": USER_RETENTION_SQL,
+    "order_reconciliation_job": ORDER_RECONCILIATION_SQL,
+    "order_late_pays": ORDER_LATE_PAYS_SQL,
 }

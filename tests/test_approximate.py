@@ -40,6 +40,17 @@ def test_approx_hot_items_within_bounds(spark, data_root):
             assert items[r.item_id] >= third - 2 * err
 
 
+def test_approx_hot_items_fills_every_rank(spark, tmp_path):
+    """Items viewed once each are all rarer than the sketch's error, but three are still reported."""
+    line = F.concat_ws(",", F.lit("1"), F.col("id"), F.lit("5"), F.lit("pv"), F.lit("1683504000000"))
+    spark.range(60_000).select(
+        F.lit("a.log").alias("file_name"), (F.col("id") + 1).alias("line_no"), line.alias("line")
+    ).write.parquet(f"{tmp_path}/behavior_log.parquet")
+    rows = behavior.approx_hot_items(spark, str(tmp_path)).collect()
+    assert len(rows) == 36 and len({(r.window_end, r.item_id) for r in rows}) == 36
+    assert {r.rnk for r in rows} == {1, 2, 3} and all(1 <= r.approx_count <= 60 for r in rows)
+
+
 def test_pay_latency_quantiles_close_to_exact(spark, data_root):
     from eventlens.plans import orders
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from eventlens.operators.progress import running_count, running_max_before
-from eventlens.operators.sequences import first_follow
+from eventlens.operators.sequences import first_follow, followed_within
 from pyspark.sql import functions as F
 
 
@@ -85,3 +85,16 @@ def test_first_follow(spark, seed, bucket):
         (r.k, r.line): (None if r.follow is None else (r.follow.t, r.follow.line)) for r in got.collect()
     }
     assert observed == _brute_first_follow(rows)
+
+
+@pytest.mark.parametrize("limit", [1, 7, 30, 1000])
+def test_followed_within(spark, limit):
+    rnd = random.Random(limit)
+    rows = [(rnd.choice([1, 2, 99]), rnd.randint(-60, 60), line, rnd.choice(["create", "pay", "cancel"])) for line in range(200)]
+    df = spark.createDataFrame(rows, "k long, t long, line long, kind string")
+    got = followed_within(df, "k", "t", ["line"], F.col("kind") == "create", F.col("kind") == "pay", limit)
+    times = {(k, line): t for k, t, line, _ in rows}
+    expected = {
+        place: follow is not None and follow[0] - times[place] < limit for place, follow in _brute_first_follow(rows).items()
+    }
+    assert {(r.k, r.line): r.followed for r in got.collect()} == expected

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventlens.plans import behavior, books, orders, registrations, topics, users, words
+from eventlens.plans import activity, behavior, books, orders, registrations, topics, users, words
 from eventlens.plans.reference_sql import BY_QUERY
 from tests.compare import assert_same_rows
 
@@ -45,6 +45,11 @@ QUERIES = {
     "behavior_funnel_per_day": behavior.behavior_funnel_per_day,
     "hot_categories_topn": behavior.hot_categories_topn,
     "late_rows_per_collector": behavior.late_rows_per_collector,
+    "behavior_events_once": activity.behavior_events_once,
+    "user_sessions_job": activity.user_sessions_job,
+    "user_retention_by_cohort": activity.user_retention_by_cohort,
+    "order_reconciliation_job": orders.order_reconciliation_job,
+    "order_late_pays": orders.order_late_pays,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
