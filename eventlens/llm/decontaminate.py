@@ -14,7 +14,10 @@ WINDOW = 10
 """Shared words that count as contamination."""
 GRAM = 5
 """Fingerprints are hashes of this many words; each window selects the smallest of its own."""
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]++"
+"""Runs of digits, lower-case letters and all characters beyond ASCII. Java matches
+these ranges about nine times as fast as the complement of all others."""
+WORD_ANY_CASE = WORD.replace("a-z", "A-Za-z")
 
 
 def _barrier(rows: DataFrame, *columns: str) -> DataFrame:
@@ -129,11 +132,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     items = hits.select(*row, "item_id").distinct().groupBy(*row).agg(F.sort_array(F.collect_list("item_id")).alias("items"))
     found = words.join(items, row).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "n_hit", "items")
-    any_case = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
     return (
         documents.select(
             "doc_id", F.xxhash64("text").alias("text_hash"),
-            F.coalesce(F.regexp_count("text", F.lit(any_case)), F.lit(0)).cast("long").alias("n_words"),
+            F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"),
         )
         .join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left")
         .select(*row, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
