@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bitmap import mark, marked
 from eventlens.llm.lineage import written_once
-from eventlens.llm.passages import Classify, Unit, hashed_windows, repeated_spans
+from eventlens.llm.passages import Classify, Unit, repeated_spans
 from eventlens.llm.phrases import located_phrases
 from eventlens.llm.rolling import text_blocks
+from eventlens.llm.suffixes import suffix_windows
 
 
 TOUCHED_BITS = 26
@@ -93,4 +94,4 @@ def drop_repeated_substrings(documents: DataFrame, length: int = 100) -> DataFra
     Earlier means in a document with a smaller id, or further up in the same
     one. Null texts are empty; rows without an id keep all.
     """
-    return _removal(documents, Unit(words=False, length=length, gram=max(length // 5, 1), within=True), hashed_windows)
+    return _removal(documents, Unit(words=False, length=length, gram=max(length // 5, 1), within=True), suffix_windows)

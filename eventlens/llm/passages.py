@@ -30,8 +30,8 @@ from eventlens.llm.lineage import written_once
 from eventlens.llm.rolling import Runs, Words, byte_values, text_blocks, text_bytes
 
 BITMAP_BITS = 27
-SHARD_BYTES = 12 << 20
-"""Text that one shard compares, on average."""
+SHARD_BYTES = 4 << 20
+"""Text that one shard compares, on average. Sorting its suffixes takes about 60 times as much memory."""
 
 
 @dataclass(frozen=True)

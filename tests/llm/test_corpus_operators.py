@@ -13,8 +13,9 @@ from eventlens.llm import (
     decontaminate, duplicates, language, line_dedup, mixture, near_duplicates, repetition, sharding, token_counts,
 )
 from eventlens.llm.components import connected
-from eventlens.llm.passages import Unit
+from eventlens.llm.passages import Unit, hashed_windows
 from eventlens.llm.phrases import located_phrases
+from eventlens.llm.suffixes import sorted_suffixes, suffix_windows
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, spans string, shard int"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -245,3 +246,26 @@ def test_automata_number_equal_windows_alike(limit):
     windows = [tuple(w[i : i + 4]) for w in words for i in range(len(w) - 3)]
     assert offsets.tolist() == np.cumsum([0] + [len(w) - 3 for w in words]).tolist()
     assert len(set(zip(windows, numbers.tolist()))) == len(set(windows)) == len(set(numbers.tolist()))
+
+
+@pytest.mark.parametrize("memory, short", [(0, 1), (500, 4), (1 << 20, 1 << 20)])
+def test_suffixes_are_in_order(memory, short):
+    """Whether queues are on disk or in memory, and names sorted by recursion or doubling."""
+    rng = np.random.default_rng(5)
+    for symbols in (1, 2, 4) * 5:
+        text = np.r_[rng.integers(1, symbols + 1, 120), 0].astype(np.int16)
+        found = np.hstack(list(sorted_suffixes(text, len(text), memory, short)))
+        suffixes = [text[at:].tolist() for at in found[0]]
+        assert suffixes == sorted((text[at:].tolist() for at in range(120)), reverse=True)
+        shared = [next(k for k, (x, y) in enumerate(zip(a, b)) if x != y) for a, b in zip(suffixes, suffixes[1:])]
+        assert found[1, 1:].tolist() == shared
+
+
+def test_suffixes_number_equal_windows_alike():
+    rng = np.random.default_rng(6)
+    pieces = [rng.integers(97, 99, n, np.uint8).tobytes() for n in (6, 40, 200, 7, 90)] + [b"a" * 60, b"a" * 70]
+    unit = Unit(words=False, length=6, gram=1, within=True)
+    numbers, offsets = suffix_windows(pieces, unit)
+    hashes, expected = hashed_windows(pieces, unit)
+    assert offsets.tolist() == expected.tolist()
+    assert len(set(zip(numbers.tolist(), hashes.tolist()))) == len(set(numbers.tolist())) == len(set(hashes.tolist()))
