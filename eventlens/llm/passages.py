@@ -164,7 +164,14 @@ def _holders(table: pa.Table, unit: Unit, classify: Classify) -> tuple[np.ndarra
     order = np.lexsort((start, ids, stretch))
     lead = order[np.r_[True, stretch[order][1:] != stretch[order][:-1]]]
     pieces = table.column("piece").take(pa.array(lead)).to_pylist()
-    classes, first = classify(pieces, unit)
+    first = np.r_[0, np.cumsum([(len(piece.split()) if unit.words else len(piece)) - unit.length + 1 for piece in pieces])]
+    # Windows of one stretch all differ, so an anchor with a single stretch has nothing to compare.
+    _, group, members = np.unique(table.column("anchor").to_numpy()[lead], return_inverse=True, return_counts=True)
+    contested = members[group] > 1
+    classes = -1 - np.arange(first[-1])
+    if contested.any():
+        numbers, _ = classify([piece for piece, c in zip(pieces, contested.tolist()) if c], unit)
+        classes[np.repeat(contested, np.diff(first))] = numbers - numbers.min()
     own = np.repeat(np.arange(len(lead)), np.diff(first))
     doc, at = ids[lead][own], start[lead][own] + np.arange(len(classes)) - first[own]
     by_place = np.lexsort((at, doc, classes))
@@ -221,7 +228,7 @@ def repeated_spans(documents: DataFrame, unit: Unit, classify: Classify) -> Data
     size = uses * 2 * unit.length * (7 if unit.words else 1)
     shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     dealt = _stretches(texts, unit, bitmap).repartition(shards, "anchor").sortWithinPartitions(F.col("piece").isNull())
-    spans = dealt.drop("anchor").mapInArrow(
+    spans = dealt.mapInArrow(
         lambda batches: _spans(batches, unit, classify), "doc_id long, start long, stop long"
     )
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

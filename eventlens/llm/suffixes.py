@@ -120,15 +120,15 @@ def _from_valleys(text: np.ndarray, run: np.ndarray, valleys: np.ndarray, memory
         yield batch
 
 
-def _common(runs: Runs, a: np.ndarray, b: np.ndarray, size: int, depth: int) -> np.ndarray:
-    """Length of the common prefix of suffixes ``a`` and ``b``; exact below ``depth``."""
-    same = np.zeros(len(a), np.int64)
-    step = 1 << (depth.bit_length() - 1)
-    while step:
-        fits = np.maximum(a, b) + same + step <= size
-        x, y, n = np.where(fits, a + same, 0), np.where(fits, b + same, 0), np.where(fits, step, 0)
-        same += step * (fits & (runs.hashes(x, x + n) == runs.hashes(y, y + n)))
-        step >>= 1
+def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    """Length of the common prefix of different suffixes ``a`` and ``b``, at most ``depth``."""
+    same, open_ = np.zeros(len(a), np.int32), np.arange(len(a))
+    for step in range(depth):
+        alike = text[a + step] == text[b + step]
+        a, b, open_ = a[alike], b[alike], open_[alike]
+        if not len(open_):
+            break
+        same[open_] = step + 1
     return same
 
 
@@ -161,6 +161,7 @@ def sorted_suffixes(text: np.ndarray, depth: int, memory: int = QUEUE_BYTES, sho
         if len(names) > short:
             order = np.concatenate([batch[0] for batch in sorted_suffixes(names, depth // 2 + 1, memory, short)])
             order = np.r_[len(names) - 1, order[::-1]]
+            names[order] = np.arange(len(names))
             break
         ahead = covered // 2
         pairs = names * (len(names) + 1) + np.r_[names[ahead:] + 1, np.zeros(min(ahead, len(names)), np.int64)][: len(names)]
@@ -168,7 +169,9 @@ def sorted_suffixes(text: np.ndarray, depth: int, memory: int = QUEUE_BYTES, sho
         names[order] = np.cumsum(np.r_[False, np.diff(pairs[order]) != 0])
         covered *= 2
     start = valleys[order]
-    common = np.r_[0, _common(runs, start[:-1], start[1:], len(text), depth)]
+    common = np.full(len(start), depth)
+    differ = np.flatnonzero(np.diff(names[order]) != 0) + 1  # names still equal stand for ``depth`` equal symbols
+    common[differ] = _common(text, start[differ - 1], start[differ], depth)
     yield from _from_valleys(text, run, np.stack([start, common]).astype(np.int32), memory)
 
 
