@@ -33,8 +33,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """Keep the document with the smallest id of every group whose 5-word runs overlap by 80% or more."""
+    groups = near_duplicates.near_duplicate_groups(docs, n=5, percent=80)
     copies = groups.where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

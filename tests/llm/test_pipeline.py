@@ -28,3 +28,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
             docs = out
     assert out.count() == docs.count() and {r.shard for r in out.collect()} <= set(range(16))
     assert {r.doc_id for r in docs.collect()} <= left
+
+
+def test_one_of_each_group_drops_looser_copies(spark):
+    """One changed word in 50 leaves 84% of the 4-word runs in common, and 80% of the 5-word runs."""
+    words = [f"w{i}" for i in range(50)]
+    changed = [*words[:25], "other", *words[26:]]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
