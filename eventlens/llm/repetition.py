@@ -13,8 +13,10 @@ from eventlens.llm.rolling import Words, mix, text_blocks
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\f\r"
-SHORTEST = 8
+SHORTEST = 4
 """Repeats are looked for from this many words on (a power of two)."""
+WINDOW = 8
+"""Words count as repeated in runs of at least this many; shorter repeats are common in clean text."""
 
 
 def longest_repeats(words: Words) -> np.ndarray:
@@ -90,8 +92,8 @@ def repetition_rules(
 
     A document fails the base rule with fewer than ``min_words`` words, or when
     words in repeated 8-word windows exceed ``max_base_percent``. Otherwise it
-    is kept if its maximal repeated runs cover at most ``max_covered`` of its
-    characters and the longest has at most ``max_longest`` words.
+    is kept if its maximal repeated runs of SHORTEST words or more cover at most
+    ``max_covered`` of its characters and the longest has at most ``max_longest`` words.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE))) > 0)
@@ -109,13 +111,14 @@ def repetition_rules(
             words = Words(block.column("text"))
             lengths = longest_repeats(words)
             inside = covered(lengths)
+            in_windows = covered(np.where(lengths >= WINDOW, lengths, 0))
             sums = lambda values: np.diff(np.r_[0, np.cumsum(values)][words.first])
             width = words.ends - words.starts
             share = sums(inside * width) / np.maximum(sums(width), 1)
             longest = np.zeros(block.num_rows, np.int64)
             np.maximum.at(longest, words.text_of(), lengths)
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in passed), pa.array(words.counts), pa.array(sums(inside)), pa.array(share), pa.array(longest)],
+                [*(block.column(c) for c in passed), pa.array(words.counts), pa.array(sums(in_windows)), pa.array(share), pa.array(longest)],
                 [*passed, "n_words", "n_repeat_words", "covered_share", "longest_repeat"],
             )
 

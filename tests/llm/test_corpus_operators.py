@@ -96,6 +96,15 @@ def test_repeats_inside_a_text(documents, texts):
     assert got[7].longest_repeat == 158 and got[17].kept
 
 
+def test_stuttered_words_are_not_kept(spark):
+    """Words said six times in a row repeat no 8-word run. The texts are made up for the test."""
+    words = [f"w{i}" for i in range(60)]
+    texts = {1: " ".join(w for w in words[:10] for _ in range(6)), 2: " ".join(words + words[:4] + words[10:13])}
+    got = {r.doc_id: r for r in repetition.repetition_rules(_frame(spark, texts)).collect()}
+    assert [(got[i].n_repeat_words, got[i].base_failed, got[i].kept) for i in (1, 2)] == [(0, False, False), (0, False, True)]
+    assert got[1].covered_share == 1 and got[2].covered_share == pytest.approx(8 * 2 / 187)
+
+
 def test_benchmark_windows(spark, documents, texts):
     items = [(1, " ".join(_words(texts[4])[45:60])), (2, "one"), (3, None), (4, "!!"), (5, "zz " * 12), (5, "123")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
