@@ -85,11 +85,9 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def order_pay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every create with the first pay that follows it, and the delay."""
-    matched = creates_with_first_pay(order_events(spark, data_dir)).where(
-        F.col("follow").isNotNull() & millis_to_ts(F.col("event_ms")).isNotNull()
-    )
-    latency = (F.col("follow.event_ms") - F.col("event_ms")).alias("latency_ms")
+    """Every create with the first pay that follows it, and the delay (null if no long holds it)."""
+    matched = creates_with_first_pay(order_events(spark, data_dir)).where(F.col("follow").isNotNull())
+    latency = F.try_subtract("follow.event_ms", "event_ms")
     return matched.select(
         "file_name",
         "line_no",
@@ -97,8 +95,8 @@ def order_pay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("follow.file_name").alias("pay_file_name"),
         F.col("follow.line_no").alias("pay_line_no"),
         F.col("follow.tx_id").alias("tx_id"),
-        latency,
-        (latency < PAY_LIMIT_MS).alias("within_limit"),
+        latency.alias("latency_ms"),
+        F.coalesce(latency < PAY_LIMIT_MS, F.lit(False)).alias("within_limit"),
     )
 
 

@@ -7,6 +7,8 @@ from eventlens.plans.orders import (
     TIMED_OUT_MSG,
     creates_with_first_pay,
     order_outcomes,
+    order_pay_pairs,
+    order_timeout_job,
 )
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.sources.lines import parse_order_lines
@@ -84,3 +86,16 @@ def test_watermark_audit_flags_rows_behind_the_latest(spark, delay):
     audited = with_watermark_ms(_orders(spark, SAMPLE), ["file_name"], "line_no", "event_ms", delay)
     late = sorted(r.line_no for r in audited.where("is_late").collect())
     assert late == [3, 4, 5, 8, 9]
+
+
+def test_pairs_at_times_beyond_any_timestamp(spark, tmp_path):
+    """Pairs and outcomes agree on every create whose time decodes, however far off."""
+    top = 2**63 - 1
+    times = [(1, top - 9, top), (2, -top, -top + 20_000), (3, -top, top), (4, BASE, BASE + 5)]
+    lines = [line for order, *at in times for line in (f"{order}, create, , {at[0]}", f"{order}, pay, x, {at[1]}")]
+    rows = [("input.txt", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/order_log.parquet")
+    pairs = {r.order_id: (r.latency_ms, r.within_limit) for r in order_pay_pairs(spark, str(tmp_path)).collect()}
+    assert pairs == {1: (9, True), 2: (20_000, False), 3: (None, False), 4: (5, True)}
+    outcomes = {r.order_id: r.result_msg == MATCHED_MSG for r in order_timeout_job(spark, str(tmp_path)).collect()}
+    assert outcomes == {order: within for order, (_, within) in pairs.items()}
