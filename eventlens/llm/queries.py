@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import (
     decontaminate, duplicates, language, line_dedup, mixture, near_duplicates, repetition, sharding, token_counts,
+    toxicity,
 )
 
 
@@ -80,3 +81,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document among 16, and among 17."""
     placed = sharding.assign_shards(_table(spark, data_dir, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from four fifths of the labelled ones."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(documents, labels.where(~held_out))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
