@@ -10,6 +10,7 @@ from eventlens.operators.windows import MINUTE_MS
 from eventlens.plans.behavior import behavior_events
 
 BUY = "buy"
+CART = "cart"
 SESSION_GAP_MS = 30 * MINUTE_MS
 
 
@@ -22,11 +23,12 @@ def behavior_events_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return once.select("_first.file_name", "_first.line_no", *event, "copies")
 
 
-def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions of each user, which end when nothing follows for more than ``gap_ms``.
+def _session_items(events: DataFrame, gap_ms: int) -> DataFrame:
+    """What each user did with each item in a session, by slot: ``user_id, _start, item_id`` and counts.
 
-    Events of a user in one slot of ``gap_ms`` always share a session. So only
-    slots are put in order, one row each, however busy the user is.
+    Sessions end when nothing follows for more than ``gap_ms``, so events of a
+    user in one slot of ``gap_ms`` always share one. So only slots are put in
+    order, one row each, however busy the user is.
     """
     timed = events.where(F.col("ts").isNotNull()).withColumn(
         "_slot", F.col("event_ms") - F.pmod("event_ms", F.lit(gap_ms))
@@ -39,10 +41,17 @@ def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     starts = slots.select("user_id", "_slot", opens.alias("_opens")).select(
         "user_id", "_slot", F.max("_opens").over(by_time).alias("_start")
     )
+    latest = lambda behavior: F.max(F.when(F.col("behavior") == behavior, F.col("event_ms")))
     per_item = timed.groupBy("user_id", "_slot", "item_id").agg(
-        F.max("event_ms").alias("_to"), F.count(F.lit(1)).alias("_n"), F.count_if(F.col("behavior") == BUY).alias("_buys")
+        F.max("event_ms").alias("_to"), F.count(F.lit(1)).alias("_n"), F.count_if(F.col("behavior") == BUY).alias("_buys"),
+        latest(CART).alias("_carted"), latest(BUY).alias("_bought"),
     )
-    return per_item.join(starts, ["user_id", "_slot"]).groupBy("user_id", "_start").agg(
+    return per_item.join(starts, ["user_id", "_slot"])
+
+
+def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions of each user, which end when nothing follows for more than ``gap_ms``."""
+    return _session_items(events, gap_ms).groupBy("user_id", "_start").agg(
         F.timestamp_millis(F.max("_to")).alias("session_end"),
         F.sum("_n").alias("event_count"),
         F.count_distinct("item_id").alias("item_count"),
@@ -57,6 +66,25 @@ def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sessions(behavior_events(spark, data_dir, columns=("user_id", "item_id", "behavior", "event_ms", "ts")))
 
 
+def cart_reminders(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per session the items put in the cart and not bought at or after that; none, no row."""
+    items = _session_items(events, gap_ms).groupBy("user_id", "_start", "item_id").agg(
+        F.max("_to").alias("_to"), F.max("_carted").alias("_carted"), F.max("_bought").alias("_bought")
+    )
+    left = F.col("_carted").isNotNull() & (F.col("_bought").isNull() | (F.col("_bought") < F.col("_carted")))
+    sessions = items.groupBy("user_id", "_start").agg(
+        F.timestamp_millis(F.max("_to")).alias("session_end"), F.sort_array(F.collect_list(F.when(left, F.col("item_id")))).alias("item_ids")
+    )
+    return sessions.where(F.size("item_ids") > 0).select(
+        "user_id", F.timestamp_millis("_start").alias("session_start"), "session_end", "item_ids"
+    )
+
+
+def cart_reminder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every session left in the cart."""
+    return cart_reminders(behavior_events(spark, data_dir, columns=("user_id", "item_id", "behavior", "event_ms", "ts")))
+
+
 def user_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the users first active on a day, how many are active again on each later day."""
     events = behavior_events(spark, data_dir, columns=("user_id", "event_ms", "ts")).where(F.col("ts").isNotNull())

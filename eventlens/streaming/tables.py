@@ -28,6 +28,33 @@ def define_view(spark: SparkSession, name: str, frame: DataFrame) -> None:
     frame.createOrReplaceTempView(name)
 
 
+def define_table(
+    spark: SparkSession, name: str, columns: str, location: str, partitioned_by: tuple[str, ...] = ()
+) -> None:
+    """(Re)define a named Parquet table over the files in ``location``.
+
+    Only the definition is replaced: files stay, so a job that restarts and
+    declares its tables again finds what it wrote. A table whose files Spark
+    owns is left alone, since dropping it would delete them.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its rows")
+        spark.sql(f"DROP TABLE {name}")
+    parts = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    if partitioned_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def insert_stream(frame: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream's rows to a named table, exactly once (``INSERT INTO table SELECT ...``)."""
+    writer = frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.toTable(table)
+
+
 def continuous_select(
     spark: SparkSession,
     select_sql: str,
