@@ -10,28 +10,56 @@ two yields the 1-based line number. The lines themselves are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to text lines that carry their ``file_name`` and ``block``, the offset their read task began at.
+
+    The lines must still be in the order and the partitions they were read in.
+    """
+    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_name", "block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file_name", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
+    kept = [c for c in lines.columns if c != "block"]
+    return placed.join(offsets, ["file_name", "block"]).select(*kept, line_no.cast("long").alias("line_no"))
+
+
 def read_log_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Text files under ``path`` as rows of (file_name, line_no, line)."""
     reader = spark.read.format("text")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     lines = reader.load(path).select(
-        F.input_file_name().alias("file_name"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("block"), F.col("value").alias("line")
     )
-    blocks = lines.groupBy("file_name", "_block").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    return number_lines(lines).select("file_name", "line_no", "line")
+
+
+def _path_below(folder: str) -> Column:
+    """The path of the file a row comes from, from ``folder`` on, as it was written."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    tail = folder.split("://")[-1].removeprefix("file:").strip("/") + "/"
+    return F.substring_index(path, tail, -1)
+
+
+def stream_log_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files that arrive anywhere below ``folder``: ``file_name, block, line``.
+
+    Each file is read once, when it appears, so a log must be moved there when
+    it is complete. Names are paths below ``folder``. ``number_lines`` gives the
+    lines of a micro-batch their numbers.
+    """
+    reader = spark.readStream.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(
+        _path_below(folder).alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     )
-    numbered = lines.join(offsets, ["file_name", "_block"])
-    line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")

@@ -44,6 +44,7 @@ def define_table(
     parts = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partitioned_by:
+        spark.createDataFrame([], columns).write.mode("append").partitionBy(*partitioned_by).parquet(location)  # makes the folder
         spark.catalog.recoverPartitions(name)
 
 
