@@ -73,7 +73,7 @@ def tumbling_window(ts_col: str, size_ms: int) -> Column:
     return F.window(ts_col, _duration(size_ms))
 
 
-def _has_window(ts_col: str, size_ms: int) -> Column:
+def has_window(ts_col: str, size_ms: int) -> Column:
     """Whether a row has a time and both bounds of its tumbling window are timestamps."""
     return F.unix_millis(ts_col).between(size_ms - MAX_MILLIS, MAX_MILLIS - size_ms)
 
@@ -87,7 +87,7 @@ def tumbling_counts(
 ) -> DataFrame:
     """Rows per key and tumbling window: window_start, window_end, keys, count."""
     counted = (
-        rows.where(_has_window(ts_col, size_ms))
+        rows.where(has_window(ts_col, size_ms))
         .groupBy(tumbling_window(ts_col, size_ms).alias("_w"), *keys)
         .agg(F.count(F.lit(1)).alias(count_name))
     )
@@ -119,7 +119,7 @@ def distinct_per_window(
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     counted = (
-        rows.where(_has_window(ts_col, size_ms))
+        rows.where(has_window(ts_col, size_ms))
         .groupBy(tumbling_window(ts_col, size_ms).alias("_w"))
         .agg(*aggs)
     )

@@ -9,9 +9,11 @@ from eventlens.functions.time import MAX_MILLIS, ts_to_millis, utc_text
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.operators.ranking import top_n_per_group
 from eventlens.operators.windows import (
+    DAY_MS,
     HOUR_MS,
     MINUTE_MS,
     distinct_per_window,
+    has_window,
     sliding_window_counts,
     tumbling_counts,
 )
@@ -266,7 +268,7 @@ def behavior_funnel_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass with conditional counts; the aggregation is merged map-side, so
     a very popular item costs one partial row per task.
     """
-    events = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(F.col("ts").isNotNull())
+    events = behavior_events(spark, data_dir, columns=VIEW_COLUMNS).where(has_window("ts", DAY_MS))
     day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / F.lit(86_400)) * F.lit(86_400))
     counted = events.groupBy(day.alias("day_start"), "item_id").agg(
         *[F.count_if(F.col("behavior") == step).alias(f"{step}_count") for step in FUNNEL_STEPS]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import millis_to_ts, utc_day
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.operators.sequences import first_follow, followed_within
-from eventlens.operators.windows import MINUTE_MS, tumbling_window
+from eventlens.operators.windows import DAY_MS, MINUTE_MS, has_window, tumbling_window
 from eventlens.sources.lines import SKIP, parse_order_lines
 from eventlens.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def order_pay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5-minute window of creation: creates, matched, timed out and match rate."""
-    outcomes = order_outcomes(order_events(spark, data_dir)).where(F.col("ts").isNotNull())
+    outcomes = order_outcomes(order_events(spark, data_dir)).where(has_window("ts", 5 * MINUTE_MS))
     matched = F.col("result_msg") == MATCHED_MSG
     counted = outcomes.groupBy(tumbling_window("ts", 5 * MINUTE_MS).alias("_w")).agg(
         F.count(F.lit(1)).alias("creates"),
@@ -137,9 +137,9 @@ def order_pay_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     holds; useful to check whether the 15 s limit fits real payment times.
     """
     pairs = creates_with_first_pay(order_events(spark, data_dir)).where(
-        F.col("follow").isNotNull() & millis_to_ts(F.col("event_ms")).isNotNull()
+        F.col("follow").isNotNull() & has_window("ts", DAY_MS)
     )
-    latency = F.col("follow.event_ms") - F.col("event_ms")
+    latency = F.try_subtract("follow.event_ms", "event_ms")
     day = F.timestamp_seconds(F.floor(F.col("event_ms") / F.lit(86_400_000)) * F.lit(86_400))
     q = F.percentile_approx(latency, [0.5, 0.9, 0.99], LATENCY_ACCURACY)
     grouped = pairs.groupBy(day.alias("day_start")).agg(
@@ -198,16 +198,14 @@ def order_late_pays(spark: SparkSession, data_dir: str) -> DataFrame:
         is_start=F.col("event_type") == CREATE,
         is_follow=F.col("event_type") == PAY,
         follow_cols=["watermark_ms"],
-    ).where(
-        F.col("follow").isNotNull()
-        & millis_to_ts(F.col("event_ms")).isNotNull()
-        & millis_to_ts(F.col("follow.event_ms")).isNotNull()
-    )
+    ).where(F.col("follow").isNotNull() & millis_to_ts(F.col("follow.event_ms")).isNotNull())
     seen_live = F.col("watermark_ms").isNull() | (F.col("event_ms") > F.col("watermark_ms"))
     arrives_first = F.struct("file_name", "line_no") < F.struct("follow.file_name", "follow.line_no")
-    expired = F.coalesce(F.col("follow.watermark_ms") >= F.col("event_ms") + PAY_LIMIT_MS, F.lit(False))
+    expired = F.coalesce(
+        F.try_subtract("follow.watermark_ms", "event_ms") >= PAY_LIMIT_MS, F.col("follow.watermark_ms") > 0, F.lit(False)
+    )  # a difference that no long holds is as large as its sign says
     late = seen_live & arrives_first & expired
-    in_time = F.col("follow.event_ms") - F.col("event_ms") < PAY_LIMIT_MS
+    in_time = F.coalesce(F.try_subtract("follow.event_ms", "event_ms") < PAY_LIMIT_MS, F.lit(False))
     pays = pairs.groupBy("follow.file_name", "follow.line_no", "follow.event_ms").agg(
         F.bool_or(late).alias("late"), F.bool_or(late & in_time).alias("wrong")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import DAY_MS, MINUTE_MS, distinct_per_window, tumbling_window
+from eventlens.operators.windows import DAY_MS, MINUTE_MS, distinct_per_window, has_window, tumbling_window
 from eventlens.sources import messages
 from eventlens.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def approx_distinct_registrations(spark: SparkSession, data_dir: str) -> DataFra
     A HyperLogLog++ sketch keeps a bounded state per window whatever the
     number of ids, and duplicates never raise it.
     """
-    rows = registration_rows(spark, data_dir).where(F.col("ts").isNotNull())
+    rows = registration_rows(spark, data_dir).where(has_window("ts", REGISTER_WINDOW_MS))
     counted = rows.groupBy(tumbling_window("ts", REGISTER_WINDOW_MS).alias("_w")).agg(
         F.approx_count_distinct("id", APPROX_RSD).cast("double").alias("approx_user_count")
     )

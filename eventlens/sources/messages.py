@@ -1,7 +1,7 @@
 """Decoders for JSON topic messages.
 
-Messages are parsed once into a Spark ``VARIANT`` and fields are read by name,
-in any order, with ``try_variant_get``. Two policies exist:
+Fields are read by name, in any order; of a repeated name the last value
+counts. Two policies exist:
 
 * strict: a non-null value that is not a JSON object fails the query;
 * lenient: such messages are skipped (and can be quarantined), and fields
@@ -26,57 +26,68 @@ BOOK_FIELDS = ("user_id", "book_id", "book_type_id", "behavior", "create_time")
 REGISTRATION_FIELDS = ("id", "username", "create_time")
 
 
-def _parsed(value: Column) -> Column:
-    """The message as the first element of an array that ends in a marker.
+# JSON as the standard has it, without the leniency of Spark's defaults.
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The JSON parser ignores text after a complete value. Inside an array such
-    text either breaks the parse or keeps the marker from its place.
+
+def _object_text(value: Column) -> Column:
+    """The message if the whole text is one JSON object, else null.
+
+    The JSON parser ignores text after a complete value. In an array with an
+    end marker behind the message, such text breaks the parse or adds elements.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END_MARKER}"]')))
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(f',"{_END_MARKER}"]')), "array<string>", _STANDARD)
+    alone = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END_MARKER)
+    return F.when(alone & F.ltrim(value, F.lit(JSON_WHITESPACE)).startswith("{"), F.get(parts, F.lit(0)))
 
 
-def _is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the whole text is one JSON object."""
-    ends = F.try_variant_get(parsed, "$[1]", "string") == _END_MARKER
-    return ends.eqNullSafe(True) & F.ltrim(value, F.lit(JSON_WHITESPACE)).startswith("{")
+def _members(text: Column, names: tuple[str, ...]) -> Column:
+    """The named members of an object, each as a VARIANT that keeps its JSON type."""
+    return F.from_json(text, ", ".join(f"`{n}` variant" for n in names), _STANDARD)
 
 
-def _integer_member(parsed: Column, name: str) -> Column:
+def _integer_member(name: str) -> Column:
     """A member holding a JSON integer, or a JSON string of only a base-10
     integer, as a 64-bit number; null for anything else."""
-    member = F.try_variant_get(parsed, f"$[0].{name}", "variant")
+    member = F.col(f"_m.{name}")
     whole = F.schema_of_variant(member).isin("BIGINT", "STRING")
     return F.when(whole, long_or_null(F.try_variant_get(member, "$", "string")))
 
 
-def _string_member(parsed: Column, name: str) -> Column:
+def _string_member(name: str) -> Column:
     """A member holding a JSON string, unescaped; null for any other type."""
-    member = F.try_variant_get(parsed, f"$[0].{name}", "variant")
+    member = F.col(f"_m.{name}")
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
+def _read(messages: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Messages with ``_ok`` (one JSON object) and its members ``_m``."""
+    texts = messages.select(*MESSAGE_KEY, "kafka_ts", "value", _object_text(F.col("value")).alias("_text"))
+    return texts.select(
+        *MESSAGE_KEY, "kafka_ts", "value", F.col("_text").isNotNull().alias("_ok"), _members(F.col("_text"), names).alias("_m")
+    )
+
+
 def decode_book_actions(messages: DataFrame) -> DataFrame:
     """Strictly decode book action messages.
 
     Output: topic, part_no, msg_offset, kafka_ts, user_id, book_id,
     book_type_id, behavior, create_time and ts (create_time truncated toward
     zero to whole UTC seconds). Messages with a null value are left out; any
-    other value that is not a JSON object fails the query.
+    other value that is not a JSON object fails the query. A number that is
+    not an integer, or text that is not one, gives null, and so does a
+    behavior that is not text.
     """
-    staged = messages.where(F.col("value").isNotNull()).select(
-        *MESSAGE_KEY, "kafka_ts", "value", _parsed(F.col("value")).alias("_v")
-    )
     failure = F.raise_error(F.concat(F.lit("malformed message: "), F.to_json(F.col("_where"))))
-    v = F.col("_v")
-    typed = staged.select(
+    typed = _read(messages.where(F.col("value").isNotNull()), BOOK_FIELDS).select(
         *MESSAGE_KEY,
         "kafka_ts",
-        _is_json_object(F.col("value"), v).alias("_ok"),
-        F.try_variant_get(v, "$[0].user_id", "bigint").alias("user_id"),
-        F.try_variant_get(v, "$[0].book_id", "bigint").alias("book_id"),
-        F.try_variant_get(v, "$[0].book_type_id", "bigint").alias("book_type_id"),
-        F.try_variant_get(v, "$[0].behavior", "string").alias("behavior"),
-        F.try_variant_get(v, "$[0].create_time", "bigint").alias("create_time"),
+        "_ok",
+        _integer_member("user_id").alias("user_id"),
+        _integer_member("book_id").alias("book_id"),
+        _integer_member("book_type_id").alias("book_type_id"),
+        _string_member("behavior").alias("behavior"),
+        _integer_member("create_time").alias("create_time"),
         F.struct(*MESSAGE_KEY, F.substring("value", 1, 200).alias("value")).alias("_where"),
     )
     decoded = keep_where(typed, F.col("_ok"), [*MESSAGE_KEY, "kafka_ts", *BOOK_FIELDS], otherwise=failure)
@@ -84,18 +95,14 @@ def decode_book_actions(messages: DataFrame) -> DataFrame:
 
 
 def _parse_registrations(messages: DataFrame) -> DataFrame:
-    staged = messages.select(
-        *MESSAGE_KEY, "kafka_ts", "value", _parsed(F.col("value")).alias("_v")
-    )
-    v = F.col("_v")
-    return staged.select(
+    return _read(messages, REGISTRATION_FIELDS).select(
         *MESSAGE_KEY,
         "kafka_ts",
         "value",
-        _is_json_object(F.col("value"), v).eqNullSafe(True).alias("_ok"),
-        _integer_member(v, "id").alias("id"),
-        _string_member(v, "username").alias("username"),
-        _integer_member(v, "create_time").alias("create_time"),
+        "_ok",
+        _integer_member("id").alias("id"),
+        _string_member("username").alias("username"),
+        _integer_member("create_time").alias("create_time"),
     )
 
 

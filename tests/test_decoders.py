@@ -128,6 +128,19 @@ def test_text_after_an_object_makes_a_message_malformed(spark, value):
         decode_book_actions(messages).collect()
 
 
+def test_of_a_repeated_name_the_last_value_counts(spark):
+    registered = decode_registrations(_messages(spark, ['{"id":6,"username":"a","id":7}', '{"id":8,"x":{"y":1,"y":2}}']))
+    assert sorted((r.id, r.username) for r in registered.collect()) == [(7, "a"), (8, None)]
+    value = '{"user_id":1,"note":"a","note":"b","book_id":"2","behavior":"thumbs","create_time":3999,"book_type_id":1.5}'
+    row = decode_book_actions(_messages(spark, [value])).first()
+    assert (row.user_id, row.book_id, row.book_type_id, row.behavior, row.create_time) == (1, 2, None, "thumbs", 3999)
+
+
+@pytest.mark.parametrize("value", ["{'id':1}", '{"id":NaN}', "{id:1}", '{"id":1', "", " "])
+def test_only_standard_json_is_an_object(spark, value):
+    assert decode_registrations(_messages(spark, [value])).count() == 0
+
+
 def test_only_whole_integers_become_ids(spark):
     values = ['{"id":5}', '{"id":"6"}', '{"id":5.0}', '{"id":"8\\n"}', '{"id":"x"}', '{"id":true}', ' {"id":9}\n']
     rows = sorted(decode_registrations(_messages(spark, values)).collect(), key=lambda r: r.msg_offset)
