@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import millis_to_ts, utc_day
+from eventlens.operators.payers import least_follows
 from eventlens.operators.progress import with_watermark_ms
 from eventlens.operators.sequences import first_follow, followed_within
 from eventlens.operators.windows import DAY_MS, MINUTE_MS, has_window, tumbling_window
@@ -214,3 +215,34 @@ def order_late_pays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("late").alias("late_pays"),
         F.count_if("wrong").alias("wrong_timeouts"),
     )
+
+
+def timeout_reports(orders: DataFrame, limit_ms: int = PAY_LIMIT_MS, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
+    """What a self-correcting timeout job reports: revision 1 of every create, and 2 where a late pay changes it.
+
+    A pay is in time if it arrives before its create, or before the watermark of
+    its file has passed the create's limit.
+    """
+    arrival = F.struct("file_name", "line_no")
+    events = with_watermark_ms(
+        orders.select("file_name", "line_no", "order_id", "event_type", "event_ms"), ["file_name"], "line_no", "event_ms", delay_ms
+    ).drop("is_late")
+    creates = least_follows(
+        events, "order_id", "event_ms", ["file_name", "line_no"], F.col("event_type") == CREATE, F.col("event_type") == PAY, limit_ms,
+        {"first_arrival": arrival, "least_watermark": F.coalesce("watermark_ms", F.lit(-(2**63)))},
+    )
+    expires = F.try_subtract("least_watermark", "event_ms")
+    in_time = (F.col("first_arrival") < arrival) | F.coalesce(expires < limit_ms, F.col("least_watermark") < 0)
+    paid, known = F.col("first_arrival").isNotNull(), F.coalesce(in_time, F.lit(False))
+    report = lambda revision, message: F.struct(F.lit(revision).cast("long").alias("revision"), F.lit(message).alias("result_msg"))
+    reports = (
+        F.when(known, F.array(report(1, MATCHED_MSG)))
+        .when(paid, F.array(report(1, TIMED_OUT_MSG), report(2, MATCHED_MSG)))
+        .otherwise(F.array(report(1, TIMED_OUT_MSG)))
+    )
+    return creates.select("file_name", "line_no", "order_id", F.inline(reports))
+
+
+def order_timeout_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every create what was reported when its limit passed, and the correction if a late pay changed that."""
+    return timeout_reports(order_events(spark, data_dir))
