@@ -6,7 +6,7 @@ Windows are epoch-aligned and half-open, ``[start, end)``, like Spark's
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,37 @@ def sliding_window_counts(
     )
 
 
+def sliding_window_merges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    size_ms: int,
+    slide_ms: int,
+    aggregates: Mapping[str, tuple[Column, Callable[[str], Column]]],
+) -> DataFrame:
+    """Any mergeable aggregate per key and sliding window, such as a sum, a maximum or a sketch.
+
+    ``aggregates`` maps a name to how rows of one slide-sized slice are
+    aggregated and how such partial results merge, e.g.
+    ``{"users": (F.hll_sketch_agg("user_id"), F.hll_union_agg)}``. Raw rows are
+    aggregated once; only partial results are spread over the windows. Output:
+    ``window_start``, ``window_end``, the keys and the merged results.
+    """
+    if size_ms % slide_ms != 0:
+        raise ValueError("window size must be a whole number of slides")
+    ms = F.unix_millis(F.col(ts_col))
+    slices = rows.where(F.col(ts_col).isNotNull()).groupBy(*keys, (ms - F.pmod(ms, F.lit(slide_ms))).alias("_slice")).agg(
+        *(partial.alias(name) for name, (partial, _) in aggregates.items())
+    )
+    ends = F.transform(F.sequence(F.lit(1), F.lit(size_ms // slide_ms)), lambda k: F.col("_slice") + k * F.lit(slide_ms))
+    spread = slices.select("*", F.explode(ends).alias("_end")).where(F.col("_end").between(size_ms - MAX_MILLIS, MAX_MILLIS))
+    merged = spread.groupBy("_end", *keys).agg(*(merge(name).alias(name) for name, (_, merge) in aggregates.items()))
+    return merged.select(
+        F.timestamp_millis(F.col("_end") - F.lit(size_ms)).alias("window_start"), F.timestamp_millis("_end").alias("window_end"),
+        *keys, *aggregates,
+    )
+
+
 def tumbling_window(ts_col: str, size_ms: int) -> Column:
     """The tumbling window ``struct<start, end>`` that holds each row's time."""
     return F.window(ts_col, _duration(size_ms))
