@@ -26,6 +26,8 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 FRAGMENT_BITS = 3
 WANTED_BITS = 26
+RECURRING_BITS = range(20, 31)
+"""Recurring n-grams are marked in a bitmap of 16 bits each, from 128 kB to 128 MB."""
 
 
 def _shingles(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,15 +81,16 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
     return levels
 
 
-def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """The first n-grams of each set in the global order, rare ones first.
+def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray, recurring: np.ndarray | None = None) -> DataFrame:
+    """The first n-grams of each set in the global order, rare ones first; only marked ones if ``recurring`` is given.
 
     ``heat`` is high for sets whose first n-grams are frequent ones: the text
     that a group of near copies has in common, not the changes of each copy.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
+    shared = texts.sparkSession.sparkContext.broadcast((levels, recurring))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, recurring = shared.value
         for block in text_blocks(batches):
             hashes, first = _shingles(block.column("text"), n)
             ids, sizes = _set_ids(hashes, first), np.diff(first)
@@ -95,7 +98,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> Dat
             chosen[np.unique(ids, return_index=True)[1]] = True
             chosen &= sizes > 0
             owner = np.repeat(np.arange(len(ids)), sizes)
-            level = shared.value[_cells(hashes)]
+            level = levels[_cells(hashes)]
             order = np.lexsort((hashes, level, owner))
             length = np.where(chosen, sizes - -(-percent * sizes // 100) + 1, 0)
             place = np.arange(len(hashes)) - first[owner]
@@ -103,14 +106,26 @@ def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> Dat
             keep = order[early]
             own = owner[keep]
             heat = np.bincount(own, level[keep], len(ids)) / np.maximum(length, 1)
+            place = place[early]
+            if recurring is not None:
+                again = marked(recurring, hashes[keep])
+                keep, own, place = keep[again], own[again], place[again]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(place[early])],
+                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(place)],
                 ["gram", "set_id", "size", "heat", "place"],
             )
 
     return texts.select("text").mapInArrow(cut, "gram long, set_id long, size long, heat double, place long")
 
 
+def _recurring(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> np.ndarray:
+    """A bitmap of the first n-grams that several sets have; all others match nothing and stay where they are."""
+    sets = _prefixes(texts, n, percent, levels).groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    several = written_once(sets.where("low < high").select("gram"))
+    bits = several.count().bit_length() + 4
+    return mark(several, "gram", min(max(bits, RECURRING_BITS[0]), RECURRING_BITS[-1]))
+
+
 def _fits(percent: int) -> Column:
     """Whether sets ``x`` and ``y`` can be similar enough, by size and by shared first n-grams.
 
@@ -199,7 +214,8 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     members = written_once(
         documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, set_id long, n_shingles long")
     )
-    prefixes = _prefixes(texts, n, percent, _frequencies(texts, n))
+    levels = _frequencies(texts, n)
+    prefixes = _prefixes(texts, n, percent, levels, _recurring(texts, n, percent, levels))
     shared = (
         prefixes.groupBy("gram")
         .agg(F.max(F.struct("heat", "size", "set_id")).alias("hub"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
