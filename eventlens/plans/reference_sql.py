@@ -395,7 +395,7 @@ numbered AS (
 )
 SELECT file_name, line_no, user_id, item_id, type_id, behavior, event_ms, copies FROM numbered WHERE nth = 1"""
 
-USER_SESSIONS_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+NUMBERED_SESSIONS_CTE = f"""{PARSED_BEHAVIOR_CTE},
 gaps AS (
   SELECT *, coalesce(event_ms - lag(event_ms) OVER w > 1800000, true) AS opens
   FROM decoded_behavior WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, file_name, line_no)
@@ -404,11 +404,34 @@ numbered AS (
   SELECT *, count(*) FILTER (WHERE opens) OVER (
     PARTITION BY user_id ORDER BY event_ms, file_name, line_no ROWS UNBOUNDED PRECEDING) AS session
   FROM gaps
-)
+)"""
+
+USER_SESSIONS_SQL = f"""WITH {NUMBERED_SESSIONS_CTE}
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count,
        count(DISTINCT item_id) AS item_count, count(*) FILTER (WHERE behavior = 'buy') AS buy_count
 FROM numbered GROUP BY user_id, session"""
 
+CART_REMINDERS_SQL = f"""WITH {NUMBERED_SESSIONS_CTE},
+bounds AS (SELECT user_id, session, min(ts) AS session_start, max(ts) AS session_end FROM numbered GROUP BY ALL),
+items AS (
+  SELECT user_id, session, item_id, max(event_ms) FILTER (WHERE behavior = 'cart') AS carted,
+         max(event_ms) FILTER (WHERE behavior = 'buy') AS bought
+  FROM numbered GROUP BY ALL HAVING carted IS NOT NULL AND (bought IS NULL OR bought < carted)
+)
+SELECT user_id, any_value(session_start) AS session_start, any_value(session_end) AS session_end,
+       list(item_id ORDER BY item_id) AS item_ids
+FROM items JOIN bounds USING (user_id, session) GROUP BY user_id, session"""
+
+BOUGHT_TOGETHER_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
+buys AS (SELECT DISTINCT user_id, item_id FROM decoded_behavior WHERE behavior = 'buy'),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS user_count
+  FROM buys a JOIN buys b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY user_count DESC, other_item_id) AS rnk,
+       other_item_id, user_count
+FROM pairs QUALIFY rnk <= 3"""
+
 USER_RETENTION_SQL = f"""WITH {PARSED_BEHAVIOR_CTE},
 days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM decoded_behavior),
 cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY user_id),
@@ -451,6 +474,26 @@ SELECT CAST(epoch_ms(pay_ms) AS DATE) AS pay_day, count(*) AS pays, count(*) FIL
        count(*) FILTER (WHERE wrong) AS wrong_timeouts
 FROM pays GROUP BY 1"""
 
+ORDER_TIMEOUT_CORRECTIONS_SQL = f"""WITH {PARSED_ORDERS_CTE},
+marks AS (
+  SELECT *, max(event_ms) OVER (
+    PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS mark
+  FROM decoded_orders
+),
+creates AS (
+  SELECT c.file_name, c.line_no, c.order_id, count(p.order_id) > 0 AS paid,
+         coalesce(bool_or((p.file_name, p.line_no) < (c.file_name, c.line_no) OR p.mark IS NULL OR p.mark < c.event_ms + 15000)
+                  FILTER (WHERE p.order_id IS NOT NULL), false) AS in_time
+  FROM marks c LEFT JOIN marks p
+    ON p.event_type = 'pay' AND p.order_id = c.order_id AND p.event_ms - c.event_ms < 15000
+   AND (p.event_ms, p.file_name, p.line_no) > (c.event_ms, c.file_name, c.line_no)
+  WHERE c.event_type = 'create' GROUP BY c.file_name, c.line_no, c.order_id
+)
+SELECT file_name, line_no, order_id, 1::BIGINT AS revision,
+       CASE WHEN in_time THEN 'payed successfully' ELSE 'timeOut' END AS result_msg FROM creates
+UNION ALL
+SELECT file_name, line_no, order_id, 2, 'payed successfully' FROM creates WHERE paid AND NOT in_time"""
+
 BY_QUERY: dict[str, str] = {
     "decode_behavior_lines": DECODE_BEHAVIOR_LINES_SQL,
     "behavior_line_rejects": BEHAVIOR_LINE_REJECTS_SQL,
@@ -493,4 +536,7 @@ BY_QUERY: dict[str, str] = {
     "user_retention_by_cohort": USER_RETENTION_SQL,
     "order_reconciliation_job": ORDER_RECONCILIATION_SQL,
     "order_late_pays": ORDER_LATE_PAYS_SQL,
+    "order_timeout_corrections_job": ORDER_TIMEOUT_CORRECTIONS_SQL,
+    "cart_reminder_job": CART_REMINDERS_SQL,
+    "bought_together_job": BOUGHT_TOGETHER_SQL,
 }

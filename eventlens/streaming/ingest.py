@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.sources.lines import parse_behavior_lines, parse_order_lines, parse_user_lines
 from eventlens.sources.text_files import number_lines, stream_log_lines
-from eventlens.streaming.tables import define_table
+from eventlens.streaming.tables import define_table, replace_partition
 
 PARSERS = {"behavior_log": parse_behavior_lines, "order_log": parse_order_lines, "user_export": parse_user_lines}
 LOADED_COLUMNS = {
@@ -42,8 +42,7 @@ def load_batch(lines: DataFrame, batch_id: int, database: str) -> None:
     """Write one micro-batch of ``log, file_name, block, line``; doing so again changes nothing."""
 
     def replace(rows: DataFrame, table: str, part: str = "") -> None:
-        target = f"`{database}`.{table} PARTITION ({part}batch = {int(batch_id)})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        replace_partition(rows, f"`{database}`.{table}", f"{part}batch = {int(batch_id)}")
 
     numbered = number_lines(lines).persist()
     for log, parser in PARSERS.items():

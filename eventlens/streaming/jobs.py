@@ -21,6 +21,7 @@ from eventlens.plans.behavior import HOT_N, HOT_SLIDE_MS, HOT_WINDOW_MS, VIEW, h
 from eventlens.plans.books import THUMBS, index_documents
 from eventlens.plans.orders import CREATE, MATCHED_MSG, PAY, PAY_LIMIT_MS, TIMED_OUT_MSG
 from eventlens.plans.registrations import APPROX_RSD, REGISTER_WINDOW_MS
+from eventlens.plans.traffic import distinct_sketch, traffic_figures
 from eventlens.sinks import files, jdbc, search
 from eventlens.sources.lines import SKIP, parse_behavior_lines, parse_order_lines
 from eventlens.sources.messages import decode_book_actions, decode_registrations
@@ -180,6 +181,23 @@ def order_timeout_stream(
     return _start(order_results_stream(lines, limit_ms, decode_mode, delay), "order_timeout", checkpoint, "append", sink, trigger)
 
 
+def site_traffic_stream(lines: DataFrame, decode_mode: str = SKIP, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Streaming traffic figures of every sliding hour, once, when it closes.
+
+    Each 5-minute slice keeps a count and two sketches of fixed size; the hours
+    merge those of their slices, so no user is remembered and no row copied.
+    """
+    events = parse_behavior_lines(lines).rows(decode_mode, ("user_id", "item_id", "behavior", "ts")).withWatermark("ts", delay)
+    slices = events.groupBy(F.window("ts", f"{HOT_SLIDE_MS} milliseconds").alias("slice")).agg(
+        F.count_if(F.col("behavior") == VIEW).alias("views"), distinct_sketch("user_id").alias("viewers"), distinct_sketch("item_id").alias("items")
+    )
+    hour = F.window("slice", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
+    hours = slices.groupBy(hour.alias("hour")).agg(
+        F.sum("views").alias("views"), F.hll_union_agg("viewers").alias("viewers"), F.hll_union_agg("items").alias("items")
+    )
+    return traffic_figures(hours.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "views", "viewers", "items"))
+
+
 def thumbs_per_hour_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming hourly thumbs counts (window_start, hour_of_day, book_thumbs) from raw messages."""
     actions = decode_book_actions(messages).where(F.col("ts").isNotNull()).withWatermark("ts", delay)

@@ -48,6 +48,11 @@ def define_table(
         spark.catalog.recoverPartitions(name)
 
 
+def replace_partition(rows: DataFrame, table: str, partition: str) -> None:
+    """Make ``rows`` the whole content of one partition, e.g. ``batch = 7``, however often that is repeated."""
+    rows.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=rows)
+
+
 def insert_stream(frame: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream's rows to a named table, exactly once (``INSERT INTO table SELECT ...``)."""
     writer = frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)

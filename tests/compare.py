@@ -35,6 +35,8 @@ def _norm(value):
         return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     if isinstance(value, float):
         return round(value, 9) if not math.isnan(value) else "nan"
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventlens.plans import activity, behavior, books, orders, registrations, topics, users, words
+from eventlens.plans import activity, baskets, behavior, books, orders, registrations, topics, users, words
 from eventlens.plans.reference_sql import BY_QUERY
 from tests.compare import assert_same_rows
 
@@ -50,6 +50,9 @@ QUERIES = {
     "user_retention_by_cohort": activity.user_retention_by_cohort,
     "order_reconciliation_job": orders.order_reconciliation_job,
     "order_late_pays": orders.order_late_pays,
+    "order_timeout_corrections_job": orders.order_timeout_corrections_job,
+    "cart_reminder_job": activity.cart_reminder_job,
+    "bought_together_job": baskets.bought_together_job,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
