@@ -118,7 +118,7 @@ def closed_sessions(lines: DataFrame, gap_ms: int = SESSION_GAP_MS, decode_mode:
     )
 
 
-def _start_with_rocksdb(spark: SparkSession, start) -> StreamingQuery:
+def start_with_rocksdb(spark: SparkSession, start) -> StreamingQuery:
     """Start a query with its state in RocksDB; other queries of the session keep their provider."""
     before = spark.conf.get(STATE_PROVIDER)
     spark.conf.set(STATE_PROVIDER, ROCKSDB)
@@ -131,7 +131,7 @@ def _start_with_rocksdb(spark: SparkSession, start) -> StreamingQuery:
 def user_sessions_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every ended session to a named table, exactly once."""
     sessions = closed_sessions(lines).drop("left_items")
-    return _start_with_rocksdb(lines.sparkSession, lambda: insert_stream(sessions, table, checkpoint, trigger))
+    return start_with_rocksdb(lines.sparkSession, lambda: insert_stream(sessions, table, checkpoint, trigger))
 
 
 def cart_reminders_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -139,4 +139,4 @@ def cart_reminders_stream(lines: DataFrame, table: str, checkpoint: str, trigger
     reminders = closed_sessions(lines).where(F.size("left_items") > 0).select(
         "user_id", "session_start", "session_end", F.col("left_items").alias("item_ids")
     )
-    return _start_with_rocksdb(lines.sparkSession, lambda: insert_stream(reminders, table, checkpoint, trigger))
+    return start_with_rocksdb(lines.sparkSession, lambda: insert_stream(reminders, table, checkpoint, trigger))
