@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import MAX_MILLIS, ts_to_millis, utc_text
@@ -89,31 +89,28 @@ def hot_items_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items(behavior_events(spark, data_dir, columns=VIEW_COLUMNS))
 
 
+def report_text(window_end: Column, items: Column) -> Column:
+    """The report of a window: its end in UTC, one line per item in order, and a rule.
+
+    ``items`` is an array of structs with ``item_id`` and ``view_count``.
+    """
+    line = lambda item, i: F.concat(
+        F.lit("No."), (i + 1).cast("string"), F.lit(REPORT_ITEM_LABEL), item["item_id"].cast("string"),
+        F.lit(REPORT_VIEWS_LABEL), item["view_count"].cast("string"),
+    )
+    header = F.concat(F.lit(REPORT_TIME_LABEL), utc_text(ts_to_millis(window_end), "yyyy-MM-dd HH:mm:ss"), F.lit(".0"))
+    return F.concat_ws("\n", header, F.array_join(F.transform(items, line), "\n"), F.lit(REPORT_RULE))
+
+
 def hot_items_report(ranked: DataFrame) -> DataFrame:
     """One text report per window from ranked rows (window_end, rnk, item_id, view_count).
 
-    The report is the window end in UTC, one line per ranked item and a rule;
-    a window contributes at most N rows, so the per-window list is bounded.
+    A window contributes at most N rows, so the per-window list is bounded.
     """
-    line = F.concat(
-        F.lit("No."),
-        F.col("rnk").cast("string"),
-        F.lit(REPORT_ITEM_LABEL),
-        F.col("item_id").cast("string"),
-        F.lit(REPORT_VIEWS_LABEL),
-        F.col("view_count").cast("string"),
-    )
     grouped = ranked.groupBy("window_end").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("rnk"), line.alias("text")))).alias("_items")
-    )
-    header = F.concat(
-        F.lit(REPORT_TIME_LABEL),
-        utc_text(ts_to_millis(F.col("window_end")), "yyyy-MM-dd HH:mm:ss"),
-        F.lit(".0"),
+        F.sort_array(F.collect_list(F.struct("rnk", "item_id", "view_count"))).alias("_items")
     )
-    body = F.array_join(F.transform("_items", lambda x: x["text"]), "\n")
-    report = F.concat_ws("\n", header, body, F.lit(REPORT_RULE))
-    return grouped.select("window_end", report.alias("report"))
+    return grouped.select("window_end", report_text(F.col("window_end"), F.col("_items")).alias("report"))
 
 
 def hot_items_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import hour_of_day
 from eventlens.operators.ranking import top_n_per_group
-from eventlens.plans.behavior import HOT_N, HOT_SLIDE_MS, HOT_WINDOW_MS, VIEW, hot_items_report
+from eventlens.plans.behavior import HOT_N, HOT_SLIDE_MS, HOT_WINDOW_MS, VIEW, hot_items_report, report_text
 from eventlens.plans.books import THUMBS, index_documents
 from eventlens.plans.orders import CREATE, MATCHED_MSG, PAY, PAY_LIMIT_MS, TIMED_OUT_MSG
 from eventlens.plans.registrations import APPROX_RSD, REGISTER_WINDOW_MS
@@ -110,6 +110,44 @@ def hot_items_report_stream(
     return _start(windowed_view_counts(lines, decode_mode, delay), "hot_items_report", checkpoint, "append", sink, trigger)
 
 
+RANKING_PARTS = 64
+"""A window's items are ranked in so many parts first, so that no task holds all of them."""
+
+
+def hot_items_text_stream(
+    lines: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    decode_mode: str = SKIP,
+    trigger: dict | None = None,
+    delay: str = WATERMARK_DELAY,
+) -> StreamingQuery:
+    """Write the report of every sliding hour to text files in a folder per hour of processing, exactly once.
+
+    The file sink's own log commits the files, so readers of ``output_path``
+    never see what a failed micro-batch left behind.
+    """
+    events = parse_behavior_lines(lines).rows(decode_mode, ("item_id", "behavior", "ts")).withWatermark("ts", delay)
+    win = F.window("ts", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
+    counts = events.groupBy(win.alias("window"), "item_id").agg(F.count_if(F.col("behavior") == VIEW).alias("views"))
+    entry = F.when(F.col("views") > 0, F.struct((-F.col("views")).alias("order"), "item_id", F.col("views").alias("view_count")))
+    first = lambda entries: F.slice(F.sort_array(entries), 1, HOT_N)
+    parts = counts.groupBy("window", F.pmod(F.xxhash64("item_id"), F.lit(RANKING_PARTS)).alias("part")).agg(
+        first(F.collect_list(entry)).alias("top")
+    )
+    tops = parts.groupBy("window").agg(first(F.flatten(F.collect_list("top"))).alias("top")).where(F.size("top") > 0)
+    reports = tops.select(
+        report_text(F.col("window.end"), F.col("top")).alias("report"), F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("hour")
+    )
+    writer = (
+        reports.writeStream.queryName("hot_items_text").outputMode("append").format("text").partitionBy("hour")
+        .option("path", output_path).option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def order_results_stream(
     lines: DataFrame, limit_ms: int = PAY_LIMIT_MS, decode_mode: str = SKIP, delay: str = WATERMARK_DELAY
 ) -> DataFrame:
