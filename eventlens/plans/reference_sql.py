@@ -494,6 +494,23 @@ SELECT file_name, line_no, order_id, 1::BIGINT AS revision,
 UNION ALL
 SELECT file_name, line_no, order_id, 2, 'payed successfully' FROM creates WHERE paid AND NOT in_time"""
 
+DAILY_REPORT_SQL = f"""WITH {PARSED_BEHAVIOR_CTE}, {PARSED_ORDERS_CTE}, {DECODED_REGISTRATIONS_CTE}, {DECODED_BOOKS_CTE},
+once AS (SELECT DISTINCT user_id, item_id, type_id, behavior, event_ms FROM decoded_behavior),
+events AS (
+  SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, behavior AS kind, user_id AS id FROM once
+  UNION ALL SELECT CAST(epoch_ms(event_ms) AS DATE), 'order ' || event_type, order_id FROM decoded_orders
+  UNION ALL SELECT CAST(epoch_ms(create_time) AS DATE), 'account', id FROM decoded_registrations
+  UNION ALL SELECT CAST(epoch_ms(create_time) AS DATE), 'book ' || coalesce(behavior, ''), user_id FROM decoded_books
+)
+SELECT day AS report_day, count(*) FILTER (WHERE kind = 'pv') AS page_views,
+       count(DISTINCT id) FILTER (WHERE kind NOT LIKE 'order %' AND kind NOT LIKE 'book %' AND kind <> 'account') AS active_users,
+       count(DISTINCT id) FILTER (WHERE kind = 'buy') AS buyers,
+       count(DISTINCT id) FILTER (WHERE kind = 'order create') AS orders_created,
+       count(DISTINCT id) FILTER (WHERE kind = 'order pay') AS orders_paid,
+       count(DISTINCT id) FILTER (WHERE kind = 'account') AS new_accounts,
+       count(*) FILTER (WHERE kind = 'book thumbs') AS book_thumbs
+FROM events WHERE day IS NOT NULL GROUP BY day"""
+
 BY_QUERY: dict[str, str] = {
     "decode_behavior_lines": DECODE_BEHAVIOR_LINES_SQL,
     "behavior_line_rejects": BEHAVIOR_LINE_REJECTS_SQL,
@@ -537,6 +554,7 @@ BY_QUERY: dict[str, str] = {
     "order_reconciliation_job": ORDER_RECONCILIATION_SQL,
     "order_late_pays": ORDER_LATE_PAYS_SQL,
     "order_timeout_corrections_job": ORDER_TIMEOUT_CORRECTIONS_SQL,
+    "daily_report_job": DAILY_REPORT_SQL,
     "cart_reminder_job": CART_REMINDERS_SQL,
     "bought_together_job": BOUGHT_TOGETHER_SQL,
 }

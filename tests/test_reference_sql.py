@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventlens.plans import activity, baskets, behavior, books, orders, registrations, topics, users, words
+from eventlens.plans import activity, baskets, behavior, books, daily, orders, registrations, topics, users, words
 from eventlens.plans.reference_sql import BY_QUERY
 from tests.compare import assert_same_rows
 
@@ -51,6 +51,7 @@ QUERIES = {
     "order_reconciliation_job": orders.order_reconciliation_job,
     "order_late_pays": orders.order_late_pays,
     "order_timeout_corrections_job": orders.order_timeout_corrections_job,
+    "daily_report_job": daily.daily_report_job,
     "cart_reminder_job": activity.cart_reminder_job,
     "bought_together_job": baskets.bought_together_job,
 }
