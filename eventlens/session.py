@@ -13,11 +13,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage that every executor can reach, so
     lineage cuts and stream state survive the loss of an executor. When the
-    setting is absent (a local session, as in tests) a fresh private folder is
-    made and recorded in the session so later calls agree.
+    setting is absent a local session, as in tests, gets a fresh private folder,
+    recorded in the session so later calls agree; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
