@@ -6,20 +6,30 @@ up, but never no to one that was.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def mark(rows: DataFrame, column: str, bits: int) -> np.ndarray:
     """A bitmap of ``2**bits`` bits with the top bits of a 64-bit hash column marked."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, marks = (batch.column(c).to_numpy().tobytes() for c in ("word", "bits"))
+            yield pa.RecordBatch.from_arrays([pa.array([word], pa.binary()), pa.array([marks], pa.binary())], ["word", "bits"])
+
     words = (
-        rows.groupBy(F.shiftrightunsigned(column, 64 - bits + 6).alias("word"))
+        rows.groupBy(F.shiftrightunsigned(column, 64 - bits + 6).cast("int").alias("word"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) % 64 as int))")).alias("bits"))
-        .toPandas()  # at most 2**(bits - 6) rows
+        .mapInArrow(pack, "word binary, bits binary")
     )
     bitmap = np.zeros(1 << (bits - 6), np.uint64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    for word, marks in words.collect():  # 12 bytes for each of at most 2**(bits - 6) words
+        bitmap[np.frombuffer(word, np.int32)] = np.frombuffer(marks, np.uint64)
     return bitmap
 
 

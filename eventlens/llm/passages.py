@@ -4,7 +4,7 @@ Comparing every window of every text takes one row per word or byte. Instead
 each window picks the smallest hash among its short grams, its anchor. Equal
 windows pick alike, so only windows whose anchor occurs elsewhere can repeat:
 
-1. count anchors over all texts, and mark those that recur in a bitmap of fixed
+1. count anchors over all texts, and mark those that recur in a bitmap of bounded
    size, small enough to send to every task whatever the corpus;
 2. cut out the stretches of text around marked anchors and deal them to shards
    by anchor, so that equal windows meet in one shard;
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bitmap import mark, marked
 from eventlens.llm.lineage import written_once
-from eventlens.llm.rolling import Runs, Words, byte_values, text_blocks, text_bytes
+from eventlens.llm.rolling import Runs, Words, byte_values, mix, text_blocks, text_bytes
 
-BITMAP_BITS = 27
+BITMAP_BITS = range(20, 31)
+"""Recurring anchors are marked in a bitmap of 32 bits each or more, from 128 kB to 128 MB."""
 SHARD_BYTES = 4 << 20
 """Text that one shard compares, on average. Sorting its suffixes takes about 60 times as much memory."""
 
@@ -81,7 +82,8 @@ def anchored_runs(unit: Unit, values: np.ndarray, first: np.ndarray) -> tuple[np
     heads = np.flatnonzero(np.r_[True, changes])
     starts = windows[heads]
     stops = windows[np.r_[heads[1:], len(windows)] - 1] + 1
-    return least[starts], starts, stops, np.searchsorted(first, starts, "right") - 1
+    # The smallest hashes crowd at the low end; mixed again, they fill a bitmap evenly.
+    return mix(least[starts]), starts, stops, np.searchsorted(first, starts, "right") - 1
 
 
 def _recurring(texts: DataFrame, unit: Unit) -> DataFrame:
@@ -223,8 +225,8 @@ def repeated_spans(documents: DataFrame, unit: Unit, classify: Classify) -> Data
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     recurring = written_once(_recurring(texts, unit))
-    bitmap = mark(recurring, "anchor", BITMAP_BITS)
-    uses = recurring.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    anchors, uses = recurring.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bitmap = mark(recurring, "anchor", min(max(anchors.bit_length() + 5, BITMAP_BITS[0]), BITMAP_BITS[-1]))
     size = uses * 2 * unit.length * (7 if unit.words else 1)
     shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     dealt = _stretches(texts, unit, bitmap).repartition(shards, "anchor").sortWithinPartitions(F.col("piece").isNull())

@@ -13,7 +13,7 @@ from eventlens.llm import (
     decontaminate, duplicates, language, line_dedup, mixture, near_duplicates, repetition, sharding, token_counts,
 )
 from eventlens.llm.components import connected
-from eventlens.llm.passages import Unit, hashed_windows
+from eventlens.llm.passages import Unit, anchored_runs, hashed_windows
 from eventlens.llm.phrases import located_phrases
 from eventlens.llm.suffixes import sorted_suffixes, suffix_windows
 
@@ -96,6 +96,14 @@ def test_repeats_inside_a_text(documents, texts):
     assert got[7].longest_repeat == 158 and got[17].kept
 
 
+def test_anchors_spread_over_a_bitmap():
+    """Anchors that crowd in one part of the bitmap fill it, and texts without repeats are compared too."""
+    values = np.random.default_rng(4).integers(1, 1 << 63, 50_000, np.uint64)
+    anchors, *_ = anchored_runs(Unit(words=False, length=100, gram=20, within=True), values, np.array([0, len(values)]))
+    parts = np.bincount((anchors >> np.uint64(61)).astype(np.int64), minlength=8)
+    assert parts.min() > len(anchors) / 16
+
+
 def test_stuttered_words_are_not_kept(spark):
     """Words said six times in a row repeat no 8-word run. The texts are made up for the test."""
     words = [f"w{i}" for i in range(60)]
