@@ -4,7 +4,7 @@ All n-grams have one global order. Two sets that are similar enough share one
 of the first few n-grams of either, so those are the only ones compared across
 documents. Candidates are then verified by vertical partitions: the order is
 cut into fragments, each fragment counts its part of a pair's overlap, and the
-parts are summed.
+parts are summed. Texts with equal sets take part once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 FRAGMENT_BITS = 3
 WANTED_BITS = 26
-RECURRING_BITS = range(20, 31)
-"""Recurring n-grams are marked in a bitmap of 16 bits each, from 128 kB to 128 MB."""
+BITMAP_BITS = range(20, 31)
+"""Recurring n-grams and texts to compare are marked in bitmaps of 16 bits each, from 128 kB to 128 MB."""
 
 
 def _shingles(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,17 +54,35 @@ def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return Runs(hashes).hashes(first[:-1], first[1:]).view(np.int64)
 
 
+def _bits(marks: int) -> int:
+    return min(max(marks.bit_length() + 4, BITMAP_BITS[0]), BITMAP_BITS[-1])
+
+
+def _leads(members: DataFrame) -> Broadcast:
+    """A bitmap of one document for each set, by the hash of its id."""
+    first = members.groupBy("set_id").agg(F.min(F.xxhash64("doc_id")).alias("id_hash"))
+    return members.sparkSession.sparkContext.broadcast(mark(first, "id_hash", _bits(members.count())))
+
+
+def _distinct_blocks(batches: Iterator[pa.RecordBatch], leads: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts without those whose set another text stands for; a few of them may remain."""
+    for block in text_blocks(batches):
+        block = block.filter(pa.array(marked(leads.value, block.column("id_hash").to_numpy())))
+        if block.num_rows:
+            yield block
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """Order of magnitude of how many documents hold an n-gram, by hashed cell, over all documents."""
+def _frequencies(texts: DataFrame, leads: Broadcast, n: int) -> np.ndarray:
+    """Order of magnitude of how many sets hold an n-gram, by hashed cell, over all documents."""
     size = (1 << SKETCH_BITS) // SKETCH_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for block in text_blocks(batches):
+        for block in _distinct_blocks(batches, leads):
             counts += np.bincount(_cells(_shingles(block.column("text"), n)[0]), minlength=len(counts))
         small = np.minimum(counts, 0xFFFF_FFFF).astype(np.uint32)
         parts = [small[i * size : (i + 1) * size].tobytes() for i in range(SKETCH_PARTS)]
@@ -74,24 +93,27 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
         levels = np.ceil(np.log2(total + 1)).astype(np.uint8)
         return pa.table({"part": table.column("part")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
-    parts = texts.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary")
+    parts = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary")
     levels = np.zeros(1 << SKETCH_BITS, np.uint8)
     for part, found in parts.collect():  # SKETCH_PARTS rows, 1 MB together
         levels[part * size : (part + 1) * size] = np.frombuffer(found, np.uint8)
     return levels
 
 
-def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray, recurring: np.ndarray | None = None) -> DataFrame:
+def _prefixes(
+    texts: DataFrame, leads: Broadcast, n: int, percent: int, levels: np.ndarray, recurring: np.ndarray | None = None
+) -> DataFrame:
     """The first n-grams of each set in the global order, rare ones first; only marked ones if ``recurring`` is given.
 
     ``heat`` is high for sets whose first n-grams are frequent ones: the text
     that a group of near copies has in common, not the changes of each copy.
+    ``shared`` counts the rows of the set from this one on.
     """
     shared = texts.sparkSession.sparkContext.broadcast((levels, recurring))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, recurring = shared.value
-        for block in text_blocks(batches):
+        for block in _distinct_blocks(batches, leads):
             hashes, first = _shingles(block.column("text"), n)
             ids, sizes = _set_ids(hashes, first), np.diff(first)
             chosen = np.zeros(len(ids), bool)
@@ -106,24 +128,23 @@ def _prefixes(texts: DataFrame, n: int, percent: int, levels: np.ndarray, recurr
             keep = order[early]
             own = owner[keep]
             heat = np.bincount(own, level[keep], len(ids)) / np.maximum(length, 1)
-            place = place[early]
             if recurring is not None:
                 again = marked(recurring, hashes[keep])
-                keep, own, place = keep[again], own[again], place[again]
+                keep, own = keep[again], own[again]
+            left = np.searchsorted(own, own, "right") - np.arange(len(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(place)],
-                ["gram", "set_id", "size", "heat", "place"],
+                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(left)],
+                ["gram", "set_id", "size", "heat", "shared"],
             )
 
-    return texts.select("text").mapInArrow(cut, "gram long, set_id long, size long, heat double, place long")
+    return texts.mapInArrow(cut, "gram long, set_id long, size long, heat double, shared long")
 
 
-def _recurring(texts: DataFrame, n: int, percent: int, levels: np.ndarray) -> np.ndarray:
+def _recurring(texts: DataFrame, leads: Broadcast, n: int, percent: int, levels: np.ndarray) -> np.ndarray:
     """A bitmap of the first n-grams that several sets have; all others match nothing and stay where they are."""
-    sets = _prefixes(texts, n, percent, levels).groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    several = written_once(sets.where("low < high").select("gram"))
-    bits = several.count().bit_length() + 4
-    return mark(several, "gram", min(max(bits, RECURRING_BITS[0]), RECURRING_BITS[-1]))
+    held = _prefixes(texts, leads, n, percent, levels).groupBy("gram").agg(F.count("*").alias("sets"))
+    several = written_once(held.where("sets > 1").select("gram"))
+    return mark(several, "gram", _bits(several.count()))
 
 
 def _fits(percent: int) -> Column:
@@ -131,8 +152,8 @@ def _fits(percent: int) -> Column:
 
     Apart from the first n-grams that both have, at most ``percent`` of one
     set's n-grams can be common. ``x_shared`` counts the first n-grams of ``x``,
-    from the one at hand on, that any other set has among its own. A similar
-    pair passes at the first n-gram it has in common.
+    from the one at hand on, that any other set has among its own, or more. A
+    similar pair passes at the first n-gram it has in common.
     """
     small, large = F.least("x_size", "y_size"), F.greatest("x_size", "y_size")
     most = F.least("x_shared", "y_shared") + F.ceil(percent * large / 100) - 1
@@ -150,13 +171,13 @@ def _pairs(rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(texts: DataFrame, leads: Broadcast, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs whose overlap, counted by fragment and summed, reaches the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     shared = texts.sparkSession.sparkContext.broadcast(mark(wanted, "set_id", WANTED_BITS))
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in _distinct_blocks(batches, leads):
             hashes, first = _shingles(block.column("text"), n)
             ids = _set_ids(hashes, first)
             known = marked(shared.value, ids)
@@ -175,7 +196,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
                 ["set_id", "fragment", "grams"],
             )
 
-    parts = texts.select("text").mapInArrow(fragments, "set_id long, fragment int, grams array<long>")
+    parts = texts.mapInArrow(fragments, "set_id long, fragment int, grams array<long>")
     parts = parts.dropDuplicates(["set_id", "fragment"])
     left = parts.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = parts.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("b_grams"))
@@ -200,7 +221,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     other components, so no link between components is lost, and no group of
     near copies is expanded into all its pairs.
     """
-    texts = documents.select("text").where("text IS NOT NULL")
+    texts = documents.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("id_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -214,24 +235,24 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     members = written_once(
         documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, set_id long, n_shingles long")
     )
-    levels = _frequencies(texts, n)
-    prefixes = _prefixes(texts, n, percent, levels, _recurring(texts, n, percent, levels))
-    shared = (
-        prefixes.groupBy("gram")
-        .agg(F.max(F.struct("heat", "size", "set_id")).alias("hub"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .where("low < high").select("gram", "hub")
-    )
+    leads = _leads(members)
+    levels = _frequencies(texts, leads, n)
+    prefixes = _prefixes(texts, leads, n, percent, levels, _recurring(texts, leads, n, percent, levels))
+    bucket = Window.partitionBy("gram")
     buckets = written_once(
-        prefixes.join(shared, "gram")
-        .select("gram", "set_id", "size", "place", F.col("hub.set_id").alias("hub")).distinct()
+        prefixes.repartition("gram").distinct()
+        .select(
+            "gram", "set_id", "size", "shared", F.max(F.struct("heat", "size", "set_id", "shared")).over(bucket).alias("hub"),
+            F.min("set_id").over(bucket).alias("low"), F.max("set_id").over(bucket).alias("high"),
+        )
+        .where("low < high")
+        .selectExpr("gram", "set_id", "size", "shared", "hub.set_id hub", "hub.size hub_size", "hub.shared hub_shared")
     )
-    from_here = Window.partitionBy("set_id").orderBy(F.desc("place"))
-    buckets = written_once(buckets.withColumn("shared", F.row_number().over(from_here)))
-    hubs = buckets.where("set_id = hub").selectExpr("gram", "set_id y", "size y_size", "shared y_shared")
-    stars = written_once(
-        _pairs(buckets.selectExpr("gram", "set_id x", "size x_size", "shared x_shared").join(hubs, "gram").where(_fits(percent)))
+    to_hub = buckets.selectExpr(
+        "set_id x", "size x_size", "shared x_shared", "hub y", "hub_size y_size", "hub_shared y_shared"
     )
-    links = written_once(_linked(texts, stars, n, percent))
+    stars = written_once(_pairs(to_hub.where(_fits(percent))))
+    links = written_once(_linked(texts, leads, stars, n, percent))
     groups = connected(links)
     label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
     labelled = written_once(
@@ -245,7 +266,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     others = labelled.selectExpr("gram", "set_id y", "size y_size", "shared y_shared", "own y_own")
     meeting = apart.join(others, "gram").where(F.expr("x_own != y_own") & _fits(percent))
     across = _pairs(meeting).join(stars, ["a", "b"], "left_anti")
-    more = _linked(texts, written_once(across), n, percent)
+    more = _linked(texts, leads, written_once(across), n, percent)
     groups = connected(written_once(links.union(more)))
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles",

@@ -153,6 +153,16 @@ def test_near_duplicates(documents, texts):
     assert got[2][1] == got[3][1] == 1 and got[13][1] == 12
 
 
+def test_copies_are_compared_once(spark, texts):
+    """Equal texts in many partitions send the n-grams of one of them."""
+    copies = spark.createDataFrame([(i, texts[1]) for i in range(20)], "doc_id long, text string").repartition(4)
+    members = copies.selectExpr("doc_id", "7L AS set_id")
+    hashed = copies.select("text", F.xxhash64("doc_id").alias("id_hash"))
+    levels = np.zeros(1 << near_duplicates.SKETCH_BITS, np.uint8)
+    sent = near_duplicates._prefixes(hashed, near_duplicates._leads(members), 4, 85, levels)
+    assert 0 < sent.count() == sent.select("gram").distinct().count()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 90)], "a long, b long")
     assert {r.node: r.component for r in connected(links).collect()} == {i: 0 for i in range(41)} | {90: 90, 100: 90}
