@@ -152,12 +152,13 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
     ``keep`` names columns to pass on besides ``doc_id``.
     """
     passed = ["doc_id", *keep]
+    seen_text = f"kept_{passed.index('text')}" if "text" in passed else "seen_text"  # a kept text travels once
     shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size per language
     names = pa.array([*model.languages, UNKNOWN])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "seen_text"):
-            counts = gram_counts(block.column("seen_text"))
+        for block in text_blocks(batches, seen_text):
+            counts = gram_counts(block.column(seen_text))
             best, score = shared.value.nearest(counts)
             letters = np.asarray(block.column("letters").to_numpy(zero_copy_only=False), bool)
             unknown = ~letters | (best < 0)
@@ -173,8 +174,7 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
                 [*passed, "lang_pred", "score", "rejected"],
             )
 
-    seen = documents.select(
-        *(F.col(c).alias(f"kept_{i}") for i, c in enumerate(passed)), F.col("text").alias("seen_text"), has_letter().alias("letters")
-    )
+    own = [] if "text" in passed else [F.col("text").alias(seen_text)]
+    seen = documents.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(passed)), *own, has_letter().alias("letters"))
     types = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in passed)
     return seen.mapInArrow(predict, f"{types}, lang_pred string, score double, rejected boolean")

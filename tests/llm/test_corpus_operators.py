@@ -180,6 +180,13 @@ def test_languages(spark, documents):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_a_kept_text_travels_once(documents):
+    """Texts are the bulk of a batch; a second copy doubles the memory of each task."""
+    kept = language.identify(documents, language.fit(documents), ("text",))
+    assert len(re.findall(r"text#\d+ AS", kept._jdf.queryExecution().analyzed().toString())) == 1
+    assert {r.doc_id: r.text for r in kept.collect()} == {r.doc_id: r.text for r in documents.collect()}
+
+
 def test_mixture_meets_its_targets(documents, texts):
     mixed = mixture.mix_sources(documents)
     rows = mixture.words_taken(mixed).collect()
