@@ -9,7 +9,7 @@ parts are summed. Texts with equal sets take part once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from eventlens.llm.bitmap import mark, marked
 from eventlens.llm.components import connected
 from eventlens.llm.lineage import written_once
-from eventlens.llm.rolling import Runs, Words, mix, text_blocks
+from eventlens.llm.rolling import Runs, Words, text_blocks
 
-SKETCH_BITS = 20
-"""The frequency sketch has 2**20 cells, whatever the input, and goes to every task."""
-SKETCH_PARTS = 64
+SKETCH_BITS = 25
+"""The frequency sketch grows with the n-grams, up to 2**25 cells of a byte, and goes to every task."""
+PART_BITS = range(4, 15)
+PART_GRAMS = 1 << 21
+"""N-grams are counted by hash range, about so many in each."""
 FRAGMENT_BITS = 3
 WANTED_BITS = 26
 BITMAP_BITS = range(20, 31)
@@ -54,8 +56,12 @@ def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return Runs(hashes).hashes(first[:-1], first[1:]).view(np.int64)
 
 
+def _within(bits: int, limits: range) -> int:
+    return min(max(bits, limits[0]), limits[-1])
+
+
 def _bits(marks: int) -> int:
-    return min(max(marks.bit_length() + 4, BITMAP_BITS[0]), BITMAP_BITS[-1])
+    return _within(marks.bit_length() + 4, BITMAP_BITS)
 
 
 def _leads(members: DataFrame) -> Broadcast:
@@ -72,38 +78,86 @@ def _distinct_blocks(batches: Iterator[pa.RecordBatch], leads: Broadcast) -> Ite
             yield block
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _counted(
+    texts: DataFrame, leads: Broadcast, part_bits: int,
+    choose: Callable[[pa.RecordBatch], np.ndarray], sum_up: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Count the n-grams that ``choose`` takes from each block of texts; what ``sum_up`` makes of each hash range, end to end.
 
+    Each block sends a range its distinct n-grams, as the 32 hash bits after
+    the range's own, and their counts, so no n-gram is too common for a task.
+    """
 
-def _frequencies(texts: DataFrame, leads: Broadcast, n: int) -> np.ndarray:
-    """Order of magnitude of how many sets hold an n-gram, by hashed cell, over all documents."""
-    size = (1 << SKETCH_BITS) // SKETCH_PARTS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _distinct_blocks(batches, leads):
-            counts += np.bincount(_cells(_shingles(block.column("text"), n)[0]), minlength=len(counts))
-        small = np.minimum(counts, 0xFFFF_FFFF).astype(np.uint32)
-        parts = [small[i * size : (i + 1) * size].tobytes() for i in range(SKETCH_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+            grams, counts = np.unique(choose(block), return_counts=True)
+            cuts = np.searchsorted(grams >> np.uint64(64 - part_bits), np.arange((1 << part_bits) + 1))
+            rest = (grams << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
+            parts, counts = np.flatnonzero(np.diff(cuts)), counts.astype(np.uint32)
+            cut = lambda values: pa.array([values[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), cut(rest), cut(counts)], ["part", "grams", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for c in table.column("counts"))
-        levels = np.ceil(np.log2(total + 1)).astype(np.uint8)
-        return pa.table({"part": table.column("part")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+        grams, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("grams", "counts"))
+        order = np.argsort(grams)
+        grams = grams[order]
+        fresh = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+        found = sum_up(grams[fresh], np.add.reduceat(counts[order].astype(np.int64), fresh))
+        return pa.table({"part": table.column("part")[:1], "found": pa.array([found.tobytes()], pa.binary())})
+
+    packed = texts.mapInArrow(pack, "part int, grams binary, counts binary")
+    nothing = sum_up(np.empty(0, np.uint32), np.empty(0, np.int64))
+    whole = np.tile(nothing, 1 << part_bits)
+    for part, found in packed.groupBy("part").applyInArrow(add, "part int, found binary").collect():
+        whole[part * len(nothing) : (part + 1) * len(nothing)] = np.frombuffer(found, nothing.dtype)
+    return whole
+
+
+def _frequencies(texts: DataFrame, leads: Broadcast, n: int, grams: int, part_bits: int) -> np.ndarray:
+    """Order of magnitude of how many sets hold an n-gram, by the top bits of its hash; 0 for rare ones.
+
+    Only the most frequent n-grams of each hash range enter the sketch, for an
+    eighth of its cells. The many rare ones would fill it up as the input grows.
+    """
+    bits = max(min(grams.bit_length() - 4, SKETCH_BITS), part_bits)
+
+    def rate(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        cells = np.zeros(1 << (bits - part_bits), np.uint8)
+        levels = np.ceil(np.log2(counts + 1)).astype(np.uint8)
+        above = len(levels) - np.cumsum(np.bincount(levels, minlength=65))
+        often = levels > max(int(np.argmax(above <= len(cells) // 8)), 1)
+        np.maximum.at(cells, found[often].astype(np.int64) >> (32 - bits + part_bits), levels[often])
+        return cells
+
+    return _counted(texts, leads, part_bits, lambda block: _shingles(block.column("text"), n)[0], rate)
 
-    parts = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary")
-    levels = np.zeros(1 << SKETCH_BITS, np.uint8)
-    for part, found in parts.collect():  # SKETCH_PARTS rows, 1 MB together
-        levels[part * size : (part + 1) * size] = np.frombuffer(found, np.uint8)
-    return levels
+
+def _first_grams(
+    block: pa.RecordBatch, n: int, percent: int, levels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first n-grams of each set in the global order, rare ones first, and the text of each.
+
+    Also the id, size and heat of each text's set.
+    """
+    hashes, first = _shingles(block.column("text"), n)
+    ids, sizes = _set_ids(hashes, first), np.diff(first)
+    chosen = np.zeros(len(ids), bool)
+    chosen[np.unique(ids, return_index=True)[1]] = True
+    chosen &= sizes > 0
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    level = levels[hashes >> np.uint64(65 - len(levels).bit_length())]
+    order = np.lexsort((hashes, level, owner))
+    length = np.where(chosen, sizes - -(-percent * sizes // 100) + 1, 0)
+    place = np.arange(len(hashes)) - first[owner]
+    keep = order[place < length[owner]]
+    own = owner[keep]
+    return hashes[keep], own, ids, sizes, np.bincount(own, level[keep], len(ids)) / np.maximum(length, 1)
 
 
 def _prefixes(
     texts: DataFrame, leads: Broadcast, n: int, percent: int, levels: np.ndarray, recurring: np.ndarray | None = None
 ) -> DataFrame:
-    """The first n-grams of each set in the global order, rare ones first; only marked ones if ``recurring`` is given.
+    """The first n-grams of each set in the global order; only marked ones if ``recurring`` is given.
 
     ``heat`` is high for sets whose first n-grams are frequent ones: the text
     that a group of near copies has in common, not the changes of each copy.
@@ -114,37 +168,32 @@ def _prefixes(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, recurring = shared.value
         for block in _distinct_blocks(batches, leads):
-            hashes, first = _shingles(block.column("text"), n)
-            ids, sizes = _set_ids(hashes, first), np.diff(first)
-            chosen = np.zeros(len(ids), bool)
-            chosen[np.unique(ids, return_index=True)[1]] = True
-            chosen &= sizes > 0
-            owner = np.repeat(np.arange(len(ids)), sizes)
-            level = levels[_cells(hashes)]
-            order = np.lexsort((hashes, level, owner))
-            length = np.where(chosen, sizes - -(-percent * sizes // 100) + 1, 0)
-            place = np.arange(len(hashes)) - first[owner]
-            early = place < length[owner]
-            keep = order[early]
-            own = owner[keep]
-            heat = np.bincount(own, level[keep], len(ids)) / np.maximum(length, 1)
+            grams, own, ids, sizes, heat = _first_grams(block, n, percent, levels)
             if recurring is not None:
-                again = marked(recurring, hashes[keep])
-                keep, own = keep[again], own[again]
+                again = marked(recurring, grams)
+                grams, own = grams[again], own[again]
             left = np.searchsorted(own, own, "right") - np.arange(len(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[keep].view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(left)],
+                [pa.array(grams.view(np.int64)), pa.array(ids[own]), pa.array(sizes[own]), pa.array(heat[own]), pa.array(left)],
                 ["gram", "set_id", "size", "heat", "shared"],
             )
 
     return texts.mapInArrow(cut, "gram long, set_id long, size long, heat double, shared long")
 
 
-def _recurring(texts: DataFrame, leads: Broadcast, n: int, percent: int, levels: np.ndarray) -> np.ndarray:
+def _recurring(
+    texts: DataFrame, leads: Broadcast, n: int, percent: int, levels: np.ndarray, grams: int, part_bits: int
+) -> np.ndarray:
     """A bitmap of the first n-grams that several sets have; all others match nothing and stay where they are."""
-    held = _prefixes(texts, leads, n, percent, levels).groupBy("gram").agg(F.count("*").alias("sets"))
-    several = written_once(held.where("sets > 1").select("gram"))
-    return mark(several, "gram", _bits(several.count()))
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
+    bits = _within((grams * (100 - percent) // 100).bit_length() + 1, BITMAP_BITS)
+
+    def mark_several(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        places = np.zeros(1 << (bits - part_bits), bool)
+        places[found[counts > 1].astype(np.int64) >> (32 - bits + part_bits)] = True
+        return np.packbits(places, bitorder="little").view(np.uint64)
+
+    return _counted(texts, leads, part_bits, lambda block: _first_grams(block, n, percent, shared.value)[0], mark_several)
 
 
 def _fits(percent: int) -> Column:
@@ -236,8 +285,11 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
         documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, set_id long, n_shingles long")
     )
     leads = _leads(members)
-    levels = _frequencies(texts, leads, n)
-    prefixes = _prefixes(texts, leads, n, percent, levels, _recurring(texts, leads, n, percent, levels))
+    grams = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    part_bits = _within((grams // PART_GRAMS).bit_length(), PART_BITS)
+    levels = _frequencies(texts, leads, n, grams, part_bits)
+    recurring = _recurring(texts, leads, n, percent, levels, grams, part_bits)
+    prefixes = _prefixes(texts, leads, n, percent, levels, recurring)
     bucket = Window.partitionBy("gram")
     buckets = written_once(
         prefixes.repartition("gram").distinct()

@@ -163,6 +163,18 @@ def test_copies_are_compared_once(spark, texts):
     assert 0 < sent.count() == sent.select("gram").distinct().count()
 
 
+def test_rare_ngrams_do_not_fill_the_frequency_sketch(spark):
+    """Of invented texts that have only a passage in common, its n-grams alone count as frequent."""
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(200)) + " " + passage) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    leads = near_duplicates._leads(docs.selectExpr("doc_id", "doc_id AS set_id"))
+    hashed = docs.select("text", F.xxhash64("doc_id").alias("id_hash"))
+    levels = near_duplicates._frequencies(hashed, leads, 4, 40 * 217, 4)
+    assert 0 < np.count_nonzero(levels) <= 17
+    assert set(levels[levels > 0]) == {6}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 90)], "a long, b long")
     assert {r.node: r.component for r in connected(links).collect()} == {i: 0 for i in range(41)} | {90: 90, 100: 90}
