@@ -9,12 +9,14 @@ every row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import MAX_MILLIS
 from eventlens.operators.ranking import top_n_per_group
 from eventlens.plans.behavior import HOT_N, HOT_SLIDE_MS, HOT_WINDOW_MS, VIEW
 from eventlens.plans.registrations import REGISTER_WINDOW_MS
+from eventlens.session import checkpoint_root
 from eventlens.sources.lines import parse_behavior_lines
 from eventlens.sources.messages import decode_registrations
 from eventlens.sources.tables import read_table
@@ -38,26 +40,54 @@ def log_arrival_seconds(file_name: Column) -> Column:
     return F.unix_date(day).cast("long") * F.lit(86_400) + hour * F.lit(HOUR_SECONDS)
 
 
+def _newest_before(events: DataFrame, slice_no: Column) -> DataFrame:
+    """For every arrival slice (``slice``) the latest event time that earlier slices hold (``newest``)."""
+    checkpoint_root(events.sparkSession)
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    latest = events.groupBy(slice_no.alias("slice")).agg(F.max("ts").alias("latest"))
+    return latest.select("slice", F.max("latest").over(earlier).alias("newest")).checkpoint()  # every micro-batch reads it
+
+
 def hot_items_with_late_drops(spark: SparkSession, data_dir: str, slice_hours: int = 12) -> DataFrame:
     """Top three viewed items per sliding hour window as a live job ends up with them.
 
     The behaviour log is replayed in arrival order, ``slice_hours`` hours of
     log files per micro-batch.
+
+    A row at least as new as all before its slice is ahead of the watermark, so
+    none of its windows drops it. Such rows are counted once, in the window
+    that ends first, and spread over the others after the replay. Only older
+    rows are counted window by window, as any of those may have closed.
     """
     raw = read_table(spark, data_dir, "behavior_log")
     slice_no = _slice_numbers(log_arrival_seconds(F.col("file_name")), slice_hours * HOUR_SECONDS)
+    newest = _newest_before(parse_behavior_lines(raw).rows(columns=("file_name", "ts")), slice_no)
 
     def build(lines: DataFrame) -> DataFrame:
         events = parse_behavior_lines(lines).rows().withWatermark("ts", WATERMARK_DELAY)
         win = F.window("ts", f"{HOT_WINDOW_MS} milliseconds", f"{HOT_SLIDE_MS} milliseconds")
-        counts = events.groupBy(win.alias("window"), "item_id").agg(
+        placed = (
+            events.withColumn("slice", slice_no).join(F.broadcast(newest), "slice", "left")
+            .select("ts", "item_id", "behavior", F.coalesce(F.col("ts") < F.col("newest"), F.lit(False)).alias("older"))
+            .withColumn("window", win)
+        )
+        ends_first = F.unix_millis("window.end") - F.unix_millis("ts") <= HOT_SLIDE_MS
+        counts = placed.where(F.col("older") | ends_first).groupBy("window", "item_id", "older").agg(
             F.count_if(F.col("behavior") == VIEW).alias("view_count")
         )
-        return counts.select(F.col("window.end").alias("window_end"), "item_id", "view_count")
-
-    final = replay_updates(spark, raw, slice_no, build, ["window_end", "item_id"], "hot_items_late_drops")
+        return counts.select(F.col("window.end").alias("window_end"), "item_id", "older", "view_count")
+
+    final = replay_updates(spark, raw, slice_no, build, ["window_end", "item_id", "older"], "hot_items_late_drops")
+    later = F.when(F.col("older"), 0).otherwise(HOT_WINDOW_MS // HOT_SLIDE_MS - 1)
+    ends = F.transform(F.sequence(F.lit(0), later), lambda k: F.unix_millis("window_end") + k * F.lit(HOT_SLIDE_MS))
+    by_item = final.where(F.col("view_count") > 0).repartition("item_id")  # so that spread counts meet without a shuffle
+    spread = by_item.select(F.explode(ends).alias("end_ms"), "item_id", "view_count")
+    counts = (
+        spread.where(F.col("end_ms") <= MAX_MILLIS).groupBy("end_ms", "item_id").agg(F.sum("view_count").alias("view_count"))
+        .select(F.timestamp_millis("end_ms").alias("window_end"), "item_id", "view_count")
+    )
     ranked = top_n_per_group(
-        final.where(F.col("view_count") > 0),
+        counts,
         ["window_end"],
         [F.col("view_count").desc(), F.col("item_id").asc()],
         HOT_N,

@@ -1,6 +1,7 @@
 """Replaying a table slice by slice through a live job: late rows drop, on-time results stay."""
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -40,3 +41,28 @@ def test_registration_replay_never_exceeds_batch(spark, data_root):
     joined = live.alias("l").join(batch.alias("b"), ["start_time", "end_time"])
     assert joined.count() == live.count()
     assert joined.where(F.col("l.user_count") > F.col("b.user_count")).count() == 0
+
+
+def test_hot_items_replay_counts_on_time_views_once(spark, tmp_path, monkeypatch):
+    """A late view is lost to closed windows only; an on-time one takes a single count for all its twelve windows."""
+    views = [  # made up: arrival hour, item, time of the view
+        ("dt=2023-05-08/hr=01", 1, "2023-05-08 01:02:00"),
+        ("dt=2023-05-08/hr=12", 1, "2023-05-08 12:33:00"),
+        ("dt=2023-05-09/hr=00", 2, "2023-05-09 00:10:00"),
+        ("dt=2023-05-09/hr=12", 1, "2023-05-08 12:01:00"),
+    ]
+    at = lambda text: datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    lines = [(f"behavior/{hour}/a.log", 1, f"7,{item},1,pv,{int(at(time).timestamp() * 1000)}") for hour, item, time in views]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/behavior_log.parquet")
+    replays = []
+    monkeypatch.setattr(late_drops, "replay_updates", lambda *args: replays.append(replay_updates(*args)) or replays[-1])
+    found = late_drops.hot_items_with_late_drops(spark, str(tmp_path)).select(F.unix_seconds("window_end"), "item_id", "view_count").collect()
+
+    def ends(first, last):
+        return range(int(at(first).timestamp()), int(at(last).timestamp()) + 1, 300)
+
+    expected = {(end, 1): 1 for end in [*ends("2023-05-08 01:05:00", "2023-05-08 02:00:00"), *ends("2023-05-08 12:35:00", "2023-05-08 13:30:00")]}
+    expected |= {(end, 1): 2 for end in ends("2023-05-08 12:35:00", "2023-05-08 13:00:00")}
+    expected |= {(end, 2): 1 for end in ends("2023-05-09 00:15:00", "2023-05-09 01:10:00")}
+    assert {(end, item): n for end, item, n in found} == expected
+    assert replays[0].count() == 3 + 6  # three views on time, and the late one in six open windows
