@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.rolling import mix, text_blocks, text_bytes
+from eventlens.llm.rolling import SMALL_BLOCK_BYTES, mix, text_blocks, text_bytes
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -94,7 +94,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, found = 0, np.zeros(DIMENSIONS, np.int64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=SMALL_BLOCK_BYTES):
             total += block.num_rows
             found += (gram_counts(block.column("text")) > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays(
@@ -114,7 +114,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     )
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=SMALL_BLOCK_BYTES):
             rows = [np.minimum(r, 65535).astype(np.uint16).tobytes() for r in gram_counts(block.column("text"))]
             yield pa.RecordBatch.from_arrays([block.column("lang"), pa.array(rows, pa.binary())], ["lang", "counts"])
 
@@ -157,7 +157,7 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
     names = pa.array([*model.languages, UNKNOWN])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, seen_text):
+        for block in text_blocks(batches, seen_text, SMALL_BLOCK_BYTES):
             counts = gram_counts(block.column(seen_text))
             best, score = shared.value.nearest(counts)
             letters = np.asarray(block.column("letters").to_numpy(zero_copy_only=False), bool)

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from eventlens.llm.bitmap import mark, marked
 from eventlens.llm.components import connected
 from eventlens.llm.lineage import written_once
-from eventlens.llm.rolling import Runs, Words, text_blocks
+from eventlens.llm.rolling import SMALL_BLOCK_BYTES, Runs, Words, text_blocks
+from eventlens.session import small_arrow_batches
 
 SKETCH_BITS = 25
 """The frequency sketch grows with the n-grams, up to 2**25 cells of a byte, and goes to every task."""
 PART_BITS = range(4, 15)
-PART_GRAMS = 1 << 21
+PART_GRAMS = 1 << 20
 """N-grams are counted by hash range, about so many in each."""
+PACKED_GRAMS = 1 << 19
+"""A task sends its n-grams to the hash ranges whenever it has so many."""
 FRAGMENT_BITS = 3
 WANTED_BITS = 26
 BITMAP_BITS = range(20, 31)
@@ -72,25 +75,39 @@ def _leads(members: DataFrame) -> Broadcast:
 
 def _distinct_blocks(batches: Iterator[pa.RecordBatch], leads: Broadcast) -> Iterator[pa.RecordBatch]:
     """Blocks of texts without those whose set another text stands for; a few of them may remain."""
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, size=SMALL_BLOCK_BYTES):
         block = block.filter(pa.array(marked(leads.value, block.column("id_hash").to_numpy())))
         if block.num_rows:
             yield block
 
 
+def _gathered(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same values in arrays of PACKED_GRAMS or a little more."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
+        if size >= PACKED_GRAMS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
 def _counted(
     texts: DataFrame, leads: Broadcast, part_bits: int,
     choose: Callable[[pa.RecordBatch], np.ndarray], sum_up: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """Count the n-grams that ``choose`` takes from each block of texts; what ``sum_up`` makes of each hash range, end to end.
 
-    Each block sends a range its distinct n-grams, as the 32 hash bits after
-    the range's own, and their counts, so no n-gram is too common for a task.
+    Some blocks at a time send a range their distinct n-grams, as the 32 hash
+    bits after the range's own, and their counts, so no n-gram is too common for
+    a task.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _distinct_blocks(batches, leads):
-            grams, counts = np.unique(choose(block), return_counts=True)
+        for chosen in _gathered(choose(block) for block in _distinct_blocks(batches, leads)):
+            grams, counts = np.unique(chosen, return_counts=True)
             cuts = np.searchsorted(grams >> np.uint64(64 - part_bits), np.arange((1 << part_bits) + 1))
             rest = (grams << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
             parts, counts = np.flatnonzero(np.diff(cuts)), counts.astype(np.uint32)
@@ -270,10 +287,15 @@ def near_duplicate_groups(documents: DataFrame, n: int = 4, percent: int = 85) -
     other components, so no link between components is lost, and no group of
     near copies is expanded into all its pairs.
     """
+    with small_arrow_batches(documents.sparkSession):
+        return _groups(documents, n, percent)
+
+
+def _groups(documents: DataFrame, n: int, percent: int) -> DataFrame:
     texts = documents.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("id_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=SMALL_BLOCK_BYTES):
             hashes, first = _shingles(block.column("text"), n)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(_set_ids(hashes, first)), pa.array(np.diff(first))],

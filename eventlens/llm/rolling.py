@@ -14,6 +14,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 """Texts are worked on in blocks of about this size, which bounds a task's memory."""
+SMALL_BLOCK_BYTES = 1 << 18
+"""For work that gains nothing from larger blocks."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -26,7 +28,7 @@ _tables: dict[int, np.ndarray] = {}
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     table = _tables.get(int(base))
     if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES + 1), base)
+        table = np.full(max(n, SMALL_BLOCK_BYTES + 1), base)
         table[0] = 1
         _tables[int(base)] = table = np.cumprod(table, dtype=np.uint64)
     return table[:n]
@@ -73,13 +75,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about BLOCK_BYTES of text, but at least one row."""
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, but at least one row."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1
             end = min(max(end, at + 1), batch.num_rows)
             yield batch.slice(at, end - at)
             at = end

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession, size: str = "1m") -> Iterator[None]:
+    """Jobs that run inside send their rows to Python in Arrow batches of about ``size`` at most.
+
+    By default a batch has up to 10,000 rows, and each task holds it several
+    times over: in the JVM's buffers and in the Python worker.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions and classes to Python workers by value.
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -163,6 +164,21 @@ def test_copies_are_compared_once(spark, texts):
     assert 0 < sent.count() == sent.select("gram").distinct().count()
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    """The first text of each batch gets as many words as the batch has rows."""
+
+    def tell(batches):
+        for batch in batches:
+            texts = [" ".join(map(str, range(batch.num_rows))), *["same"] * (batch.num_rows - 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts)], ["doc_id", "text"])
+
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    long_texts = spark.range(0, 1000, 1, 1).selectExpr("id doc_id", "repeat('x', 10000) text")
+    groups = near_duplicates.near_duplicate_groups(long_texts.mapInArrow(tell, "doc_id long, text string"))
+    assert groups.agg(F.max("n_shingles")).first()[0] < 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
 def test_rare_ngrams_do_not_fill_the_frequency_sketch(spark):
     """Of invented texts that have only a passage in common, its n-grams alone count as frequent."""
     passage = " ".join(f"p{i}" for i in range(20))
