@@ -14,19 +14,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to text lines that carry their ``file_name`` and ``block``, the offset their read task began at.
-
-    The lines must still be in the order and the partitions they were read in.
-    """
-    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
-    blocks = placed.groupBy("file_name", "block").agg(
+def block_offsets(lines: DataFrame) -> DataFrame:
+    """Per file and block of ``number_lines``' input: the position of its first line, and how many lines precede it."""
+    blocks = lines.withColumn("_pos", F.monotonically_increasing_id()).groupBy("file_name", "block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
+    return blocks.select(
         "file_name", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+
+
+def number_lines(lines: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """Add ``line_no`` to text lines that carry their ``file_name`` and ``block``, the offset their read task began at.
+
+    The lines must still be in the order and the partitions they were read in.
+    ``offsets`` are their ``block_offsets``, if the caller has computed them already.
+    """
+    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
+    offsets = block_offsets(lines) if offsets is None else offsets
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
     kept = [c for c in lines.columns if c != "block"]
     return placed.join(offsets, ["file_name", "block"]).select(*kept, line_no.cast("long").alias("line_no"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.sources.lines import parse_behavior_lines, parse_order_lines, parse_user_lines
-from eventlens.sources.text_files import number_lines, stream_log_lines
+from eventlens.sources.text_files import block_offsets, number_lines, stream_log_lines
 from eventlens.streaming.tables import define_table, replace_partition
 
 PARSERS = {"behavior_log": parse_behavior_lines, "order_log": parse_order_lines, "user_export": parse_user_lines}
@@ -44,9 +44,12 @@ def load_batch(lines: DataFrame, batch_id: int, database: str) -> None:
     def replace(rows: DataFrame, table: str, part: str = "") -> None:
         replace_partition(rows, f"`{database}`.{table}", f"{part}batch = {int(batch_id)}")
 
-    numbered = number_lines(lines).persist()
+    lines = lines.persist()  # numbering needs two passes; only the first one reads the files
     for log, parser in PARSERS.items():
-        decoded = parser(numbered.where(F.col("log") == log))
+        own = lines.where(F.col("log") == log)
+        offsets = block_offsets(own).persist()
+        offsets.count()  # with their size known, Spark broadcasts them if they are few, and need not shuffle the lines
+        decoded = parser(number_lines(own, offsets))
         parsed = decoded.parsed.persist()
         sound = F.col("reason").isNull()
         replace(parsed.where(sound).select(*decoded.columns), log)
@@ -56,7 +59,8 @@ def load_batch(lines: DataFrame, batch_id: int, database: str) -> None:
         )
         replace(counts, LEDGER, f"log = '{log}', ")
         parsed.unpersist()
-    numbered.unpersist()
+        offsets.unpersist()
+    lines.unpersist()
 
 
 def ingest_logs_stream(

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from eventlens.streaming.ingest import define_ingest_tables, ingest_logs_stream, load_batch, load_ledger
 
 # Invented log files: name, text, and how many of its lines decode.
@@ -56,3 +58,24 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path):
         load_batch(lines, batch, database)
     assert {tuple(r) for r in load_ledger(spark, database).collect()} == {("order_log", "a", 4, 2, 2), ("user_export", "b", 2, 2, 0)}
     assert spark.table(f"{database}.order_log").count() == spark.table(f"{database}.rejected_lines").count() == 2
+
+
+def test_a_batch_reads_its_lines_once(spark, tmp_path):
+    database = f"logs_{uuid.uuid4().hex[:8]}"
+    define_ingest_tables(spark, database, str(tmp_path))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        read.add(1)
+        return name
+
+    # Invented lines; both logs have a file of the same name.
+    rows = [("behavior_log", "a.log", 0, "x"), ("order_log", "a.log", 0, "bad"), ("order_log", "a.log", 0, "1,pay,,5"), ("order_log", "a.log", 4, "")]
+    lines = spark.createDataFrame(rows, "log string, file_name string, block long, line string").coalesce(1)
+    # As in a stream, the batch is a fixed set of partitions that does not prune what it reads.
+    batch = spark.createDataFrame(lines.withColumn("file_name", F.udf(counted)("file_name")).rdd, lines.schema)
+    load_batch(batch, 0, database)
+    assert read.value == len(rows)
+    rejected = spark.table(f"{database}.rejected_lines").select("log", "line_no", "line")
+    assert {tuple(r) for r in rejected.collect()} == {("behavior_log", 1, "x"), ("order_log", 1, "bad"), ("order_log", 3, "")}
+    assert [r.line_no for r in spark.table(f"{database}.order_log").collect()] == [2]
