hot_items_per_category: drop items that cannot rank before spreading counts over windows

Symptom: Tasks spilled to disk, because every item's count was copied into all twelve windows of its slice, then held in hash tables, shuffled and sorted, before the top three of each category were taken.
Evidence: On 4,047,858 log lines, six cores and a 3 GB heap, 478 MB spilled to disk, all of it in the two stages that hold and sort these copies. The largest task used 453 MB on the cluster of the check.
Fix: A running total per item now gives the runs of windows with one and the same count. Of runs that cover the same windows, only the three best of a category are spread. The final ranking sorts after its shuffle only, since a sort ahead of it dropped little.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1636 -> 965 s, shuffle 5.57 -> 2.98 GB, spill 2.13 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 1208 -> 436 MB; at 6 GB of input CPU 8912 -> 3273 s, shuffle 33.82 -> 10.46 GB, spill 12.94 -> 0.64 GB, read 3.10 -> 3.10 GB, longest task 164 -> 42 s, peak JVM execution memory of a task 3657 -> 1074 MB; with hot keys, at 1 GB of input CPU 1789 -> 892 s, shuffle 5.57 -> 2.98 GB, spill 2.13 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 1208 -> 436 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import MAX_MILLIS
@@ -30,6 +30,7 @@ def sliding_window_counts(
     slide_ms: int,
     count_name: str = "count",
     weight: Column | None = None,
+    limit: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Count rows per key in every sliding window ``[start, start + size)``.
 
@@ -42,6 +43,11 @@ def sliding_window_counts(
     number of windows per row. ``weight`` counts a row that many times (a
     zero weight lets a stream count only some rows while every row still
     advances event time).
+
+    For top-N queries over stored rows, ``limit`` drops counts before they are
+    spread. It gets the ``_constant_runs`` and the names of the columns that say
+    which windows a run covers. Runs over the same windows compete in all of
+    them, so it may drop those behind the first N of such a group.
     """
     if size_ms % slide_ms != 0:
         raise ValueError("window size must be a whole number of slides")
@@ -54,12 +60,17 @@ def sliding_window_counts(
     )
     if weight is not None:
         per_slice = per_slice.where(F.col("_n") > 0)
-    # A slice starting at s lies in the windows ending at s + k * slide, k = 1..size/slide.
-    spread = per_slice.select(
-        *keys, "_n", "_slice", F.explode(F.sequence(F.lit(1), F.lit(size_ms // slide_ms))).alias("_k")
-    ).select(*keys, "_n", (F.col("_slice") + F.col("_k") * F.lit(slide_ms)).alias("_end"))
-    spread = spread.where(F.col("_end").between(size_ms - MAX_MILLIS, MAX_MILLIS))  # both bounds are timestamps
-    counted = spread.groupBy("_end", *keys).agg(F.sum("_n").cast("long").alias(count_name))
+    in_range = F.col("_end").between(size_ms - MAX_MILLIS, MAX_MILLIS)  # both bounds are timestamps
+    if limit is None:
+        # A slice starting at s lies in the windows ending at s + k * slide, k = 1..size/slide.
+        spread = per_slice.select(
+            *keys, "_n", "_slice", F.explode(F.sequence(F.lit(1), F.lit(size_ms // slide_ms))).alias("_k")
+        ).select(*keys, "_n", (F.col("_slice") + F.col("_k") * F.lit(slide_ms)).alias("_end"))
+        counted = spread.where(in_range).groupBy("_end", *keys).agg(F.sum("_n").cast("long").alias(count_name))
+    else:
+        runs = limit(_constant_runs(per_slice, keys, size_ms, slide_ms, count_name), ["_first_end", "_next_end"])
+        ends = F.sequence("_first_end", F.col("_next_end") - F.lit(slide_ms), F.lit(slide_ms))
+        counted = runs.select(*keys, count_name, F.explode(ends).alias("_end")).where(in_range)
     return counted.select(
         F.timestamp_millis(F.col("_end") - F.lit(size_ms)).alias("window_start"),
         F.timestamp_millis("_end").alias("window_end"),
@@ -68,6 +79,26 @@ def sliding_window_counts(
     )
 
 
+def _constant_runs(per_slice: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, count_name: str) -> DataFrame:
+    """Per key, the runs of windows with one and the same count: those ending from ``_first_end`` to before ``_next_end``.
+
+    A slice adds its rows to the first window that ends after it, and they leave
+    again one window size later. A running total of these changes gives the counts.
+    """
+    end = F.col("_slice") + F.lit(slide_ms)
+    enter = F.struct(end.alias("_first_end"), F.col("_n").alias("_change"))
+    leave = F.struct((end + F.lit(size_ms)).alias("_first_end"), (-F.col("_n")).alias("_change"))
+    changes = per_slice.repartition(*keys).select(*keys, F.inline(F.array(enter, leave)))
+    in_order = Window.partitionBy(*keys).orderBy("_first_end")  # the sum includes all changes at the same end
+    runs = changes.select(
+        *keys,
+        "_first_end",
+        F.lead("_first_end").over(in_order).alias("_next_end"),
+        F.sum("_change").over(in_order).cast("long").alias(count_name),
+    )
+    return runs.where((F.col("_next_end") > F.col("_first_end")) & (F.col(count_name) > 0))
+
+
 def sliding_window_merges(
     rows: DataFrame,
     keys: Sequence[str],

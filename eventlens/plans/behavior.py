@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +70,13 @@ def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_view_counts(behavior_events(spark, data_dir, columns=VIEW_COLUMNS))
 
 
-def rank_hot_items(counts: DataFrame, n: int = HOT_N, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def rank_hot_items(
+    counts: DataFrame, n: int = HOT_N, extra_keys: tuple[str, ...] = (), window: Sequence[str] = ("window_end",)
+) -> DataFrame:
     """Top ``n`` items per window (and extra keys) by count, then item id."""
     return top_n_per_group(
         counts,
-        ["window_end", *extra_keys],
+        [*window, *extra_keys],
         [F.col("view_count").desc(), F.col("item_id").asc()],
         n,
     )
@@ -140,8 +144,10 @@ def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
         HOT_WINDOW_MS,
         HOT_SLIDE_MS,
         "view_count",
+        limit=lambda runs, windows: rank_hot_items(runs, HOT_N, ("type_id",), windows),
     )
-    ranked = rank_hot_items(counts, HOT_N, ("type_id",))
+    # Most categories have few items in a window. Sorting them for a limit ahead of the shuffle would cost more than it drops.
+    ranked = rank_hot_items(counts.repartition("window_end", "type_id"), HOT_N, ("type_id",))
     return ranked.select("window_end", "type_id", "rnk", "item_id", "view_count")
 
 

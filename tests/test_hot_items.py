@@ -1,10 +1,14 @@
 """Hot items on a few invented views with hand-worked windows, and edge cases."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans.behavior import hot_items, hot_items_report, item_view_counts
+from eventlens.operators.windows import sliding_window_counts
+from eventlens.plans import behavior
+from eventlens.plans.behavior import hot_items, hot_items_report, item_view_counts, rank_hot_items
 from eventlens.sources.lines import parse_behavior_lines
 
 DAY = dt.datetime(2024, 3, 5)
@@ -102,3 +106,45 @@ def test_only_exact_pv_counts(spark):
     rows = [f"1,1,1,pv,{base}", f"1,1,1,PV,{base}", f"1,1,1,,{base}", f"1,1,1, pv ,{base}"]
     counts = item_view_counts(parse_behavior_lines(_lines(spark, rows)).rows())
     assert counts.agg(F.sum("view_count")).first()[0] == 12 * 2
+
+
+MINUTE = 60_000
+
+
+def _limited(rows, group, limited=True):
+    """Counts per group and item in every sliding hour, with or without a limit of three items."""
+    limit = (lambda runs, windows: rank_hot_items(runs, 3, (group,), windows)) if limited else None
+    return sliding_window_counts(rows, [group, "item_id"], "ts", 60 * MINUTE, 5 * MINUTE, "view_count", limit=limit)
+
+
+def _views(spark, views):
+    return spark.createDataFrame(views, "g string, item_id long, ms long").select("g", "item_id", F.timestamp_millis("ms").alias("ts"))
+
+
+def test_limit_keeps_the_top_items_of_every_window(spark):
+    rnd = random.Random(5)
+    largest = 9_223_372_036_854_775  # milliseconds of the last timestamp
+    # Invented views: busy and quiet hours, repeats, ties, missing groups, items and times, and the last hour that exists.
+    views = [(rnd.choice(["a", "b", "", None]), rnd.choice([*range(12), None]), rnd.randrange(400) * MINUTE) for _ in range(900)]
+    views += [("a", 1, None), *views[:40], *(("c", i % 5, t * MINUTE) for i in range(9) for t in (-7, 0, 55, 60, 5000))]
+    views += [("a", i, largest - i * 7 * MINUTE) for i in range(9)]
+    rows = _views(spark, views)
+    full, limited = (
+        rank_hot_items(_limited(rows, "g", x), 3, ("g",)).select("g", F.unix_millis("window_end"), "rnk", "item_id", "view_count")
+        for x in (False, True)
+    )
+    key = lambda r: tuple((v is not None, v) for v in r)
+    assert sorted(map(tuple, limited.collect()), key=key) == sorted(map(tuple, full.collect()), key=key)
+
+
+def test_items_that_cannot_rank_are_not_spread(spark):
+    rows = _views(spark, [("a", item, 0) for item in range(50)])
+    assert _limited(rows, "g", False).count() == 50 * 12
+    assert _limited(rows, "g").count() == 3 * 12
+
+
+@pytest.mark.parametrize("query", [behavior.hot_items_per_category])
+def test_no_task_holds_every_item_of_every_window(spark, data_root, capsys, query):
+    query(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate(keys=[" in plan and "HashAggregate(keys=[_end#" not in plan
