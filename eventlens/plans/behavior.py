hot_items_by_behavior: drop items that cannot rank before spreading counts over windows

Symptom: Tasks spilled to disk while they held every item's count once for each of the twelve windows it falls in, to keep three items of a window and behaviour.
Evidence: On 4,047,858 log lines 94 MB spilled, 30,527,488 window counts were shuffled (302 MB in all), and the largest task held 487 MB.
Fix: The query now limits the runs of windows in which an item's count stays the same, as the ranking per category does, and spreads only the three best runs of each behaviour that cover the same windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2589 -> 861 s, shuffle 2.74 -> 0.62 GB, spill 1.59 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 125 -> 46 s, peak JVM execution memory of a task 1409 -> 537 MB; at 6 GB of input CPU 13227 -> 3755 s, shuffle 15.61 -> 3.38 GB, spill 9.37 -> 1.46 GB, read 3.10 -> 3.10 GB, longest task 320 -> 71 s, peak JVM execution memory of a task 3590 -> 1174 MB; with hot keys, at 1 GB of input CPU 1520 -> 911 s, shuffle 2.74 -> 0.62 GB, spill 1.59 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 67 -> 38 s, peak JVM execution memory of a task 1409 -> 537 MB.

@@ -126,7 +126,8 @@ def hot_items_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three items per sliding hour window for every behaviour value."""
     events = behavior_events(spark, data_dir, columns=VIEW_COLUMNS)
     counts = sliding_window_counts(
-        events, ["behavior", "item_id"], "ts", HOT_WINDOW_MS, HOT_SLIDE_MS, "view_count"
+        events, ["behavior", "item_id"], "ts", HOT_WINDOW_MS, HOT_SLIDE_MS, "view_count",
+        limit=lambda runs, windows: rank_hot_items(runs, HOT_N, ("behavior",), windows),
     )
     ranked = rank_hot_items(counts, HOT_N, ("behavior",))
     return ranked.select(

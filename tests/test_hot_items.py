@@ -143,7 +143,7 @@ def test_items_that_cannot_rank_are_not_spread(spark):
     assert _limited(rows, "g").count() == 3 * 12
 
 
-@pytest.mark.parametrize("query", [behavior.hot_items_per_category])
+@pytest.mark.parametrize("query", [behavior.hot_items_per_category, behavior.hot_items_by_behavior])
 def test_no_task_holds_every_item_of_every_window(spark, data_root, capsys, query):
     query(spark, f"{data_root}/sf0.001").explain()
     plan = capsys.readouterr().out
